@@ -97,14 +97,14 @@ def position_ids(installments: DataFrame, persons: DataFrame, rules: Rules) -> D
     return ids.join(persons.select(F.col("person_id").alias("debtor_id")), "debtor_id", "left_semi")
 
 
-def creditor_names(ids: DataFrame, persons: DataFrame) -> DataFrame:
-    """Names of the creditors that occur in ``ids``; one row per creditor.
+def creditor_names(installments: DataFrame, persons: DataFrame) -> DataFrame:
+    """Names of the creditors that occur in ``installments``; one row per creditor.
 
-    Built from the distinct creditor ids so the result is as small as the set of
-    creditors, which lets the runtime planner broadcast it and keeps a creditor
-    holding most positions from skewing a shuffle join.
+    Built from a one-column distinct over installments, so the result is as
+    small as the set of creditors: the runtime planner broadcasts it, and a
+    creditor holding most positions cannot skew a shuffle join.
     """
-    creditors = ids.select("creditor_id").distinct()
+    creditors = installments.select("creditor_id").distinct()
     names = persons.select(F.col("person_id").alias("creditor_id"), F.col("name").alias("creditor_name"))
     return creditors.join(names, "creditor_id", "inner")
 
@@ -114,14 +114,18 @@ def campaign_names(campaigns: DataFrame) -> DataFrame:
 
 
 def name_positions(
-    ids: DataFrame, persons: DataFrame, campaigns: DataFrame, extra_keys: list[str] | None = None
+    ids: DataFrame,
+    installments: DataFrame,
+    persons: DataFrame,
+    campaigns: DataFrame,
+    extra_keys: list[str] | None = None,
 ) -> DataFrame:
     """Resolve ids to names and regroup: same-named campaigns or creditors merge."""
     extra_keys = extra_keys or []
     debtors = persons.select(F.col("person_id").alias("debtor_id"), "document", "name")
     named = (
         ids.join(debtors, "debtor_id", "inner")
-        .join(creditor_names(ids, persons), "creditor_id", "left")
+        .join(creditor_names(installments, persons), "creditor_id", "left")
         .join(campaign_names(campaigns), "campaign_id", "left")
     )
     return named.groupBy(*POSITION_KEY, *extra_keys).agg(F.min("oldest_due").alias("oldest_due"))
@@ -137,4 +141,4 @@ def with_aging(positions: DataFrame, rules: Rules) -> DataFrame:
 def debtor_positions(installments: DataFrame, persons: DataFrame, campaigns: DataFrame, rules: Rules) -> DataFrame:
     """One eligible position per (campaign, creditor, document, name, debtor_id)."""
     ids = position_ids(installments, persons, rules)
-    return with_aging(name_positions(ids, persons, campaigns), rules).select(*POSITION_COLUMNS)
+    return with_aging(name_positions(ids, installments, persons, campaigns), rules).select(*POSITION_COLUMNS)

@@ -128,8 +128,11 @@ def identity_slots(positions: DataFrame, ranked: DataFrame, keys: list[str]) ->
     """
     members = positions.select(*keys, "debtor_id").distinct()
     phones = ranked.select(F.col("person_id").alias("debtor_id"), "phone_class", "phone_rank", "phone")
+    # Hash-partitioning on the identity alone serves both this aggregate and the
+    # per-identity window of ``identity_phone_lists`` with a single shuffle.
     return (
         members.join(phones, "debtor_id", "left")
+        .repartition(*keys)
         .groupBy(*keys, "phone_class", "phone_rank")
         .agg(F.max("phone").alias("phone"))
     )

@@ -15,10 +15,28 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calllists.operators import eligibility, ownership, phones, reports, suppression
+from calllists.operators import (
+    approx,
+    contacts,
+    dialer,
+    eligibility,
+    identity,
+    manifest,
+    outcome_stats,
+    ownership,
+    phones,
+    quality,
+    reports,
+    sampling,
+    suppression,
+)
 from calllists.plans import mailing
 from calllists.rules import rules_for
-from calllists.sources.tables import Tables
+from calllists.sinks import mailing_csv
+from calllists.sources import lake
+from calllists.sources import mailing_csv as mailing_csv_source
+from calllists.sources.tables import Tables, table_path
+from calllists.workspace import fresh_folder, stored
 
 
 def _ctx(spark: SparkSession, base_dir: str):
@@ -233,3 +251,207 @@ def debtor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t, rules = _ctx(spark, base_dir)
     return reports.debtor_summary(t.installments, t.persons, t.contacts, t.outcomes, rules)
 
+
+
+# --- outcome log -----------------------------------------------------------------
+
+
+def late_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, rules = _ctx(spark, base_dir)
+    return outcome_stats.late_outcomes(t.outcomes, rules)
+
+
+def daily_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return outcome_stats.daily_outcome_counts(t.outcomes)
+
+
+def attempts_per_debtor(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, rules = _ctx(spark, base_dir)
+    return outcome_stats.attempts_per_debtor(t.outcomes, rules)
+
+
+def last_outcome_per_debtor(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return outcome_stats.last_outcome_per_debtor(t.outcomes)
+
+
+def top_called_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return outcome_stats.top_called_documents(t.outcomes)
+
+
+def dialed_phone_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return outcome_stats.dialed_phone_stats(t.outcomes)
+
+
+def operator_outcome_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, rules = _ctx(spark, base_dir)
+    return outcome_stats.operator_outcome_rates(t.outcomes, t.operators, rules)
+
+
+def unmatched_outcome_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return outcome_stats.unmatched_outcome_documents(t.outcomes, t.persons)
+
+
+def approx_debtors_per_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_debtors_per_campaign(debtor_positions(spark, base_dir))
+
+
+def approx_attempt_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return approx.approx_attempt_quantiles(t.outcomes)
+
+
+def frequent_documents_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return approx.frequent_documents(t.outcomes)
+
+
+# --- persons and data quality ----------------------------------------------------
+
+
+def identity_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return identity.identity_collisions(t.persons)
+
+
+def document_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return identity.document_conflicts(t.persons)
+
+
+def validate_installments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine problematic installments into a table; return (installment_id, problems)."""
+    t, rules = _ctx(spark, base_dir)
+    target = f"{fresh_folder(spark, 'quarantine')}/installments"
+    quality.installment_problems(t.installments, t.persons, t.campaigns, rules).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select("installment_id", "problems")
+
+
+# --- dialer replies and upload contacts ------------------------------------------
+
+
+def campaign_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return dialer.campaign_catalog(t.dialer_replies)
+
+
+def filter_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return dialer.filter_campaigns(dialer.campaign_catalog(t.dialer_replies), needle="varejo", only_active=True)
+
+
+def extract_list_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return dialer.extract_list_id(t.dialer_replies)
+
+
+def classify_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return dialer.classify_receipts(t.dialer_replies)
+
+
+def receipt_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return dialer.receipt_contacts(t.dialer_replies, t.upload_contacts)
+
+
+def failed_contacts_retry(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return dialer.failed_contacts_retry(t.dialer_replies, t.upload_contacts)
+
+
+def receipts_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return dialer.receipts_summary(t.dialer_replies)
+
+
+def retried_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return dialer.retried_requests(t.dialer_replies)
+
+
+def validate_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return contacts.validate_contacts(t.upload_contacts)
+
+
+def rejected_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return contacts.rejected_contacts(t.upload_contacts)
+
+
+def contact_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return contacts.contact_json(t.upload_contacts)
+
+
+def contact_batches_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return contacts.contact_batches_json(t.upload_contacts)
+
+
+def contact_batches_array(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return contacts.contact_batches_array(t.upload_contacts)
+
+
+# --- files and lake --------------------------------------------------------------
+
+
+def mailing_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, rules = _ctx(spark, base_dir)
+    return manifest.manifests(
+        mailing.campaign_mailing(t, rules).rows, mailing.negotiator_mailing(t, rules).rows, rules.run_date_text
+    )
+
+
+def _write_job(spark: SparkSession, base_dir: str, negotiator: bool, folder: str | None = None):
+    """Write one job's files; return (report, folder written)."""
+    t, rules = _ctx(spark, base_dir)
+    run = mailing.negotiator_mailing(t, rules) if negotiator else mailing.campaign_mailing(t, rules)
+    job = manifest.NEGOTIATOR_JOB if negotiator else manifest.CAMPAIGN_JOB
+    # The rows are stored once so that the manifest and the files see the same
+    # computation, and a lost executor does not recompute the whole mailing.
+    rows = stored(run.rows, "mailing-rows")
+    files = manifest.mailing_manifest(rows, job, rules.run_date_text).cache()
+    root = folder or f"{fresh_folder(spark, 'mailings')}/mailings"
+    target = f"{root}/{job}"
+    keys = ["negociador", "campanha"] if negotiator else ["campanha"]
+    paths = mailing_csv.write_mailing_files(rows, files, target, keys)
+    return mailing_csv.written_report(spark, files, paths), target
+
+
+def write_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the campaign mailing files into a fresh ``mailings/campanhas`` folder."""
+    result, _ = _write_job(spark, base_dir, negotiator=False)
+    return result.select("campaign", "file_name", "data_rows", "header")
+
+
+def write_by_negotiator(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the negotiator mailing files into a fresh ``mailings/negociadores`` folder."""
+    result, _ = _write_job(spark, base_dir, negotiator=True)
+    return result.select("negotiator", "campaign", "file_name", "data_rows", "header")
+
+
+def read_mailing_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the campaign mailing files, then read them back as upload contacts."""
+    _, folder = _write_job(spark, base_dir, negotiator=False)
+    return mailing_csv_source.read_mailing_csv(spark, folder)
+
+
+def scan_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lake.snapshot_tables(spark, base_dir, f"{fresh_folder(spark, 'lake')}/snapshots")
+
+
+def scan_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    target = f"{fresh_folder(spark, 'lake')}/outcome_log"
+    return lake.load_outcome_log(spark, table_path(base_dir, "outcomes"), target)
+
+
+def mailing_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    t, rules = _ctx(spark, base_dir)
+    return sampling.sample_per_group(mailing.campaign_mailing(t, rules).rows, "campanha", fraction, seed)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoSharedFolderError(RuntimeError):
@@ -38,3 +38,15 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared root for one run of ``purpose``."""
     return f"{shared_root(spark)}/calllists/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root and return it read back.
+
+    Cuts the lineage (a lost executor re-reads the stored copy instead of
+    recomputing the plan) and computes the plan exactly once, unlike an RDD
+    checkpoint of an unpersisted frame.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
