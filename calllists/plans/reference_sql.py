@@ -381,3 +381,223 @@ FROM debts d
 LEFT JOIN persons p ON p.person_id = d.debtor_id
 LEFT JOIN phones ph ON ph.person_id = d.debtor_id
 LEFT JOIN contact c ON c.k = {_digits("p.document")}"""
+
+# --- outcome log ---------------------------------------------------------------------
+
+EVENTS = "events AS (SELECT DISTINCT * FROM outcomes)"
+KEYED = f"""keyed AS (
+  SELECT *, {_digits("document")} AS document_key FROM events
+  WHERE document IS NOT NULL AND {_digits("document")} <> '')"""
+BLOCKING = "outcome_id IN (56, 57, 58, 59)"
+
+LATE_OUTCOMES = f"""WITH {EVENTS}
+SELECT event_id, document, outcome_id, occurred_at, recorded_at,
+       CAST(floor(epoch_us(recorded_at - occurred_at) / 60000000) AS BIGINT) AS delay_minutes,
+       {BLOCKING} AS blocking
+FROM events WHERE recorded_at - occurred_at > INTERVAL 24 HOUR"""
+
+DAILY_OUTCOME_COUNTS = f"""WITH {EVENTS}
+SELECT CAST(occurred_at AS DATE) AS day, outcome_id, COUNT(*) AS events,
+       COUNT(DISTINCT CASE WHEN {_digits("document")} <> '' THEN {_digits("document")} END) AS debtors
+FROM events GROUP BY 1, 2"""
+
+ATTEMPTS_PER_DEBTOR = f"""WITH {EVENTS}, {KEYED}
+SELECT document_key, COUNT(*) AS attempts, COUNT(DISTINCT phone) AS phones,
+       COUNT(*) FILTER (WHERE {BLOCKING}) AS blocking, MAX(occurred_at) AS last_at
+FROM keyed
+WHERE occurred_at >= TIMESTAMP '{AS_OF}' - INTERVAL 30 DAY AND occurred_at < TIMESTAMP '{AS_OF}'
+GROUP BY document_key"""
+
+LAST_OUTCOME_PER_DEBTOR = f"""WITH {EVENTS}, {KEYED},
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY document_key ORDER BY occurred_at DESC, event_id DESC) AS rn
+  FROM keyed)
+SELECT document_key, event_id, outcome_id, occurred_at, operator_id FROM ranked WHERE rn = 1"""
+
+TOP_CALLED_DOCUMENTS = f"""WITH {EVENTS}, {KEYED},
+counts AS (SELECT document_key, COUNT(*) AS events FROM keyed GROUP BY document_key),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY events DESC, document_key) AS rank FROM counts)
+SELECT CAST(rank AS INTEGER) AS rank, document_key, events,
+       CAST(events AS DOUBLE) / (SELECT COUNT(*) FROM events) AS share
+FROM ranked WHERE rank <= 100"""
+
+DIALED_PHONE_STATS = f"""WITH {EVENTS},
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY phone ORDER BY occurred_at DESC, event_id DESC) AS rn
+  FROM events WHERE phone IS NOT NULL)
+SELECT phone, COUNT(*) AS attempts,
+       COUNT(DISTINCT CASE WHEN {_digits("document")} <> '' THEN {_digits("document")} END) AS debtors,
+       MAX(CASE WHEN rn = 1 THEN outcome_id END) AS last_outcome,
+       MAX(CASE WHEN rn = 1 THEN occurred_at END) AS last_at
+FROM ranked GROUP BY phone"""
+
+OPERATOR_OUTCOME_RATES = f"""WITH {EVENTS}
+SELECT e.operator_id, o.name AS operator_name, COUNT(*) AS attempts,
+       COUNT(DISTINCT CASE WHEN {_digits("e.document")} <> '' THEN {_digits("e.document")} END) AS debtors,
+       CAST(COUNT(*) FILTER (WHERE {BLOCKING}) AS DOUBLE) / COUNT(*) AS blocking_share
+FROM events e LEFT JOIN operators o ON o.operator_id = e.operator_id
+GROUP BY e.operator_id, o.name"""
+
+UNMATCHED_OUTCOME_DOCUMENTS = f"""WITH {EVENTS}, {KEYED}
+SELECT document_key, COUNT(*) AS events, MAX(occurred_at) AS last_occurred,
+       COUNT(DISTINCT document) AS spellings
+FROM keyed k
+WHERE NOT EXISTS (SELECT 1 FROM persons p WHERE {_digits("p.document")} = k.document_key)
+GROUP BY document_key"""
+
+# --- persons and data quality --------------------------------------------------------
+
+IDENTITY_COLLISIONS = """SELECT document, name, COUNT(*) AS persons, list(person_id ORDER BY person_id) AS person_ids
+FROM persons WHERE document IS NOT NULL
+GROUP BY document, name HAVING COUNT(*) >= 2"""
+
+DOCUMENT_CONFLICTS = f"""SELECT {_digits("document")} AS document_key, COUNT(*) AS persons,
+       COUNT(DISTINCT name) AS names, list(person_id ORDER BY person_id) AS person_ids
+FROM persons WHERE document IS NOT NULL AND {_digits("document")} <> ''
+GROUP BY 1 HAVING COUNT(*) >= 2"""
+
+VALIDATE_INSTALLMENTS = """WITH per_id AS (
+  SELECT installment_id, COUNT(*) AS copies, any_value(origin) AS origin,
+         any_value(campaign_id) AS campaign_id, any_value(debtor_id) AS debtor_id
+  FROM installments GROUP BY installment_id),
+coded AS (
+  SELECT installment_id, list_sort(list_filter([
+    CASE WHEN copies > 1 THEN 'repeated' END,
+    CASE WHEN origin IS NULL THEN 'origin_null' END,
+    CASE WHEN origin NOT IN ('C', 'I', 'A') AND upper(trim(origin)) IN ('C', 'I', 'A') THEN 'origin_variant' END,
+    CASE WHEN campaign_id IS NULL THEN 'campaign_null' END,
+    CASE WHEN campaign_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM campaigns c WHERE c.campaign_id = per_id.campaign_id)
+         THEN 'campaign_unknown' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM persons p WHERE p.person_id = per_id.debtor_id)
+         THEN 'debtor_unknown' END], lambda x: x IS NOT NULL)) AS problems
+  FROM per_id)
+SELECT installment_id, problems FROM coded WHERE len(problems) > 0"""
+
+# --- dialer replies ------------------------------------------------------------------
+
+
+def _jt(doc: str, path: str | None = None) -> str:
+    return f"json_type({doc}, '{path}')" if path else f"json_type({doc})"
+
+
+def _json_id(doc: str, path: str) -> str:
+    t = _jt(doc, path)
+    text = f"json_extract_string({doc}, '{path}')"
+    return (
+        f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract({doc}, '{path}')::VARCHAR AS BIGINT) "
+        f"WHEN {t} = 'VARCHAR' AND regexp_full_match({text}, '[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
+    )
+
+
+def _falsy(doc: str, path: str) -> str:
+    t = _jt(doc, path)
+    return (
+        f"({t} = 'NULL' OR ({t} = 'BOOLEAN' AND json_extract({doc}, '{path}')::VARCHAR = 'false') "
+        f"OR ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST(json_extract({doc}, '{path}')::VARCHAR AS DOUBLE) = 0) "
+        f"OR ({t} = 'VARCHAR' AND json_extract_string({doc}, '{path}') = ''))"
+    )
+
+
+IS_OBJECT = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
+
+CAMPAIGN_CATALOG = f"""WITH ok AS (
+  SELECT reply_id, body FROM dialer_replies
+  WHERE kind = 'list_campaigns' AND status IN (200, 201) AND {IS_OBJECT}),
+src AS (
+  SELECT reply_id,
+    CASE WHEN json_type(body, '$.data') = 'ARRAY' AND json_array_length(body, '$.data') > 0
+           THEN json_extract(body, '$.data[*]')
+         WHEN json_type(body, '$.campaigns') = 'ARRAY' THEN json_extract(body, '$.campaigns[*]') END AS recs
+  FROM ok),
+items AS (
+  SELECT reply_id, unnest(recs) AS rec, generate_subscripts(recs, 1) - 1 AS pos
+  FROM src WHERE recs IS NOT NULL AND len(recs) > 0)
+SELECT reply_id, CAST(pos AS INTEGER) AS pos,
+  CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(rec, '$.id')::VARCHAR AS BIGINT) END AS campaign_id,
+  json_extract(rec, '$.id')::VARCHAR AS raw_id,
+  coalesce(json_extract_string(rec, '$.name'), '') AS name,
+  CASE WHEN json_type(rec, '$.active') IS NULL THEN true ELSE NOT {_falsy("rec", "$.active")} END AS active
+FROM items"""
+
+FILTER_CAMPAIGNS = f"""WITH catalog AS ({CAMPAIGN_CATALOG})
+SELECT * FROM catalog WHERE contains(lower(name), 'varejo') AND active"""
+
+EXTRACT_LIST_ID = f"""WITH r AS (
+  SELECT reply_id, campaign_id, status, body, status IN (200, 201) AS ok, {IS_OBJECT} AS obj
+  FROM dialer_replies WHERE kind = 'create_list'),
+c AS (
+  SELECT *, CASE WHEN ok AND obj THEN coalesce(
+      {_json_id("body", "$.data.mailing_id")}, {_json_id("body", "$.data.id")},
+      {_json_id("body", "$.mailing_id")}, {_json_id("body", "$.id")}) END AS list_id
+  FROM r)
+SELECT reply_id, campaign_id, status, list_id,
+  CASE WHEN NOT ok THEN 'http' WHEN NOT obj THEN 'bad_body' WHEN list_id IS NULL THEN 'no_id' END AS error
+FROM c"""
+
+OUTCOME_CASE = f"""CASE
+    WHEN status IN (200, 201) THEN
+      CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_body'
+           WHEN kind = 'set_weight' AND {IS_OBJECT} AND json_type(body, '$.success') IS NOT NULL
+                AND {_falsy("body", "$.success")} THEN 'weight_failed'
+           ELSE 'ok' END
+    WHEN status IN (400, 422) THEN 'invalid'
+    WHEN status IN (401, 403) THEN 'unauthorized'
+    WHEN status = 404 THEN 'not_found'
+    WHEN status = 409 THEN 'duplicate'
+    WHEN status = 429 THEN 'rate_limited'
+    WHEN status >= 500 THEN 'unavailable'
+    ELSE 'unexpected' END"""
+
+CLASSIFY_RECEIPTS = f"SELECT reply_id, kind, status, {OUTCOME_CASE} AS outcome FROM dialer_replies"
+
+RECEIPTS_SUMMARY = f"""SELECT kind, {OUTCOME_CASE} AS outcome, COUNT(*) AS replies,
+       COUNT(DISTINCT request_key) AS requests, MIN(received_at) AS first_at, MAX(received_at) AS last_at
+FROM dialer_replies GROUP BY 1, 2"""
+
+RECEIPT_ROWS = f"""ok AS (
+  SELECT reply_id, mailing_id, body FROM dialer_replies
+  WHERE kind = 'upload_contacts' AND status IN (200, 201) AND {IS_OBJECT}),
+listed AS (
+  SELECT reply_id, mailing_id, unnest(json_extract(body, '$.success[*]')) AS e, 'success' AS result
+  FROM ok WHERE json_type(body, '$.success') = 'ARRAY'
+  UNION ALL
+  SELECT reply_id, mailing_id, unnest(json_extract(body, '$.failed[*]')) AS e, 'failed' AS result
+  FROM ok WHERE json_type(body, '$.failed') = 'ARRAY'),
+receipts AS (
+  SELECT l.reply_id, l.mailing_id, json_extract_string(l.e, '$.external_id') AS external_id, l.result,
+         json_extract_string(l.e, '$.reason') AS reason
+  FROM listed l)"""
+
+RECEIPT_CONTACTS = f"""WITH {RECEIPT_ROWS}
+SELECT r.*, EXISTS (SELECT 1 FROM upload_contacts u WHERE u.external_id = r.external_id) AS matched
+FROM receipts r"""
+
+FAILED_CONTACTS_RETRY = f"""WITH {RECEIPT_ROWS},
+dated AS (
+  SELECT r.*, d.received_at FROM receipts r JOIN dialer_replies d ON d.reply_id = r.reply_id
+  WHERE r.external_id IS NOT NULL),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY external_id
+                               ORDER BY received_at DESC, reply_id DESC, result = 'failed' DESC) AS rn,
+         COUNT(*) OVER (PARTITION BY external_id) AS attempts
+  FROM dated)
+SELECT external_id, reply_id AS last_reply_id, reason, attempts,
+       (SELECT COUNT(*) FROM upload_contacts u WHERE u.external_id = ranked.external_id) AS contacts
+FROM ranked WHERE rn = 1 AND result = 'failed'"""
+
+RETRIED_REQUESTS = """SELECT request_key, COUNT(*) AS replies,
+       string_agg(CAST(status AS VARCHAR), ',' ORDER BY received_at, reply_id) AS statuses,
+       arg_max(status, (received_at, reply_id)) AS final_status, COUNT(DISTINCT kind) AS kinds
+FROM dialer_replies GROUP BY request_key HAVING COUNT(*) >= 2"""
+
+# --- upload contacts -----------------------------------------------------------------
+
+VALIDATE_CONTACTS = """SELECT mailing_id, external_id, name, document, email,
+       list_filter(phones, lambda p: p IS NOT NULL) AS phones, extra
+FROM upload_contacts WHERE len(phones) <= 20"""
+
+REJECTED_CONTACTS = """SELECT mailing_id, external_id, name, document, CAST(len(phones) AS INTEGER) AS phone_count,
+       'too_many_phones' AS reason
+FROM upload_contacts WHERE len(phones) > 20"""
