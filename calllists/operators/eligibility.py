@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calllists.functions.clock import at
 from calllists.functions.aging import aging_bucket, days_overdue
 from calllists.rules import Rules
 
@@ -31,7 +32,7 @@ def overdue_installments(installments: DataFrame, rules: Rules) -> DataFrame:
     """Open, past-due, collectable installments (origin matched exactly)."""
     return installments.select(*INSTALLMENT_COLUMNS).where(
         (F.col("status") == rules.open_status)
-        & (F.col("due_at") < F.lit(rules.as_of))
+        & (F.col("due_at") < at(rules.as_of))
         & F.col("origin").isin(*rules.collectable_origins)
     )
 

@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from calllists.functions.clock import at
 from calllists.functions.documents import digits_key
 from calllists.rules import Rules
 
@@ -71,7 +72,7 @@ def daily_outcome_counts(outcomes: DataFrame) -> DataFrame:
 def attempts_per_debtor(outcomes: DataFrame, rules: Rules, days: int = 30) -> DataFrame:
     """Attempts, distinct numbers dialed, blocking outcomes and last attempt per key, last ``days`` days."""
     start = rules.as_of - timedelta(days=days)
-    window = outcomes.where((F.col("occurred_at") >= F.lit(start)) & (F.col("occurred_at") < F.lit(rules.as_of)))
+    window = outcomes.where((F.col("occurred_at") >= at(start)) & (F.col("occurred_at") < at(rules.as_of)))
     return keyed_events(window).groupBy("document_key").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_distinct("phone").alias("phones"),

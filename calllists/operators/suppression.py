@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calllists.functions.clock import at
 from calllists.functions.documents import digits_key, strip_key
 from calllists.rules import Rules
 
@@ -19,7 +20,7 @@ from calllists.rules import Rules
 def recent_outcomes(outcomes: DataFrame, rules: Rules) -> DataFrame:
     """Blocking outcomes on or after the look-back start (no upper bound)."""
     return outcomes.where(
-        F.col("outcome_id").isin(*rules.blocking_outcomes) & (F.col("occurred_at") >= F.lit(rules.lookback_start))
+        F.col("outcome_id").isin(*rules.blocking_outcomes) & (F.col("occurred_at") >= at(rules.lookback_start))
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calllists.operators import (
     approx,
+    components,
     contacts,
     dialer,
     eligibility,
@@ -36,6 +37,7 @@ from calllists.sinks import mailing_csv
 from calllists.sources import lake
 from calllists.sources import mailing_csv as mailing_csv_source
 from calllists.sources.tables import Tables, table_path
+from calllists.streaming import outcomes as outcome_streams
 from calllists.workspace import fresh_folder, stored
 
 
@@ -455,3 +457,44 @@ def scan_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 def mailing_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     t, rules = _ctx(spark, base_dir)
     return sampling.sample_per_group(mailing.campaign_mailing(t, rules).rows, "campanha", fraction, seed)
+
+
+# --- graphs ----------------------------------------------------------------------
+
+
+def phone_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return components.phone_clusters(t.contacts)
+
+
+def person_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, _ = _ctx(spark, base_dir)
+    return components.person_identity_clusters(t.persons, t.contacts)
+
+
+# --- streams ---------------------------------------------------------------------
+
+
+def _outcome_source(base_dir: str) -> str:
+    """Glob over the outcome log: a single file or a folder of files."""
+    return f"{table_path(base_dir, 'outcomes')}*"
+
+
+def _stream_run(spark: SparkSession, purpose: str) -> outcome_streams.StreamRun:
+    root = fresh_folder(spark, purpose)
+    return outcome_streams.StreamRun(output=f"{root}/table", checkpoint=f"{root}/checkpoint")
+
+
+def stream_outcome_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcome_streams.ingest_outcomes(spark, _outcome_source(base_dir), _stream_run(spark, "outcome-ingest"))
+
+
+def stream_suppression_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, rules = _ctx(spark, base_dir)
+    run = _stream_run(spark, "suppression-keys")
+    return outcome_streams.maintain_suppression_keys(spark, _outcome_source(base_dir), run, rules)
+
+
+def stream_hourly_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _stream_run(spark, "hourly-outcomes")
+    return outcome_streams.hourly_outcome_counts(spark, _outcome_source(base_dir), run)

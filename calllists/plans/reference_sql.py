@@ -601,3 +601,15 @@ FROM upload_contacts WHERE len(phones) <= 20"""
 REJECTED_CONTACTS = """SELECT mailing_id, external_id, name, document, CAST(len(phones) AS INTEGER) AS phone_count,
        'too_many_phones' AS reason
 FROM upload_contacts WHERE len(phones) > 20"""
+
+# --- streams -------------------------------------------------------------------------
+
+STREAM_OUTCOME_INGEST = "SELECT DISTINCT event_id, document, outcome_id, occurred_at, recorded_at, operator_id, phone FROM outcomes"
+
+STREAM_SUPPRESSION_KEYS = SUPPRESSION_KEYS
+
+STREAM_HOURLY_OUTCOMES = """WITH events AS (SELECT DISTINCT * FROM outcomes)
+SELECT date_trunc('hour', occurred_at) AS window_start, outcome_id, COUNT(*) AS events
+FROM events
+WHERE recorded_at <= date_trunc('hour', occurred_at) + INTERVAL 3 HOUR
+GROUP BY 1, 2"""
