@@ -396,6 +396,12 @@ def contact_batches_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return contacts.contact_batches_json(t.upload_contacts)
 
 
+def list_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create-list bodies for catalog campaigns we know, weight bodies for returned list ids."""
+    t, rules = _ctx(spark, base_dir)
+    return dialer.list_requests(t.dialer_replies, t.campaigns, rules.run_date_text)
+
+
 def contact_batches_array(spark: SparkSession, base_dir: str) -> DataFrame:
     t, _ = _ctx(spark, base_dir)
     return contacts.contact_batches_array(t.upload_contacts)
