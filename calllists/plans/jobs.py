@@ -26,6 +26,7 @@ from calllists.operators import (
     outcome_stats,
     ownership,
     phones,
+    propensity,
     quality,
     reports,
     sampling,
@@ -504,3 +505,12 @@ def stream_suppression_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_hourly_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     run = _stream_run(spark, "hourly-outcomes")
     return outcome_streams.hourly_outcome_counts(spark, _outcome_source(base_dir), run)
+
+
+# --- learned ordering ------------------------------------------------------------
+
+
+def blocking_outcome_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, rules = _ctx(spark, base_dir)
+    scores, _ = propensity.blocking_outcome_propensity(t.outcomes, t.installments, t.persons, t.contacts, rules)
+    return scores
