@@ -87,15 +87,16 @@ def open_agreement_debtors(installments: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def position_ids(installments: DataFrame, persons: DataFrame, rules: Rules) -> DataFrame:
+def position_ids(installments: DataFrame, rules: Rules) -> DataFrame:
     """Eligible (campaign_id, creditor_id, debtor_id) with their oldest due date.
 
-    Pre-aggregates before any join; ``min`` ignores exact repeats.
+    Pre-aggregates before any join; ``min`` ignores exact repeats. Orphan
+    debtors are dropped later by the inner join that fetches the debtor's
+    document and name.
     """
     rows = exclude_campaigns(overdue_installments(installments, rules), rules)
     ids = rows.groupBy("campaign_id", "creditor_id", "debtor_id").agg(F.min("due_at").alias("oldest_due"))
-    ids = ids.join(agreement_debtors(installments, rules), "debtor_id", "left_anti")
-    return ids.join(persons.select(F.col("person_id").alias("debtor_id")), "debtor_id", "left_semi")
+    return ids.join(agreement_debtors(installments, rules), "debtor_id", "left_anti")
 
 
 def creditor_names(installments: DataFrame, persons: DataFrame) -> DataFrame:
@@ -141,5 +142,5 @@ def with_aging(positions: DataFrame, rules: Rules) -> DataFrame:
 
 def debtor_positions(installments: DataFrame, persons: DataFrame, campaigns: DataFrame, rules: Rules) -> DataFrame:
     """One eligible position per (campaign, creditor, document, name, debtor_id)."""
-    ids = position_ids(installments, persons, rules)
+    ids = position_ids(installments, rules)
     return with_aging(name_positions(ids, installments, persons, campaigns), rules).select(*POSITION_COLUMNS)

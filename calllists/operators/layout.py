@@ -12,16 +12,17 @@ def mailing_layout(lists: DataFrame, slots: int = 20, negotiator: bool = False)
     """Spread each identity's phone array over ``slots`` columns, padding with ''.
 
     ``cod`` repeats the formatted document, as the dialer expects a code column.
+    The projection is one ``selectExpr``, so its 24 columns are built in one call.
     """
-    cols = [
-        F.col("document").alias("cod"),
-        F.col("document").alias("cpfcnpj_cliente"),
-        F.col("name").alias("nome_razao_social"),
-        F.col("campaign_name").alias("campanha"),
-    ] + [F.coalesce(F.get(F.col("phones"), i), F.lit("")).alias(f"telefone_{i + 1}") for i in range(slots)]
+    exprs = [
+        "document AS cod",
+        "document AS cpfcnpj_cliente",
+        "name AS nome_razao_social",
+        "campaign_name AS campanha",
+    ] + [f"coalesce(get(phones, {i}), '') AS telefone_{i + 1}" for i in range(slots)]
     if negotiator:
-        cols.append(F.col("negotiator_name").alias("negociador"))
-    return lists.select(*cols)
+        exprs.append("negotiator_name AS negociador")
+    return lists.selectExpr(*exprs)
 
 
 def keyed_rows(mailing: DataFrame, keys: list[str]) -> DataFrame:
