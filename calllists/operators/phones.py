@@ -20,6 +20,7 @@ from calllists.functions.phones import (
     phone_class,
     phone_class_strict,
 )
+from calllists.operators.sequence import rank_within
 from calllists.rules import Rules
 
 CONTACT_COLUMNS = ["contact_id", "person_id", "area_code", "number", "is_inactive", "is_primary", "updated_at"]
@@ -61,13 +62,14 @@ def usable_phones_strict(contacts: DataFrame) -> DataFrame:
 
 def rank_phones(contacts: DataFrame) -> DataFrame:
     """Slot of each usable phone within (person, class): raw number as text,
-    then area code (NULL first), then contact id, so ranks are gapless and unique."""
-    w = Window.partitionBy("person_id", "phone_class").orderBy(
-        F.col("number").asc(), F.col("area_code").asc_nulls_first(), F.col("contact_id").asc()
-    )
-    return classified_phones(contacts).select(
-        "contact_id", "person_id", "phone_class", "phone", F.row_number().over(w).alias("phone_rank")
-    )
+    then area code (NULL first), then contact id, so ranks are gapless and unique.
+
+    A window ranks normal phone books; if one person's class holds more rows
+    than a task should sort, a range-partitioned numbering splits it.
+    """
+    order = [F.col("number").asc(), F.col("area_code").asc_nulls_first(), F.col("contact_id").asc()]
+    ranked = rank_within(classified_phones(contacts), ["person_id", "phone_class"], order, "phone_rank")
+    return ranked.select("contact_id", "person_id", "phone_class", "phone", F.col("phone_rank").cast("int").alias("phone_rank"))
 
 
 def max_phone_count(contacts: DataFrame) -> DataFrame:
@@ -124,15 +126,13 @@ def identity_slots(positions: DataFrame, ranked: DataFrame, keys: list[str]) ->
     """(identity, class, rank) -> greatest raw phone among the identity's debtors.
 
     Debtors without phones keep one row with NULL class so that every identity
-    is represented; ``merge_by_identity`` drops those rows.
+    is represented; ``merge_by_identity`` drops those rows. The ``max`` is
+    combined map-side, so a hot identity is reduced before its shuffle.
     """
     members = positions.select(*keys, "debtor_id").distinct()
     phones = ranked.select(F.col("person_id").alias("debtor_id"), "phone_class", "phone_rank", "phone")
-    # Hash-partitioning on the identity alone serves both this aggregate and the
-    # per-identity window of ``identity_phone_lists`` with a single shuffle.
     return (
         members.join(phones, "debtor_id", "left")
-        .repartition(*keys)
         .groupBy(*keys, "phone_class", "phone_rank")
         .agg(F.max("phone").alias("phone"))
     )
@@ -143,32 +143,38 @@ def merge_by_identity(positions: DataFrame, ranked: DataFrame, keys: list[str])
     return identity_slots(positions, ranked, keys).where(F.col("phone_class").isNotNull())
 
 
+# A hot identity's slots are spread over this many tasks when picking its first phones.
+LIST_SALTS = 16
+
+
 def identity_phone_lists(positions: DataFrame, ranked: DataFrame, keys: list[str], rules: Rules) -> DataFrame:
     """One row per identity: up to ``phone_slots`` cleaned phones and the full valid count.
 
     Order is primary ranks then secondary ranks; empty cleanings are dropped,
-    duplicates kept, and the cap applies only after cleaning. Only the first
-    ``phone_slots`` entries are ever collected, so a huge phone book never builds
-    a huge array.
+    duplicates kept, and the cap applies only after cleaning. The first phones
+    are picked in two stages: per (identity, salt) a window keeps the first
+    ``phone_slots`` valid slots, then each identity merges at most
+    ``phone_slots * LIST_SALTS`` candidates. The global first phones are always
+    among the per-salt first phones, so the result is exact, and a hot identity
+    is sorted by ``LIST_SALTS`` tasks, never one.
     """
     slots = identity_slots(positions, ranked, keys).withColumn(
         "clean", clean_phone(F.col("phone"), rules.min_phone_digits)
     )
     valid = F.col("clean") != F.lit("")
-    w = Window.partitionBy(*keys).orderBy(
-        F.when(valid, F.lit(0)).otherwise(F.lit(1)), class_order("phone_class"), F.col("phone_rank")
-    )
-    numbered = slots.withColumn("slot", F.when(valid, F.row_number().over(w)))
-    return numbered.groupBy(*keys).agg(
+    salted = slots.withColumn("_salt", F.pmod(F.coalesce(F.col("phone_rank"), F.lit(0)), F.lit(LIST_SALTS)))
+    order = [F.when(valid, F.lit(0)).otherwise(F.lit(1)), class_order("phone_class"), F.col("phone_rank")]
+    w = Window.partitionBy(*keys, "_salt").orderBy(*order)
+    picked = salted.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= rules.phone_slots)
+    item = F.when(valid, F.struct(class_order("phone_class").alias("c"), F.col("phone_rank").alias("r"), F.col("clean")))
+    merged = salted.select(*keys, valid.cast("int").alias("_valid"), F.lit(None).cast("struct<c:int,r:int,clean:string>").alias("_item")).unionByName(
+        picked.select(*keys, F.lit(0).alias("_valid"), item.alias("_item"))
+    )
+    return merged.groupBy(*keys).agg(
         F.transform(
-            F.array_sort(
-                F.collect_list(
-                    F.when(F.col("slot") <= rules.phone_slots, F.struct(F.col("slot"), F.col("clean")))
-                )
-            ),
-            lambda s: s["clean"],
+            F.slice(F.array_sort(F.collect_list("_item")), 1, rules.phone_slots), lambda s: s["clean"]
         ).alias("phones"),
-        F.coalesce(F.max("slot"), F.lit(0)).cast("int").alias("valid_phones"),
+        F.sum("_valid").cast("int").alias("valid_phones"),
     )
 
 
