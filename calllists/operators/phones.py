@@ -68,7 +68,9 @@ def rank_phones(contacts: DataFrame) -> DataFrame:
     than a task should sort, a range-partitioned numbering splits it.
     """
     order = [F.col("number").asc(), F.col("area_code").asc_nulls_first(), F.col("contact_id").asc()]
-    ranked = rank_within(classified_phones(contacts), ["person_id", "phone_class"], order, "phone_rank")
+    ranked = rank_within(
+        classified_phones(contacts), ["person_id", "phone_class"], order, "phone_rank", total_rows=contacts.count()
+    )
     return ranked.select("contact_id", "person_id", "phone_class", "phone", F.col("phone_rank").cast("int").alias("phone_rank"))
 
 

@@ -60,11 +60,24 @@ WINDOW_GROUP_LIMIT = 2_000_000
 
 
 def rank_within(
-    df: DataFrame, keys: list[str], order: list[Column], name: str, limit: int = WINDOW_GROUP_LIMIT
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    name: str,
+    limit: int = WINDOW_GROUP_LIMIT,
+    total_rows: int | None = None,
 ) -> DataFrame:
     """1..n within ``keys`` following ``order``: a window when the largest group is
-    at most ``limit`` rows, else ``number_within``."""
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    at most ``limit`` rows, else ``number_within``.
+
+    ``total_rows``, an upper bound on the rows of ``df`` (such as its source
+    table's count, which Parquet answers from file footers), skips the group
+    measurement when no group can exceed ``limit``.
+    """
+    if total_rows is not None and total_rows <= limit:
+        largest = total_rows
+    else:
+        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest <= limit:
         return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return number_within(df, keys, order, name)
