@@ -255,3 +255,10 @@ def strict_width_cutoff(contacts: DataFrame) -> DataFrame:
         .where(F.col("phones") > F.col("strict_width"))
         .select("person_id", "phone_class", "phones", (F.col("phones") - F.col("strict_width")).alias("cut"))
     )
+
+
+def attach_phones(positions: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Long form of the phone join: every position with each of its debtor's ranked
+    phones; a debtor without phones keeps one row with NULL phone columns."""
+    phones = ranked.select(F.col("person_id").alias("debtor_id"), "phone_class", "phone_rank", "phone")
+    return positions.join(phones, "debtor_id", "left").select(*positions.columns, "phone_class", "phone_rank", "phone")

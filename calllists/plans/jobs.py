@@ -152,6 +152,12 @@ def merge_by_identity(spark: SparkSession, base_dir: str) -> DataFrame:
     return phones.merge_by_identity(positions, phones.rank_phones(t.contacts), eligibility.IDENTITY)
 
 
+def attach_phones(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, rules = _ctx(spark, base_dir)
+    positions = eligibility.debtor_positions(t.installments, t.persons, t.campaigns, rules)
+    return phones.attach_phones(positions, phones.rank_phones(t.contacts))
+
+
 def clean_phones(spark: SparkSession, base_dir: str) -> DataFrame:
     t, rules = _ctx(spark, base_dir)
     return phones.clean_phones(t.contacts, rules)

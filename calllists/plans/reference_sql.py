@@ -246,6 +246,11 @@ SELECT p.campaign_name, p.creditor_name, p.document, p.name, r.phone_class, r.ph
 FROM positions p JOIN ranked r ON r.person_id = p.debtor_id
 GROUP BY p.campaign_name, p.creditor_name, p.document, p.name, r.phone_class, r.phone_rank"""
 
+ATTACH_PHONES = f"""WITH {_positions()},
+{RANKED}
+SELECT p.*, r.phone_class, r.phone_rank, r.phone
+FROM positions p LEFT JOIN ranked r ON r.person_id = p.debtor_id"""
+
 CLEAN_PHONES = f"""SELECT contact_id, person_id, concat_ws('', area_code, number) AS phone,
        {_clean("concat_ws('', area_code, number)")} AS clean_phone
 FROM contacts"""

@@ -93,3 +93,12 @@ def test_positional_batches_keep_all_contacts(spark):
     assert sum(r.contacts for r in batches) == upload.count()
     first = json.loads(batches[0].body)["data"][0]
     assert isinstance(first, list) and len(first) >= 4
+
+
+def test_ranking_beyond_the_window_limit_equals_the_window(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 3).alias("k"), (F.col("id") * 7 % 1000).alias("v"), F.col("id"))
+    order = [F.col("v"), F.col("id")]
+    split = sequence.rank_within(df, ["k"], order, "r", limit=10)
+    window = sequence.rank_within(df, ["k"], order, "w")
+    joined = split.join(window.select("id", "w"), "id")
+    assert joined.where(F.col("r") != F.col("w")).count() == 0 and joined.count() == 3000
