@@ -16,6 +16,7 @@ call is removed afterwards.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from calllists.schemas import MAILING_COLUMNS, MAILING_LABELS
 
 BOM = "\ufeff"
 
+# Files are moved into place and their headers read back by this many driver
+# threads; both are one metadata-sized call per file.
+FILE_THREADS = 16
+
 CSV_OPTIONS = {
     "sep": ";",
     "header": "true",
@@ -88,8 +93,11 @@ def write_mailing_files(rows: DataFrame, manifest: DataFrame, folder: str, keys:
     layout[0] = rows[MAILING_COLUMNS[0]].alias(BOM + MAILING_LABELS[0])
     out = labelled.select(*layout, F.col("_file_no"))
     staging = f"{folder.rstrip('/')}/.staging-{uuid.uuid4().hex}"
+    # An explicit task count: left to itself, adaptive execution would merge the
+    # small partitions of small mailings into one task writing every file.
+    tasks = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
     (
-        out.repartition(F.col("_file_no"))
+        out.repartition(tasks, F.col("_file_no"))
         .sortWithinPartitions("_file_no", *[BOM + MAILING_LABELS[0]] + MAILING_LABELS[1:])
         .write.partitionBy("_file_no")
         .options(**CSV_OPTIONS)
@@ -99,15 +107,15 @@ def write_mailing_files(rows: DataFrame, manifest: DataFrame, folder: str, keys:
     )
     jvm, staging_path, fs = _fs(spark, staging)
     mover = _Mover(spark, folder)
-    written = []
+    moves = []
     for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/_file_no=*/part-*")):
         src = status.getPath()
         number = int(src.getParent().getName().split("=", 1)[1])
-        dst = f"{folder.rstrip('/')}/{files[number]['file_name']}"
-        mover.move(src, dst)
-        written.append(dst)
+        moves.append((src, f"{folder.rstrip('/')}/{files[number]['file_name']}"))
+    with ThreadPoolExecutor(FILE_THREADS) as pool:
+        list(pool.map(lambda m: mover.move(*m), moves))
     fs.delete(staging_path, True)
-    return written
+    return [dst for _, dst in moves]
 
 
 def first_line(spark: SparkSession, path: str) -> str:
@@ -127,6 +135,8 @@ def written_report(spark: SparkSession, manifest: DataFrame, paths: list[str]) -
     ``data_rows`` is the number of records written to the file (its manifest
     count); the header is read back from the file itself.
     """
-    headers = [(path.rsplit("/", 1)[-1], first_line(spark, path)) for path in paths]
+    with ThreadPoolExecutor(FILE_THREADS) as pool:
+        lines = list(pool.map(lambda p: first_line(spark, p), paths))
+    headers = [(path.rsplit("/", 1)[-1], line) for path, line in zip(paths, lines)]
     read = spark.createDataFrame(headers, "file_name string, header string")
     return manifest.join(read, "file_name", "inner").withColumnRenamed("rows", "data_rows")
