@@ -29,6 +29,7 @@ from calllists.functions.documents import digits_key
 from calllists.functions.phones import is_usable_phone
 from calllists.operators.outcome_stats import keyed_events
 from calllists.rules import Rules
+from calllists.workspace import stored
 
 FEATURES = [
     "attempts_7d",
@@ -144,5 +145,7 @@ def blocking_outcome_propensity(
     """Scores for every key with an event before the run clock, and the fitted model."""
     events = keyed_events(outcomes)
     debtors = debtor_features(installments, persons, contacts, rules)
-    model = fit(training_table(events, debtors, rules, horizon_days))
+    # The fit makes one pass per iteration; a stored table keeps the feature
+    # pipeline from being recomputed on each pass.
+    model = fit(stored(training_table(events, debtors, rules, horizon_days), "propensity-training"))
     return score(model, _table(events, debtors, rules.as_of, rules)), model

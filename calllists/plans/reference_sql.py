@@ -618,3 +618,48 @@ SELECT date_trunc('hour', occurred_at) AS window_start, outcome_id, COUNT(*) AS
 FROM events
 WHERE recorded_at <= date_trunc('hour', occurred_at) + INTERVAL 3 HOUR
 GROUP BY 1, 2"""
+
+# --- mailing files -------------------------------------------------------------------
+
+HEADER = "\ufeff" + ";".join(
+    ["COD", "CPFCNPJ CLIENTE", "NOME / RAZAO SOCIAL", "CAMPANHA"] + [f"TELEFONE_{i}" for i in range(1, 21)]
+)
+
+
+def _manifest(job: str) -> str:
+    negotiator = job == "negociadores"
+    neg = "negociador" if negotiator else "CAST(NULL AS VARCHAR)"
+    middle = "negociador || ' - ' || " if negotiator else ""
+    keys = "negociador, campanha" if negotiator else "campanha"
+    order = "negotiator, campaign" if negotiator else "campaign"
+    return f"""(WITH {_mailing(negotiator=negotiator)},
+groups AS (
+  SELECT '{job}' AS job, campanha AS campaign, {neg} AS negotiator,
+         translate('Mailing ' || campanha || ' - ' || {middle}'2025-01-31.csv', '/\\:', '---') AS base_name,
+         COUNT(*) AS rows
+  FROM mailing GROUP BY {keys}),
+numbered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY base_name ORDER BY {order}) AS n FROM groups)
+SELECT job, campaign, negotiator, base_name,
+       CASE WHEN n = 1 THEN base_name
+            ELSE regexp_replace(base_name, '\\.csv$', '') || ' (' || CAST(n AS VARCHAR) || ').csv' END AS file_name,
+       rows
+FROM numbered)"""
+
+
+MAILING_MANIFEST = f"""SELECT * FROM {_manifest("campanhas")} c
+UNION ALL
+SELECT * FROM {_manifest("negociadores")} n"""
+
+WRITE_BY_CAMPAIGN = f"""SELECT campaign, file_name, rows AS data_rows, '{HEADER}' AS header
+FROM {_manifest("campanhas")} m"""
+
+WRITE_BY_NEGOTIATOR = f"""SELECT negotiator, campaign, file_name, rows AS data_rows, '{HEADER}' AS header
+FROM {_manifest("negociadores")} m"""
+
+READ_MAILING_CSV = f"""WITH files AS (SELECT campaign, file_name FROM {_manifest("campanhas")} m),
+rows AS (WITH {_mailing()} SELECT * FROM mailing)
+SELECT f.file_name, NULLIF(r.cod, '') AS external_id, NULLIF(r.cpfcnpj_cliente, '') AS document,
+       NULLIF(r.nome_razao_social, '') AS name, NULLIF(r.campanha, '') AS campaign,
+       list_filter([{", ".join(f"r.telefone_{i}" for i in range(1, 21))}], lambda p: p <> '') AS phones
+FROM rows r JOIN files f ON f.campaign = r.campanha"""

@@ -36,8 +36,11 @@ def read_mailing_csv(spark: SparkSession, path: str | list[str], column_map: dic
     )
     phone_cols = cmap["phones"] if isinstance(cmap["phones"], list) else [cmap["phones"]]
     phones = F.filter(F.array(*[F.col(f"`{c}`") for c in phone_cols]), lambda p: p.isNotNull() & (p != F.lit("")))
+    # The file name comes percent-encoded from the file's URI; a literal '+' is
+    # protected so that decoding does not turn it into a space.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        file_name.alias("file_name"),
         *[F.col(f"`{cmap[f]}`").alias(f) for f in ("external_id", "document", "name", "campaign")],
         phones.alias("phones"),
     )
