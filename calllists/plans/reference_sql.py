@@ -663,3 +663,12 @@ SELECT f.file_name, NULLIF(r.cod, '') AS external_id, NULLIF(r.cpfcnpj_cliente,
        NULLIF(r.nome_razao_social, '') AS name, NULLIF(r.campanha, '') AS campaign,
        list_filter([{", ".join(f"r.telefone_{i}" for i in range(1, 21))}], lambda p: p <> '') AS phones
 FROM rows r JOIN files f ON f.campaign = r.campanha"""
+
+# --- lake loads ----------------------------------------------------------------------
+
+SCAN_OUTCOMES = STREAM_OUTCOME_INGEST
+
+SCAN_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}"
+    for t in ["persons", "installments", "contacts", "assignments", "campaigns", "operators"]
+)

@@ -45,13 +45,18 @@ def load_outcome_log(spark: SparkSession, source: str, table_dir: str, files_per
     is partitioned by the day of ``occurred_at``; each day is spread over
     ``files_per_day`` tasks by event hash, so a busy day is not one task.
     """
-    incoming = read_checked(spark, source, schemas.OUTCOMES, "outcomes").dropDuplicates(["event_id"])
+    incoming = (
+        read_checked(spark, source, schemas.OUTCOMES, "outcomes")
+        .dropDuplicates(["event_id"])
+        .withColumn("day", F.to_date("occurred_at"))
+    )
     if _exists(spark, table_dir):
-        present = spark.read.parquet(table_dir).select("event_id")
-        incoming = incoming.join(present, "event_id", "left_anti")
+        # Copies of an event share its day, so matching on (day, event_id) lets
+        # dynamic partition pruning read only the days being loaded.
+        present = spark.read.parquet(table_dir).select("day", "event_id")
+        incoming = incoming.join(present, ["day", "event_id"], "left_anti")
     (
-        incoming.withColumn("day", F.to_date("occurred_at"))
-        .repartition("day", F.pmod(F.xxhash64("event_id"), F.lit(files_per_day)))
+        incoming.repartition("day", F.pmod(F.xxhash64("event_id"), F.lit(files_per_day)))
         .write.mode("append")
         .partitionBy("day")
         .parquet(table_dir)

@@ -23,7 +23,7 @@ complete.
 from __future__ import annotations
 
 import dataclasses
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +113,12 @@ def hourly_outcome_counts(spark: SparkSession, source: str, run: StreamRun) -> D
 def drain(spark: SparkSession, source: str, watermark: str | None) -> DataFrame:
     """Counts of the windows the watermark has not closed, by a batch pass over ``source``."""
     cutoff = _parse_watermark(watermark)
-    events = counted_events(spark.read.schema(schemas.OUTCOMES).parquet(source)).dropDuplicates(["event_id"])
+    # An open window starts after cutoff - 1 hour, so only events after that
+    # instant are read (a filter the Parquet scan applies).
+    tail = spark.read.schema(schemas.OUTCOMES).parquet(source).where(
+        F.col("occurred_at") > at(cutoff - timedelta(hours=1))
+    )
+    events = counted_events(tail).dropDuplicates(["event_id"])
     open_windows = events.where(F.timestamp_add("HOUR", F.lit(1), F.col("window_start")) > at(cutoff))
     return open_windows.groupBy("window_start", "outcome_id").agg(F.count(F.lit(1)).alias("events"))
 
