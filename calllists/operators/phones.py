@@ -166,17 +166,17 @@ def identity_phone_lists(positions: DataFrame, ranked: DataFrame, keys: list[str
     valid = F.col("clean") != F.lit("")
     salted = slots.withColumn("_salt", F.pmod(F.coalesce(F.col("phone_rank"), F.lit(0)), F.lit(LIST_SALTS)))
     order = [F.when(valid, F.lit(0)).otherwise(F.lit(1)), class_order("phone_class"), F.col("phone_rank")]
-    w = Window.partitionBy(*keys, "_salt").orderBy(*order)
-    picked = salted.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= rules.phone_slots)
-    item = F.when(valid, F.struct(class_order("phone_class").alias("c"), F.col("phone_rank").alias("r"), F.col("clean")))
-    merged = salted.select(*keys, valid.cast("int").alias("_valid"), F.lit(None).cast("struct<c:int,r:int,clean:string>").alias("_item")).unionByName(
-        picked.select(*keys, F.lit(0).alias("_valid"), item.alias("_item"))
+    part = Window.partitionBy(*keys, "_salt")
+    numbered = salted.withColumn("_n", F.row_number().over(part.orderBy(*order))).withColumn(
+        "_valid_in_salt", F.sum(valid.cast("int")).over(part)
     )
-    return merged.groupBy(*keys).agg(
-        F.transform(
-            F.slice(F.array_sort(F.collect_list("_item")), 1, rules.phone_slots), lambda s: s["clean"]
-        ).alias("phones"),
-        F.sum("_valid").cast("int").alias("valid_phones"),
+    picked = numbered.where(F.col("_n") <= rules.phone_slots)
+    item = F.when(valid, F.struct(class_order("phone_class").alias("c"), F.col("phone_rank").alias("r"), F.col("clean")))
+    return picked.groupBy(*keys).agg(
+        F.transform(F.slice(F.array_sort(F.collect_list(item)), 1, rules.phone_slots), lambda s: s["clean"]).alias(
+            "phones"
+        ),
+        F.sum(F.when(F.col("_n") == 1, F.col("_valid_in_salt"))).cast("int").alias("valid_phones"),
     )
 
 
