@@ -440,15 +440,17 @@ def _write_job(spark: SparkSession, base_dir: str, negotiator: bool, folder: str
     return mailing_csv.written_report(spark, files, paths), target
 
 
-def write_by_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the campaign mailing files into a fresh ``mailings/campanhas`` folder."""
-    result, _ = _write_job(spark, base_dir, negotiator=False)
+def write_by_campaign(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the campaign mailing files into ``{folder}/campanhas`` (by default a fresh
+    ``mailings`` folder under the shared root); a same-day rerun replaces its files."""
+    result, _ = _write_job(spark, base_dir, negotiator=False, folder=folder)
     return result.select("campaign", "file_name", "data_rows", "header")
 
 
-def write_by_negotiator(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the negotiator mailing files into a fresh ``mailings/negociadores`` folder."""
-    result, _ = _write_job(spark, base_dir, negotiator=True)
+def write_by_negotiator(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the negotiator mailing files into ``{folder}/negociadores`` (by default a
+    fresh ``mailings`` folder under the shared root); a same-day rerun replaces its files."""
+    result, _ = _write_job(spark, base_dir, negotiator=True, folder=folder)
     return result.select("negotiator", "campaign", "file_name", "data_rows", "header")
 
 
@@ -458,12 +460,14 @@ def read_mailing_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return mailing_csv_source.read_mailing_csv(spark, folder)
 
 
-def scan_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lake.snapshot_tables(spark, base_dir, f"{fresh_folder(spark, 'lake')}/snapshots")
+def scan_tables(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Snapshot the operational tables into ``lake_dir`` (default: a fresh folder)."""
+    return lake.snapshot_tables(spark, base_dir, lake_dir or f"{fresh_folder(spark, 'lake')}/snapshots")
 
 
-def scan_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    target = f"{fresh_folder(spark, 'lake')}/outcome_log"
+def scan_outcomes(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Load the outcome log into ``log_dir`` (default: a fresh folder); reruns add only new events."""
+    target = log_dir or f"{fresh_folder(spark, 'lake')}/outcome_log"
     return lake.load_outcome_log(spark, table_path(base_dir, "outcomes"), target)
 
 
