@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calllists.operators.eligibility import POSITION_COLUMNS, name_positions, position_ids, with_aging
+from calllists.operators.eligibility import (
+    POSITION_COLUMNS,
+    creditor_names,
+    name_positions,
+    position_ids,
+    with_aging,
+)
 from calllists.rules import Rules
 
 NEGOTIATOR_POSITION_COLUMNS = POSITION_COLUMNS + ["negotiator_name"]
@@ -74,7 +80,9 @@ def enrich_installments(
         F.col("document").alias("debtor_document"),
         F.col("name").alias("debtor_name"),
     )
-    creditors = persons.select(F.col("person_id").alias("creditor_id"), F.col("name").alias("creditor_name"))
+    # A creditor can hold a large share of all rows: its names come from the
+    # small distinct-creditor dimension, which the planner broadcasts.
+    creditors = creditor_names(installments, persons)
     owners = owner_names(assignments, operators).withColumnRenamed("person_id", "debtor_id")
     return (
         installments.join(campaigns.select("campaign_id", F.col("name").alias("campaign_name")), "campaign_id", "left")
