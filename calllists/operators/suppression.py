@@ -60,3 +60,15 @@ def suppress_recent(positions: DataFrame, outcomes: DataFrame, rules: Rules, sym
     """Positions of debtors without a recent blocking outcome, in every campaign."""
     kept, _ = split_suppressed(positions, suppression_keys(outcomes, rules, symmetric))
     return kept
+
+
+def mark_suppressed(positions: DataFrame, keys: DataFrame) -> DataFrame:
+    """Positions with a ``suppressed`` flag, from one null-safe left join to the
+    distinct keys (so no position is duplicated)."""
+    keyed = positions.withColumn("_debtor_key", digits_key("document"))
+    flags = keys.select(F.col("document_key").alias("_key"), F.lit(True).alias("_hit"))
+    return (
+        keyed.join(flags, keyed["_debtor_key"].eqNullSafe(flags["_key"]), "left")
+        .withColumn("suppressed", F.coalesce(F.col("_hit"), F.lit(False)))
+        .drop("_debtor_key", "_key", "_hit")
+    )

@@ -221,8 +221,9 @@ def suppress_recent_symmetric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def suppression_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t, rules = _ctx(spark, base_dir)
-    run = mailing.campaign_mailing(t, rules)
-    return reports.suppression_report(run.positions, run.suppressed)
+    positions = eligibility.debtor_positions(t.installments, t.persons, t.campaigns, rules)
+    keys = suppression.suppression_keys(t.outcomes, rules)
+    return reports.suppression_report(suppression.mark_suppressed(positions, keys))
 
 
 # --- mailings --------------------------------------------------------------------
@@ -241,7 +242,8 @@ def negotiator_mailing(spark: SparkSession, base_dir: str) -> DataFrame:
 def campaign_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     t, rules = _ctx(spark, base_dir)
     run = mailing.campaign_mailing(t, rules)
-    return reports.campaign_funnel(run.positions, run.suppressed, run.rows)
+    marked = suppression.mark_suppressed(run.positions, suppression.suppression_keys(t.outcomes, rules))
+    return reports.campaign_funnel(marked, run.rows)
 
 
 def mailing_day_over_day(spark: SparkSession, base_dir: str) -> DataFrame:
