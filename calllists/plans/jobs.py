@@ -500,6 +500,7 @@ def _outcome_source(base_dir: str) -> str:
 
 
 def _stream_run(spark: SparkSession, purpose: str) -> outcome_streams.StreamRun:
+    outcome_streams.prefer_disk_state(spark)
     root = fresh_folder(spark, purpose)
     return outcome_streams.StreamRun(output=f"{root}/table", checkpoint=f"{root}/checkpoint")
 

@@ -36,6 +36,21 @@ from calllists.rules import Rules
 
 ALLOWED_LATENESS_HOURS = 2
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    De-duplication state holds every event id ever seen; the default provider
+    keeps it in executor memory, RocksDB on local disk with checkpointed
+    snapshots. Applies to queries started afterwards.
+    """
+    if spark.conf.get(STATE_PROVIDER, MEMORY_STATE) == MEMORY_STATE:
+        spark.conf.set(STATE_PROVIDER, DISK_STATE)
+
 
 @dataclasses.dataclass(frozen=True)
 class StreamRun:
