@@ -69,32 +69,47 @@ def read_outcome_stream(spark: SparkSession, source: str, files_per_batch: int =
     )
 
 
-def _run(df: DataFrame, run: StreamRun, mode: str = "append", available_now: bool = True):
+def _run(df: DataFrame, run: StreamRun, mode: str = "append", available_now: bool = True, every: str = "1 minute"):
     writer = (
         df.writeStream.format("parquet")
         .option("path", run.output)
         .option("checkpointLocation", run.checkpoint)
         .outputMode(mode)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
 
 
+def start(df: DataFrame, run: StreamRun, every: str = "1 minute"):
+    """Run a stream continuously (append mode, file sink); returns the StreamingQuery."""
+    return _run(df, run, available_now=False, every=every)
+
+
+def event_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Each event of the log once, however far apart its copies arrive."""
+    return read_outcome_stream(spark, source).dropDuplicates(["event_id"])
+
+
+def suppression_key_stream(spark: SparkSession, source: str, rules: Rules) -> DataFrame:
+    """Each key of a recent blocking outcome once."""
+    keys = recent_outcomes(read_outcome_stream(spark, source), rules).select(
+        strip_key("document").alias("document_key")
+    )
+    return keys.dropDuplicates(["document_key"])
+
+
 def ingest_outcomes(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Append each event of the stream once to ``run.output``; return the table."""
-    _run(read_outcome_stream(spark, source).dropDuplicates(["event_id"]), run)
+    _run(event_stream(spark, source), run)
     return spark.read.schema(schemas.OUTCOMES).parquet(run.output)
 
 
 def maintain_suppression_keys(spark: SparkSession, source: str, run: StreamRun, rules: Rules) -> DataFrame:
     """Keep the distinct keys of recent blocking outcomes in ``run.output``; return them."""
-    keys = recent_outcomes(read_outcome_stream(spark, source), rules).select(
-        strip_key("document").alias("document_key")
-    )
-    _run(keys.dropDuplicates(["document_key"]), run)
+    _run(suppression_key_stream(spark, source, rules), run)
     return spark.read.schema("document_key string").parquet(run.output)
 
 
@@ -105,21 +120,25 @@ def counted_events(events: DataFrame) -> DataFrame:
     return events.withColumn("window_start", start).where(F.col("recorded_at") <= close)
 
 
-def hourly_outcome_counts(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
-    """Closed hourly windows of the stream, plus the windows still open at the end of input."""
+def hourly_count_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Counts per (clock hour, outcome code), each window emitted once when it closes."""
     # Arrivals follow recorded_at, and a counted event is recorded at most
     # 1 + lateness hours after its window starts, so a watermark that delay
     # behind the latest occurred_at never drops an event the rule counts.
     delay = f"{1 + ALLOWED_LATENESS_HOURS} hours"
     stream = read_outcome_stream(spark, source).withColumn("_at", as_instant(F.col("occurred_at")))
     events = counted_events(stream.withWatermark("_at", delay))
-    counts = (
+    return (
         events.dropDuplicates(["event_id", "_at"])
         .groupBy(F.window("_at", "1 hour"), "outcome_id")
         .agg(F.count(F.lit(1)).alias("events"))
         .select(as_clock(F.col("window.start")).alias("window_start"), "outcome_id", "events")
     )
-    query = _run(counts, run)
+
+
+def hourly_outcome_counts(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
+    """Closed hourly windows of the stream, plus the windows still open at the end of input."""
+    query = _run(hourly_count_stream(spark, source), run)
     watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
     closed = spark.read.schema("window_start timestamp_ntz, outcome_id bigint, events bigint").parquet(run.output)
     return closed.unionByName(drain(spark, source, watermark))

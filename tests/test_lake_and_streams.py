@@ -95,3 +95,22 @@ def test_hourly_stream_counts_each_event_once_per_closed_rule(spark, tmp_path):
     counted = streams.counted_events(events)
     want = counted.groupBy("window_start", "outcome_id").agg(F.count(F.lit(1)).alias("events"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_continuous_stream_picks_up_new_files(spark, tmp_path):
+    folder, table = _split_log(tmp_path, scale="sf0.01")
+    arriving = tmp_path / "arriving"
+    arriving.mkdir()
+    files = sorted(folder.iterdir())
+    (arriving / files[0].name).write_bytes(files[0].read_bytes())
+    run = streams.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"))
+    query = streams.start(streams.event_stream(spark, str(arriving)), run, every="1 second")
+    try:
+        query.processAllAvailable()
+        for f in files[1:]:
+            (arriving / f.name).write_bytes(f.read_bytes())
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    out = spark.read.schema(schemas.OUTCOMES).parquet(run.output)
+    assert out.count() == out.select("event_id").distinct().count() == len(set(table.column("event_id").to_pylist()))
