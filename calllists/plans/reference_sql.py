@@ -672,3 +672,35 @@ SCAN_TABLES = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}"
     for t in ["persons", "installments", "contacts", "assignments", "campaigns", "operators"]
 )
+
+# --- clusters ------------------------------------------------------------------------
+
+
+def _components(held: str, nodes: str) -> str:
+    """Clusters by recursive reachability over star edges (holder to smallest holder)."""
+    return f"""centre AS (SELECT k, MIN(person_id) AS c FROM held GROUP BY k),
+edges AS (
+  SELECT h.person_id AS a, c.c AS b FROM held h JOIN centre c ON c.k = h.k WHERE h.person_id <> c.c
+  UNION
+  SELECT c.c AS a, h.person_id AS b FROM held h JOIN centre c ON c.k = h.k WHERE h.person_id <> c.c),
+nodes AS ({nodes}),
+reach(node, label) AS (
+  SELECT person_id, person_id FROM nodes
+  UNION
+  SELECT e.b, r.label FROM reach r JOIN edges e ON e.a = r.node),
+labels AS (SELECT node, MIN(label) AS cluster_id FROM reach GROUP BY node)
+SELECT node AS person_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS size FROM labels"""
+
+
+PHONE_CLUSTERS = f"""WITH RECURSIVE {VALID_ROWS},
+held AS (SELECT DISTINCT person_id, clean_phone AS k FROM valid WHERE clean_phone <> ''),
+{_components("held", "SELECT DISTINCT person_id FROM held")}"""
+
+PERSON_IDENTITY_CLUSTERS = f"""WITH RECURSIVE {VALID_ROWS},
+held AS (
+  SELECT DISTINCT v.person_id, 'p' || v.clean_phone AS k FROM valid v
+  WHERE v.clean_phone <> '' AND EXISTS (SELECT 1 FROM persons p WHERE p.person_id = v.person_id)
+  UNION
+  SELECT person_id, 'd' || {_digits("document")} AS k FROM persons
+  WHERE document IS NOT NULL AND {_digits("document")} <> ''),
+{_components("held", "SELECT person_id FROM persons")}"""
