@@ -106,8 +106,8 @@ def _kept(symmetric: bool = False) -> str:
 
 RANKED = f"""ranked AS (
   SELECT contact_id, person_id, {CLASS} AS phone_class, concat_ws('', area_code, number) AS phone,
-         ROW_NUMBER() OVER (PARTITION BY person_id, {CLASS}
-                            ORDER BY number, area_code NULLS FIRST, contact_id) AS phone_rank
+         CAST(ROW_NUMBER() OVER (PARTITION BY person_id, {CLASS}
+                                 ORDER BY number, area_code NULLS FIRST, contact_id) AS INTEGER) AS phone_rank
   FROM contacts
   WHERE {USABLE} AND {CLASS} IS NOT NULL)"""
 
