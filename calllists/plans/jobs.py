@@ -1,9 +1,12 @@
 """One job per report or list, each a function of ``(spark, base_dir)``.
 
 ``base_dir`` is the folder holding the operational tables as
-``{base_dir}/{table}.parquet``. Every job returns a lazy DataFrame; jobs that
-write files or tables do so under a fresh folder of the session's shared
-checkpoint location and return what they wrote, read back.
+``{base_dir}/{table}.parquet``. Every job returns a DataFrame. Most are
+lazy; some run small Spark jobs while building (a size check that picks a
+ranking strategy, stored intermediate results that cut lineage), and jobs
+that write files or tables do so under a fresh folder of the session's shared
+checkpoint location (or a folder the caller names) and return what they
+wrote, read back.
 
 The run clock is ``calllists.as_of`` from the session, else the default in
 ``calllists.rules``.
