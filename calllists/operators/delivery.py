@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calllists.workspace import path_exists
+
 Send = Callable[[str, str, str], tuple[int, str | None]]
 
 RECEIPT_SCHEMA = (
@@ -30,12 +32,6 @@ RECEIPT_SCHEMA = (
 )
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _sending(kind: str, sender_factory: Callable[[], Send]):
     def send_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = sender_factory()
@@ -79,7 +75,7 @@ def deliver(
     )
     for round_no in range(rounds):
         pending = shaped.where(F.pmod(F.xxhash64("batch_key"), F.lit(rounds)) == round_no)
-        if _exists(spark, receipts_dir):
+        if path_exists(spark, receipts_dir):
             done = spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_dir).where(F.col("kind") == kind)
             pending = pending.join(done.select("batch_key"), "batch_key", "left_anti")
         sent = pending.repartition(parallelism, "batch_key").mapInPandas(

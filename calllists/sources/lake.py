@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 
 from calllists import schemas
 from calllists.sources.tables import read_checked, table_path
+from calllists.workspace import path_exists
 
 OPERATIONAL_TABLES = ["persons", "installments", "contacts", "assignments", "campaigns", "operators"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def snapshot_tables(spark: SparkSession, base_dir: str, lake_dir: str, tables: list[str] | None = None) -> DataFrame:
@@ -50,7 +47,7 @@ def load_outcome_log(spark: SparkSession, source: str, table_dir: str, files_per
         .dropDuplicates(["event_id"])
         .withColumn("day", F.to_date("occurred_at"))
     )
-    if _exists(spark, table_dir):
+    if path_exists(spark, table_dir):
         # Copies of an event share its day, so matching on (day, event_id) lets
         # dynamic partition pruning read only the days being loaded.
         present = spark.read.parquet(table_dir).select("day", "event_id")
