@@ -704,3 +704,18 @@ held AS (
   SELECT person_id, 'd' || {_digits("document")} AS k FROM persons
   WHERE document IS NOT NULL AND {_digits("document")} <> ''),
 {_components("held", "SELECT person_id FROM persons")}"""
+
+# --- list requests -------------------------------------------------------------------
+
+LIST_REQUESTS = f"""WITH catalog AS ({CAMPAIGN_CATALOG}),
+picked AS (SELECT DISTINCT campaign_id FROM catalog WHERE active AND campaign_id IS NOT NULL),
+created AS (SELECT campaign_id, list_id FROM ({EXTRACT_LIST_ID}) x WHERE list_id IS NOT NULL),
+bodies AS (
+  SELECT 'create_list' AS kind, p.campaign_id, CAST(NULL AS BIGINT) AS mailing_id,
+         json_object('name', 'Mailing ' || coalesce(c.name, '') || ' - 2025-01-31',
+                     'campaign_id', p.campaign_id)::VARCHAR AS body
+  FROM picked p JOIN campaigns c ON c.campaign_id = p.campaign_id
+  UNION ALL
+  SELECT 'set_weight', campaign_id, list_id, json_object('mailing_id', list_id, 'weight', 1)::VARCHAR
+  FROM created)
+SELECT kind, campaign_id, mailing_id, sha256(body) AS batch_key, body FROM bodies"""
