@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calllists.llm import decontamination, language, near_duplicates
+from calllists.llm import decontamination, language, mixing, near_duplicates, personal_data
 from calllists.sources.tables import table_path
 
 
@@ -31,3 +31,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document stands in a benchmark item."""
     return decontamination.contamination(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts, positions and a digest of them."""
+    return personal_data.personal_data(_table(spark, base_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, interleaved so that small sources have more than their natural share."""
+    return mixing.mixed(_table(spark, base_dir, "documents"))

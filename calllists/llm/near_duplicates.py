@@ -126,8 +126,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     ``component_id`` is the smallest doc_id that can be reached over links,
     ``kept`` is true for the row of that id. Texts that are null or without
     words are linked with nothing, and so are rows without a doc_id, whose
-    component_id is null and which are kept. Rows that repeat a doc_id share its
-    component.
+    component_id is null and which are kept. Different texts under one doc_id
+    have their own groups.
     """
     texts = documents.select("doc_id", "text")
     signed = stored(
@@ -218,3 +218,17 @@ def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
     )
     second = cells.groupBy("bucket", "low", "high").applyInArrow(_links_between_groups, "src binary, dst binary")
     return stored(first.union(second).distinct(), "near-links")
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents``, all columns, with one row of each group of near copies.
+
+    Only ids travel to the documents, not texts. Rows that repeat both doc_id and
+    text count once. Different texts under one doc_id all stay if one of them does.
+    """
+    ids = stored(
+        near_duplicate_groups(documents).where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")), "near-ids"
+    )
+    once = documents.join(ids.where("not kept or rows > 1").select("doc_id"), "doc_id", "left_anti")
+    repeated = documents.join(ids.where("kept and rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).select(documents.columns)
