@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calllists.llm import decontamination, language, mixing, near_duplicates, personal_data
+from calllists.llm import (
+    archives,
+    decontamination,
+    language,
+    licences,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    token_counts,
+)
 from calllists.sources.tables import table_path
 
 
@@ -41,3 +51,25 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents, interleaved so that small sources have more than their natural share."""
     return mixing.mixed(_table(spark, base_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return licences.document_licences(_table(spark, base_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule counts and the verdict of rules and classifier for every document."""
+    return quality.document_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def unigram_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words and tokens of every document, with the vocabulary that TOKENIZER_DIR holds."""
+    vocabulary = token_counts.Vocabulary.from_file(token_counts.default_vocabulary_path())
+    return token_counts.token_counts(_table(spark, base_dir, "documents"), vocabulary)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes all pages to archives and tells what can be read back from each record."""
+    pages = archives.read_archives(archives.write_archives(_table(spark, base_dir, "pages")))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

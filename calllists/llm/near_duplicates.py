@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -184,7 +184,8 @@ def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
 
     ``members`` are (bucket, node, doc_id, size, met), ``met`` the bucket's nodes.
     """
-    wanted = members.select("doc_id").distinct()
+    # Always a merge join: the ids grow with the documents, so they are never sent to all tasks.
+    wanted = members.select("doc_id").distinct().hint("merge")
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node binary, shingles binary")
     sets = stored(sets.dropDuplicates(["node"]), "near-sets")
 
@@ -226,9 +227,9 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     Only ids travel to the documents, not texts. Rows that repeat both doc_id and
     text count once. Different texts under one doc_id all stay if one of them does.
     """
-    ids = stored(
-        near_duplicate_groups(documents).where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")), "near-ids"
-    )
-    once = documents.join(ids.where("not kept or rows > 1").select("doc_id"), "doc_id", "left_anti")
-    repeated = documents.join(ids.where("kept and rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated).select(documents.columns)
+    groups = near_duplicate_groups(documents).where("doc_id is not null")
+    ids = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    joined = rows.join(ids.hint("merge"), "doc_id", "left").where("kept or doc_id is null")
+    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy(F.lit(0)))
+    return joined.withColumn("copy", copy).where("copy = 1 or doc_id is null").select("row.*")
