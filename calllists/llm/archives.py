@@ -30,6 +30,8 @@ from calllists.workspace import fresh_folder, stored
 REVISIT_BYTES = 100
 #: Where a task begins a new file; how far apart ranges may lie, and how long one read may be.
 FILE_BYTES, GAP_BYTES, READ_BYTES = 1_000_000_000, 65_536, 8_000_000
+#: What a reading task takes on, about.
+TASK_BYTES = 64_000_000
 INDEX = "path string, offset long, length long, page_id long, url string, digest string"
 PAGES = "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -151,8 +153,11 @@ def read_archives(index: DataFrame) -> DataFrame:
     A revisit has no payload of its own but the size and digest of the one that
     ``refers_to`` has.
     """
-    ranges = index.select("path", "offset", "length").withColumn("part", F.expr(f"offset div {8 * READ_BYTES}"))
-    sorted_ranges = ranges.repartition("path", "part").sortWithinPartitions("path", "offset").drop("part")
+    # Index rows are small, so the tasks are counted by what they have to read.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    ranges = index.select("path", "offset", "length").withColumn("part", F.expr(f"offset div {READ_BYTES}"))
+    sorted_ranges = ranges.repartition(tasks, "path", "part").sortWithinPartitions("path", "offset").drop("part")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -28,7 +28,7 @@ from calllists.workspace import stored
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 64_000_000
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 #: Lower-cases A-Z and turns every other ASCII byte but a-z and 0-9 into a blank.
 FOLD = bytes(c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else c + 32 if 0x41 <= c <= 0x5A else 32 for c in range(256))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LANE = 1000
-BLOCK_SYMBOLS = 4_000_000
+BLOCK_SYMBOLS = 2_000_000
 #: Excerpts learned from for each language, and their length in characters.
 EXCERPTS, EXCERPT_CHARS = 60, 400
 #: Letters told apart; rarer ones count as one symbol.
