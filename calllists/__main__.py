@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -29,13 +30,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="calllists", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("base_dir", help="folder holding {table}.parquet for each operational table")
-    parser.add_argument("--as-of", help="run clock, ISO format (default: the library's fixed clock)")
+    parser.add_argument("--as-of", help="run clock, ISO format (default: now)")
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"calllists-{args.job}").getOrCreate()
-    if args.as_of:
-        spark.conf.set("calllists.as_of", args.as_of)
+    spark.conf.set("calllists.as_of", args.as_of or datetime.now().isoformat(timespec="seconds"))
     result = getattr(jobs, args.job)(spark, args.base_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

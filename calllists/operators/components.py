@@ -22,10 +22,6 @@ from calllists.operators.phones import valid_phone_rows
 from calllists.workspace import stored
 
 
-class NoConvergenceError(RuntimeError):
-    """Label propagation did not settle within the allowed number of rounds."""
-
-
 def star_edges(memberships: DataFrame, node: str, value: str) -> DataFrame:
     """(src, dst) edges linking each holder of ``value`` to its smallest holder."""
     pairs = memberships.select(F.col(node).alias("src"), F.col(value).alias("v")).distinct()
@@ -33,12 +29,15 @@ def star_edges(memberships: DataFrame, node: str, value: str) -> DataFrame:
     return pairs.join(centre, "v", "inner").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, cluster_id, size) with cluster_id the smallest node of its component."""
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, cluster_id, size) with cluster_id the smallest node of its component.
+
+    Labels only ever fall, so the rounds come to an end.
+    """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = stored(both.distinct(), "component-edges")
     labels = stored(nodes.select(F.col("node")).distinct().withColumn("label", F.col("node")), "component-labels")
-    for _ in range(max_rounds):
+    while True:
         reached = (
             both.join(labels.withColumnRenamed("node", "dst"), "dst", "inner")
             .groupBy(F.col("src").alias("node"))
@@ -60,7 +59,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         if changed == 0:
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
             return labels.join(sizes, "label", "inner").select("node", F.col("label").alias("cluster_id"), "size")
-    raise NoConvergenceError(f"components did not settle in {max_rounds} rounds")
 
 
 def phone_clusters(contacts: DataFrame) -> DataFrame:

@@ -19,15 +19,19 @@ from calllists.functions.documents import digits_key
 from calllists.rules import Rules
 
 
-def distinct_events(outcomes: DataFrame) -> DataFrame:
-    """One row per event_id (rows sharing an event_id are copies)."""
-    return outcomes.dropDuplicates(["event_id"])
+def distinct_events(outcomes: DataFrame, *columns: str) -> DataFrame:
+    """One row per event_id with ``columns``, by default all.
+
+    Rows that share an event_id are copies, so whole rows are compared, which
+    hashes them instead of sorting the log.
+    """
+    return outcomes.select("event_id", *(columns or [c for c in outcomes.columns if c != "event_id"])).distinct()
 
 
-def keyed_events(outcomes: DataFrame) -> DataFrame:
-    """Distinct events with a non-empty ASCII-digit document key."""
+def keyed_events(outcomes: DataFrame, *columns: str) -> DataFrame:
+    """Distinct events with a non-empty ASCII-digit document key; ``columns`` as above."""
     return (
-        distinct_events(outcomes)
+        distinct_events(outcomes, *(["document", *columns] if columns else []))
         .withColumn("document_key", digits_key("document"))
         .where(F.col("document_key").isNotNull() & (F.col("document_key") != F.lit("")))
     )
@@ -40,9 +44,9 @@ def is_blocking(rules: Rules):
 def late_outcomes(outcomes: DataFrame, rules: Rules, lag: timedelta = timedelta(hours=24)) -> DataFrame:
     """Events logged more than ``lag`` after they happened."""
     delay_micros = F.timestamp_diff("MICROSECOND", F.col("occurred_at"), F.col("recorded_at"))
+    late = outcomes.where(delay_micros > F.lit(int(lag.total_seconds() * 1_000_000)))
     return (
-        distinct_events(outcomes)
-        .where(delay_micros > F.lit(int(lag.total_seconds() * 1_000_000)))
+        distinct_events(late, "document", "outcome_id", "occurred_at", "recorded_at")
         .select(
             "event_id",
             "document",
@@ -73,7 +77,7 @@ def attempts_per_debtor(outcomes: DataFrame, rules: Rules, days: int = 30) -> Da
     """Attempts, distinct numbers dialed, blocking outcomes and last attempt per key, last ``days`` days."""
     start = rules.as_of - timedelta(days=days)
     window = outcomes.where((F.col("occurred_at") >= at(start)) & (F.col("occurred_at") < at(rules.as_of)))
-    return keyed_events(window).groupBy("document_key").agg(
+    return keyed_events(window, "phone", "outcome_id", "occurred_at").groupBy("document_key").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_distinct("phone").alias("phones"),
         F.count(F.when(is_blocking(rules), F.lit(1))).alias("blocking"),
@@ -87,7 +91,7 @@ def last_outcome_per_debtor(outcomes: DataFrame) -> DataFrame:
         F.struct("event_id", "outcome_id", "occurred_at", "operator_id"), F.struct("occurred_at", "event_id")
     )
     return (
-        keyed_events(outcomes)
+        keyed_events(outcomes, "outcome_id", "occurred_at", "operator_id")
         .groupBy("document_key")
         .agg(latest.alias("last"))
         .select("document_key", "last.event_id", "last.outcome_id", "last.occurred_at", "last.operator_id")
@@ -101,7 +105,7 @@ def top_called_documents(outcomes: DataFrame, k: int = 100) -> DataFrame:
     global sort; the total is a scalar subquery.
     """
     total = distinct_events(outcomes).agg(F.count(F.lit(1)).alias("n")).scalar()
-    counts = keyed_events(outcomes).groupBy("document_key").agg(F.count(F.lit(1)).alias("events"))
+    counts = keyed_events(outcomes, "outcome_id").groupBy("document_key").agg(F.count(F.lit(1)).alias("events"))
     top = counts.orderBy(F.col("events").desc(), F.col("document_key").asc()).limit(k)
     w = Window.orderBy(F.col("events").desc(), F.col("document_key").asc())
     return top.select(

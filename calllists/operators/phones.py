@@ -60,17 +60,20 @@ def usable_phones_strict(contacts: DataFrame) -> DataFrame:
     )
 
 
+#: Beginning of a number that decides which task ranks it.
+SECTION_CHARS = 4
+
+
 def rank_phones(contacts: DataFrame) -> DataFrame:
     """Slot of each usable phone within (person, class): raw number as text,
     then area code (NULL first), then contact id, so ranks are gapless and unique.
 
-    A window ranks normal phone books; if one person's class holds more rows
-    than a task should sort, a range-partitioned numbering splits it.
+    Numbers are ranked among those with the same first digits, so one person with
+    most of the phone book is ranked by many tasks.
     """
     order = [F.col("number").asc(), F.col("area_code").asc_nulls_first(), F.col("contact_id").asc()]
-    ranked = rank_within(
-        classified_phones(contacts), ["person_id", "phone_class"], order, "phone_rank", total_rows=contacts.count()
-    )
+    section = F.substring("number", 1, SECTION_CHARS)
+    ranked = rank_within(classified_phones(contacts), ["person_id", "phone_class"], order, section, "phone_rank")
     return ranked.select("contact_id", "person_id", "phone_class", "phone", F.col("phone_rank").cast("int").alias("phone_rank"))
 
 

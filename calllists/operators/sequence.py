@@ -11,9 +11,7 @@ same key in earlier partitions. The offsets table has at most one row per
 
 Keys may be several columns and may hold NULLs; NULLs form a key of their own.
 
-``rank_within`` measures the largest group first (one combinable count) and
-uses a plain window when every group fits comfortably in one task, the
-distributed numbering otherwise.
+``rank_within`` needs no stored copy where a section of the order is known.
 """
 
 from __future__ import annotations
@@ -55,29 +53,18 @@ def number_within(df: DataFrame, key: str | list[str], order: list[Column], name
     )
 
 
-# Largest group, in rows, that a single window task numbers.
-WINDOW_GROUP_LIMIT = 2_000_000
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], section: Column, name: str) -> DataFrame:
+    """Add ``name`` = 1..n within ``keys``, following ``order``.
 
-
-def rank_within(
-    df: DataFrame,
-    keys: list[str],
-    order: list[Column],
-    name: str,
-    limit: int = WINDOW_GROUP_LIMIT,
-    total_rows: int | None = None,
-) -> DataFrame:
-    """1..n within ``keys`` following ``order``: a window when the largest group is
-    at most ``limit`` rows, else ``number_within``.
-
-    ``total_rows``, an upper bound on the rows of ``df`` (such as its source
-    table's count, which Parquet answers from file footers), skips the group
-    measurement when no group can exceed ``limit``.
+    ``section`` must never fall as ``order`` goes on, like the beginning of the first
+    order column. Rows are ranked within their section, and the rows of earlier
+    sections of the key are added, so a key with most of the rows is split over many
+    tasks.
     """
-    if total_rows is not None and total_rows <= limit:
-        largest = total_rows
-    else:
-        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= limit:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return number_within(df, keys, order, name)
+    sectioned = df.withColumn("_section", section)
+    sizes = sectioned.groupBy(*keys, "_section").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy(F.col("_section").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*[F.col(k).alias(f"_of_{k}") for k in [*keys, "_section"]], F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    ranked = sectioned.withColumn("_within", F.row_number().over(Window.partitionBy(*keys, "_section").orderBy(*order)))
+    same = [ranked[k].eqNullSafe(before[f"_of_{k}"]) for k in [*keys, "_section"]]
+    return ranked.join(before, same).withColumn(name, F.col("_within") + F.col("_before")).select(*df.columns, name)

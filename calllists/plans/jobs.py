@@ -251,8 +251,8 @@ def campaign_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mailing_day_over_day(spark: SparkSession, base_dir: str) -> DataFrame:
     t, rules = _ctx(spark, base_dir)
-    today = mailing.campaign_mailing(t, rules).rows
-    yesterday = mailing.campaign_mailing(t, rules.with_as_of(rules.as_of - timedelta(days=1))).rows
+    today = mailing.campaign_mailing(t, rules).people()
+    yesterday = mailing.campaign_mailing(t, rules.with_as_of(rules.as_of - timedelta(days=1))).people()
     return reports.day_over_day(today, yesterday)
 
 
@@ -425,7 +425,7 @@ def contact_batches_array(spark: SparkSession, base_dir: str) -> DataFrame:
 def mailing_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     t, rules = _ctx(spark, base_dir)
     return manifest.manifests(
-        mailing.campaign_mailing(t, rules).rows, mailing.negotiator_mailing(t, rules).rows, rules.run_date_text
+        mailing.campaign_mailing(t, rules).people(), mailing.negotiator_mailing(t, rules).people(), rules.run_date_text
     )
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from calllists.operators.eligibility import IDENTITY, debtor_positions
 from calllists.operators.layout import drop_unkeyed_rows, keyed_rows, mailing_layout
@@ -40,6 +41,12 @@ class MailingRun:
     group_keys: tuple[str, ...]
     unkeyed: DataFrame | None = None
 
+    def people(self) -> DataFrame:
+        """The identity columns of ``rows``, one row each, worked out without the phone book."""
+        identity = NEGOTIATOR_IDENTITY if "negociador" in self.group_keys else IDENTITY
+        lines = self.kept.select(*identity).distinct().withColumn("phones", F.array().cast("array<string>"))
+        return keyed_rows(mailing_layout(lines, 0, negotiator="negociador" in self.group_keys), list(self.group_keys))
+
 
 def campaign_mailing(tables: Tables, rules: Rules, symmetric: bool = False) -> MailingRun:
     positions = debtor_positions(tables.installments, tables.persons, tables.campaigns, rules)

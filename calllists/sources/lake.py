@@ -35,12 +35,13 @@ def snapshot_tables(spark: SparkSession, base_dir: str, lake_dir: str, tables: l
     return counts
 
 
-def load_outcome_log(spark: SparkSession, source: str, table_dir: str, files_per_day: int = 4) -> DataFrame:
+def load_outcome_log(spark: SparkSession, source: str, table_dir: str) -> DataFrame:
     """Append events of ``source`` not yet in the log at ``table_dir``; return the whole log.
 
     Copies of an event (same event_id) are identical, so one is kept. The log
-    is partitioned by the day of ``occurred_at``; each day is spread over
-    ``files_per_day`` tasks by event hash, so a busy day is not one task.
+    is partitioned by the day of ``occurred_at``; Spark deals days to tasks by their
+    size, so a busy day is not one task. A load that was stopped before its commit
+    left no rows, and the next one adds them.
     """
     incoming = (
         read_checked(spark, source, schemas.OUTCOMES, "outcomes")
@@ -50,10 +51,10 @@ def load_outcome_log(spark: SparkSession, source: str, table_dir: str, files_per
     if path_exists(spark, table_dir):
         # Copies of an event share its day, so matching on (day, event_id) lets
         # dynamic partition pruning read only the days being loaded.
-        present = spark.read.parquet(table_dir).select("day", "event_id")
+        present = spark.read.schema("event_id bigint, day date").parquet(table_dir)
         incoming = incoming.join(present, ["day", "event_id"], "left_anti")
     (
-        incoming.repartition("day", F.pmod(F.xxhash64("event_id"), F.lit(files_per_day)))
+        incoming.hint("rebalance", "day")
         .write.mode("append")
         .partitionBy("day")
         .parquet(table_dir)

@@ -1,29 +1,19 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
+from pathlib import Path
 
 import pytest
 
-from calllists.schemas import TABLES
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
 
+    # Python workers import the library too.
+    os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH", "")])
     checkpoints = tmp_path_factory.mktemp("checkpoints")
     session = (
         SparkSession.builder.master("local[4]")
@@ -38,50 +28,3 @@ def spark(tmp_path_factory):
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(checkpoints))
     yield session
-
-
-def duck(scale: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(data_dir(scale), f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalise(rows):
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: repr(r))
-
-
-def assert_same_rows(spark_df, sql: str, scale: str):
-    """Spark result and DuckDB result hold the same rows as a multiset, same column names."""
-    con = duck(scale)
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    want = normalise(rel.fetchall())
-    assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = normalise(spark_df.collect())
-    assert len(got) == len(want), f"rows: spark {len(got)} vs sql {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from table_checks import data_dir
 
 from calllists import __main__ as cli
 

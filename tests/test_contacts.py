@@ -7,7 +7,7 @@ import json
 from collections import Counter
 
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -95,10 +95,15 @@ def test_positional_batches_keep_all_contacts(spark):
     assert isinstance(first, list) and len(first) >= 4
 
 
-def test_ranking_beyond_the_window_limit_equals_the_window(spark):
-    df = spark.range(0, 3000).select((F.col("id") % 3).alias("k"), (F.col("id") * 7 % 1000).alias("v"), F.col("id"))
-    order = [F.col("v"), F.col("id")]
-    split = sequence.rank_within(df, ["k"], order, "r", limit=10)
-    window = sequence.rank_within(df, ["k"], order, "w")
-    joined = split.join(window.select("id", "w"), "id")
+def test_ranks_of_one_person_with_most_phones_equal_a_window(spark):
+    # Person 1 has most rows; numbers repeat and some begin alike.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(1)).when(F.col("id") % 10 == 8, F.col("id") % 5).alias("k"),
+        (F.col("id") * 7919 % 1000).cast("string").alias("v"),
+        F.col("id"),
+    )
+    order = [F.col("v").asc_nulls_first(), F.col("id")]
+    ranked = sequence.rank_within(df, ["k"], order, F.substring("v", 1, 1), "r")
+    want = df.withColumn("w", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    joined = ranked.join(want.select("id", "w"), "id")
     assert joined.where(F.col("r") != F.col("w")).count() == 0 and joined.count() == 3000

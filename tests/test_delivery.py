@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import sys
 
-from conftest import data_dir
+from table_checks import data_dir
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 

@@ -7,7 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 from pyspark.sql import functions as F
 
 from calllists.operators import approx, components, outcome_stats, sampling

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 from pyspark.sql import functions as F
 
 from calllists import schemas

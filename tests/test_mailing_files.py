@@ -11,7 +11,7 @@ import os
 
 import pandas as pd
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 
 from calllists.operators import manifest
 from calllists.plans import jobs

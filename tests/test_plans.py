@@ -3,7 +3,7 @@ the mailing jobs, and the wide phone form agrees with the array form."""
 
 from __future__ import annotations
 
-from conftest import data_dir
+from table_checks import data_dir
 from pyspark.sql import functions as F
 
 from calllists.operators import eligibility, phones, propensity

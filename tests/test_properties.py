@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import data_dir
+from table_checks import data_dir
 from pyspark.sql import functions as F
 
 from calllists.operators import eligibility, suppression

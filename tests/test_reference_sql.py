@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 
 import pytest
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 
 from calllists.plans import jobs, reference_sql
 
