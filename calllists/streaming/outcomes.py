@@ -23,7 +23,7 @@ complete.
 from __future__ import annotations
 
 import dataclasses
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,26 +138,19 @@ def hourly_count_stream(spark: SparkSession, source: str) -> DataFrame:
 
 def hourly_outcome_counts(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Closed hourly windows of the stream, plus the windows still open at the end of input."""
-    query = _run(hourly_count_stream(spark, source), run)
-    watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
+    _run(hourly_count_stream(spark, source), run)
     closed = spark.read.schema("window_start timestamp_ntz, outcome_id bigint, events bigint").parquet(run.output)
-    return closed.unionByName(drain(spark, source, watermark))
+    last = closed.agg(F.max("window_start")).first()[0]
+    return closed.unionByName(drain(spark, source, last))
 
 
-def drain(spark: SparkSession, source: str, watermark: str | None) -> DataFrame:
-    """Counts of the windows the watermark has not closed, by a batch pass over ``source``."""
-    cutoff = _parse_watermark(watermark)
-    # An open window starts after cutoff - 1 hour, so only events after that
-    # instant are read (a filter the Parquet scan applies).
-    tail = spark.read.schema(schemas.OUTCOMES).parquet(source).where(
-        F.col("occurred_at") > at(cutoff - timedelta(hours=1))
-    )
-    events = counted_events(tail).dropDuplicates(["event_id"])
-    open_windows = events.where(F.timestamp_add("HOUR", F.lit(1), F.col("window_start")) > at(cutoff))
-    return open_windows.groupBy("window_start", "outcome_id").agg(F.count(F.lit(1)).alias("events"))
-
+def drain(spark: SparkSession, source: str, last_closed: datetime | None) -> DataFrame:
+    """Counts of the windows after the last closed one, by a batch pass over ``source``.
 
-def _parse_watermark(watermark: str | None) -> datetime:
-    if not watermark:
-        return datetime(1970, 1, 1)
-    return datetime.fromisoformat(watermark.replace("Z", "")).replace(tzinfo=None)
+    What is closed is read from the stream's own output, so a restart without
+    new input gives the same counts again.
+    """
+    start = last_closed or datetime(1970, 1, 1)
+    tail = spark.read.schema(schemas.OUTCOMES).parquet(source).where(F.col("occurred_at") > at(start))
+    events = counted_events(tail).dropDuplicates(["event_id"])
+    return events.where(F.col("window_start") > at(start)).groupBy("window_start", "outcome_id").agg(F.count(F.lit(1)).alias("events"))

@@ -59,6 +59,13 @@ def test_outcome_log_load_is_idempotent(spark, tmp_path):
     assert first == distinct == second.count() == second.select("event_id").distinct().count()
 
 
+def test_outcome_log_load_resumes_after_a_stop_before_the_first_commit(spark, tmp_path):
+    source = table_path(data_dir("sf0.001"), "outcomes")
+    (tmp_path / "log" / "_temporary").mkdir(parents=True)
+    loaded = lake.load_outcome_log(spark, source, str(tmp_path / "log"))
+    assert loaded.count() == spark.read.parquet(source).select("event_id").distinct().count()
+
+
 def test_ingest_stream_restarts_without_repeats(spark, tmp_path):
     folder, table = _split_log(tmp_path)
     staged = tmp_path / "arrived"
@@ -95,6 +102,8 @@ def test_hourly_stream_counts_each_event_once_per_closed_rule(spark, tmp_path):
     counted = streams.counted_events(events)
     want = counted.groupBy("window_start", "outcome_id").agg(F.count(F.lit(1)).alias("events"))
     assert sorted(got.collect()) == sorted(want.collect())
+    restarted = streams.hourly_outcome_counts(spark, str(folder), run)
+    assert sorted(restarted.collect()) == sorted(want.collect())
 
 
 def test_continuous_stream_picks_up_new_files(spark, tmp_path):
