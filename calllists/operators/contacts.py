@@ -67,10 +67,16 @@ def contact_json(contacts: DataFrame) -> DataFrame:
     return validate_contacts(contacts).select("mailing_id", "external_id", contact_object().alias("contact_json"))
 
 
-def _batches(items: DataFrame, item: str, size: int) -> DataFrame:
-    """Group ``item`` texts per mailing into batches of ``size`` in a content-derived order."""
-    order = [F.sha2(F.col(item), 256), F.col(item)]
-    numbered = number_within(items.select("mailing_id", item), "mailing_id", order).withColumn(
+def contact_batches_in_order(contacts: DataFrame, order: list[str], size: int = 500) -> DataFrame:
+    """As ``contact_batches_json``, but the contacts of a list stay in the order of the columns ``order``."""
+    valid = contacts.where(F.size("phones") <= PHONE_SLOTS).withColumn("phones", F.filter("phones", lambda p: p.isNotNull()))
+    return _batches(valid.select("mailing_id", contact_object().alias("contact_json"), *order), "contact_json", size, order)
+
+
+def _batches(items: DataFrame, item: str, size: int, order: list[str] | None = None) -> DataFrame:
+    """Group ``item`` texts per mailing into batches of ``size``, by ``order`` or a content-derived order."""
+    by = [F.col(c) for c in order or []] + [F.sha2(F.col(item), 256), F.col(item)]
+    numbered = number_within(items.select("mailing_id", item, *(order or [])), "mailing_id", by).withColumn(
         "batch_no", F.ceil(F.col("seq") / F.lit(size)).cast("int")
     )
     grouped = numbered.groupBy("mailing_id", "batch_no").agg(

@@ -17,11 +17,13 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from calllists.operators import (
     approx,
     components,
     contacts,
+    delivery,
     dialer,
     eligibility,
     identity,
@@ -36,6 +38,7 @@ from calllists.operators import (
     suppression,
 )
 from calllists.plans import mailing
+from calllists.plans import publish as publishing
 from calllists.rules import rules_for
 from calllists.sinks import mailing_csv
 from calllists.sources import lake
@@ -419,6 +422,42 @@ def contact_batches_array(spark: SparkSession, base_dir: str) -> DataFrame:
     return contacts.contact_batches_array(t.upload_contacts)
 
 
+# --- delivery, answered by the recorded replies of the dialer -----------------------
+
+#: Contacts in an upload body for which replies were recorded.
+RECORDED_BATCH = 10
+
+
+def deliver_batches(spark: SparkSession, base_dir: str, receipts_dir: str | None = None) -> DataFrame:
+    """Deliver the upload contacts, in the order in which they were handed over.
+
+    Returns the last receipt of each body. With the ``receipts_dir`` of an earlier run,
+    only unfinished bodies are sent.
+    """
+    t, _ = _ctx(spark, base_dir)
+    arrived = t.upload_contacts.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    batches = stored(contacts.contact_batches_in_order(arrived, ["file", "row"], RECORDED_BATCH), "delivery-batches")
+    target = receipts_dir or f"{fresh_folder(spark, 'receipts')}/receipts"
+    receipts = delivery.deliver(batches, "upload_contacts", delivery.recorded(t.delivery_replies), target)
+    return delivery.delivered(receipts).select(
+        "batch_key", "mailing_id", "batch_no", F.col("attempt").alias("sendings"), "status", "outcome", F.col("body").alias("reply")
+    )
+
+
+def publish_mailing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the campaign mailing to the campaigns active in the dialer's catalog."""
+    t, rules = _ctx(spark, base_dir)
+    return publishing.publish_mailing(
+        publishing.mailing_contacts(mailing.campaign_mailing(t, rules).rows),
+        dialer.campaign_catalog(t.dialer_replies),
+        t.campaigns,
+        delivery.recorded(t.delivery_replies),
+        f"{fresh_folder(spark, 'publish')}/receipts",
+        rules.run_date_text,
+        batch_size=RECORDED_BATCH,
+    )
+
+
 # --- files and lake --------------------------------------------------------------
 
 

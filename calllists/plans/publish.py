@@ -8,8 +8,6 @@ without resending anything already answered.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +16,12 @@ from calllists.operators import delivery, dialer
 from calllists.workspace import stored
 
 
-def mailing_contacts(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Mailing rows as upload contacts with their campaign ids (matched by campaign name)."""
+def mailing_contacts(rows: DataFrame) -> DataFrame:
+    """Mailing rows as upload contacts, with the ``campaign_name`` that they are listed under."""
     phone_cols = [c for c in rows.columns if c.startswith("telefone_")]
     phones = F.filter(F.array(*[F.col(c) for c in phone_cols]), lambda p: p != F.lit(""))
-    ids = campaigns.select("campaign_id", F.col("name").alias("campanha"))
-    return rows.join(ids, "campanha", "inner").select(
-        "campaign_id",
+    return rows.select(
+        F.col("campanha").alias("campaign_name"),
         F.col("cod").alias("external_id"),
         F.col("nome_razao_social").alias("name"),
         F.col("cpfcnpj_cliente").alias("document"),
@@ -34,11 +31,26 @@ def mailing_contacts(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def publication_targets(
+    contacts: DataFrame, catalog: DataFrame, campaigns: DataFrame, needle: str = "", only_active: bool = True
+) -> DataFrame:
+    """The one dialer campaign (campaign_id, campaign_name) that takes each mailing.
+
+    A mailing gathers the debtors of all campaigns of one name. It goes to the smallest
+    id among those that the dialer's catalog offers, so nobody is called twice because
+    two campaigns are named alike.
+    """
+    offered = dialer.filter_campaigns(catalog, needle, only_active).select("campaign_id").distinct()
+    named = campaigns.join(offered, "campaign_id", "left_semi").groupBy(F.col("name").alias("campaign_name"))
+    targets = named.agg(F.min("campaign_id").alias("campaign_id"))
+    return targets.join(contacts.select("campaign_name").distinct(), "campaign_name", "left_semi")
+
+
 def publish_mailing(
     contacts: DataFrame,
     catalog: DataFrame,
     campaigns: DataFrame,
-    sender_factory: Callable[[], delivery.Send],
+    transport: delivery.Transport,
     receipts_dir: str,
     run_date: str,
     needle: str = "",
@@ -46,70 +58,43 @@ def publish_mailing(
     weight: int = 1,
     batch_size: int = 500,
 ) -> DataFrame:
-    """Publish ``contacts`` (upload-contact columns plus ``campaign_id``) to the dialer.
+    """Publish ``contacts`` (upload-contact columns plus ``campaign_name``) to the dialer.
 
-    Returns one row per published campaign: its new list id, the create-list
-    outcome, batches and contacts uploaded, batches not accepted, and the
-    weight outcome.
+    Returns one row per published mailing: its campaign, the new list id, the
+    create-list outcome, batches and contacts sent, batches not accepted, and the
+    weight outcome. Without a new list nothing is uploaded or weighed.
     """
     # Each step reads the previous one's stored output: plans stay small, and a
     # lost executor redoes one step, not the whole publication.
     contacts = stored(contacts, "publish-contacts")
-    picked = (
-        dialer.filter_campaigns(catalog, needle, only_active)
-        .where(F.col("campaign_id").isNotNull())
-        .select("campaign_id")
-        .distinct()
-        .join(contacts.select("campaign_id").distinct(), "campaign_id", "left_semi")
-    )
-    targets = picked.join(campaigns.select("campaign_id", F.col("name").alias("campaign_name")), "campaign_id")
-    created = delivery.deliver(
-        dialer.create_list_requests(targets, run_date), "create_list", sender_factory, receipts_dir
-    )
-    lists = stored(
-        dialer.extract_list_id(delivery.receipts_as_replies(created)).where(F.col("list_id").isNotNull()),
-        "publish-lists",
-    )
-    to_upload = contacts.join(lists.select("campaign_id", F.col("list_id").alias("mailing_id")), "campaign_id")
-    batches = stored(contact_ops.contact_batches_json(to_upload.drop("campaign_id"), batch_size), "publish-batches")
-    uploaded = delivery.deliver(batches, "upload_contacts", sender_factory, receipts_dir)
-    weights = delivery.deliver(
-        dialer.weight_requests(lists.select("campaign_id", "list_id"), weight), "set_weight", sender_factory, receipts_dir
-    )
-    created_out = dialer.classify_receipts(delivery.receipts_as_replies(created)).join(
-        created.select(F.xxhash64("batch_key", "kind").alias("reply_id"), "campaign_id"), "reply_id"
-    )
-    upload_out = (
-        dialer.classify_receipts(delivery.receipts_as_replies(uploaded))
-        .join(uploaded.select(F.xxhash64("batch_key", "kind").alias("reply_id"), "mailing_id", "batch_key"), "reply_id")
-        .join(batches.select("batch_key", "contacts"), "batch_key", "inner")
-        .groupBy("mailing_id")
+    targets = stored(publication_targets(contacts, catalog, campaigns, needle, only_active), "publish-targets")
+    creations = stored(dialer.create_list_requests(targets, run_date), "publish-creations")
+    created = delivery.delivered(delivery.deliver(creations, "create_list", transport, receipts_dir))
+    found = dialer.extract_list_id(delivery.receipts_as_replies(created)).where(F.col("list_id").isNotNull())
+    lists = stored(found.select("campaign_id", "list_id").join(targets, "campaign_id"), "publish-lists")
+
+    to_upload = contacts.join(lists.select("campaign_name", F.col("list_id").alias("mailing_id")), "campaign_name")
+    bodies = contact_ops.contact_batches_json(to_upload.drop("campaign_name"), batch_size)
+    batches = stored(bodies.join(lists.select("campaign_id", F.col("list_id").alias("mailing_id")), "mailing_id"), "publish-batches")
+    uploaded = delivery.delivered(delivery.deliver(batches, "upload_contacts", transport, receipts_dir))
+    weighing = stored(dialer.weight_requests(lists, weight), "publish-weights")
+    weighed = delivery.delivered(delivery.deliver(weighing, "set_weight", transport, receipts_dir))
+
+    uploads = (
+        batches.select("campaign_id", "batch_key", "contacts")
+        .join(uploaded.select("batch_key", "outcome"), "batch_key")
+        .groupBy("campaign_id")
         .agg(
             F.count(F.lit(1)).alias("batches"),
             F.sum("contacts").alias("contacts"),
-            F.count(F.when(F.col("outcome") != "ok", F.lit(1))).alias("batches_failed"),
+            F.count_if(F.col("outcome") != "ok").alias("batches_failed"),
         )
     )
-    weight_out = dialer.classify_receipts(delivery.receipts_as_replies(weights)).join(
-        weights.select(F.xxhash64("batch_key", "kind").alias("reply_id"), F.col("mailing_id")), "reply_id"
-    )
     return (
-        targets.join(created_out.select("campaign_id", F.col("outcome").alias("create_outcome")), "campaign_id", "left")
+        targets.join(created.select("campaign_id", F.col("outcome").alias("create_outcome")), "campaign_id", "left")
         .join(lists.select("campaign_id", "list_id"), "campaign_id", "left")
-        .join(upload_out.withColumnRenamed("mailing_id", "list_id"), "list_id", "left")
-        .join(
-            weight_out.select(F.col("mailing_id").alias("list_id"), F.col("outcome").alias("weight_outcome")),
-            "list_id",
-            "left",
-        )
-        .select(
-            "campaign_id",
-            "campaign_name",
-            "list_id",
-            "create_outcome",
-            F.coalesce("batches", F.lit(0)).alias("batches"),
-            F.coalesce("contacts", F.lit(0)).alias("contacts"),
-            F.coalesce("batches_failed", F.lit(0)).alias("batches_failed"),
-            "weight_outcome",
-        )
+        .join(uploads, "campaign_id", "left")
+        .join(weighed.select("campaign_id", F.col("outcome").alias("weight_outcome")), "campaign_id", "left")
+        .select("campaign_id", "campaign_name", "list_id", "create_outcome", "batches", "contacts", "batches_failed", "weight_outcome")
+        .fillna(0, ["batches", "contacts", "batches_failed"])
     )

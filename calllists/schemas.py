@@ -99,6 +99,25 @@ DIALER_REPLIES = _struct(
     ("received_at", TimestampNTZType()),
 )
 
+DELIVERY_REPLIES = _struct(
+    ("answer_id", LongType()),
+    ("kind", StringType()),
+    ("campaign_id", LongType()),
+    ("mailing_id", LongType()),
+    ("batch_no", LongType()),
+    ("status", IntegerType()),
+    ("body", StringType()),
+)
+
+CALL_HISTORY = _struct(
+    ("attempt_id", LongType()),
+    ("debtor_id", LongType()),
+    ("attempted_at", TimestampNTZType()),
+    ("channel", StringType()),
+    ("outcome_id", LongType()),
+    ("operator_id", LongType()),
+)
+
 TABLES: dict[str, StructType] = {
     "persons": PERSONS,
     "installments": INSTALLMENTS,
@@ -109,6 +128,8 @@ TABLES: dict[str, StructType] = {
     "outcomes": OUTCOMES,
     "upload_contacts": UPLOAD_CONTACTS,
     "dialer_replies": DIALER_REPLIES,
+    "delivery_replies": DELIVERY_REPLIES,
+    "call_history": CALL_HISTORY,
 }
 
 # Header labels of a mailing file, in file order: the formatted document twice

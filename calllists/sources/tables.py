@@ -99,3 +99,11 @@ class Tables:
     @cached_property
     def dialer_replies(self) -> DataFrame:
         return self.read("dialer_replies")
+
+    @cached_property
+    def delivery_replies(self) -> DataFrame:
+        return self.read("delivery_replies")
+
+    @cached_property
+    def call_history(self) -> DataFrame:
+        return self.read("call_history")

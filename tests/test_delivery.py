@@ -1,6 +1,6 @@
-"""Delivery through an in-process stand-in for the dialer, and publishing.
+"""Delivery and publishing, answered by recorded replies or by a sender.
 
-The stand-in is made up for the test: it answers from the request key alone.
+The senders and the small tables of requests and replies are made up for the tests.
 """
 
 from __future__ import annotations
@@ -8,58 +8,112 @@ from __future__ import annotations
 import json
 import sys
 
-from table_checks import data_dir
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from table_checks import data_dir
 
-from calllists.operators import contacts, delivery, dialer
-from calllists.plans import mailing, publish
-from calllists.rules import Rules
+from calllists.operators import delivery, dialer
+from calllists.plans import jobs, publish
+from calllists.schemas import DELIVERY_REPLIES
 from calllists.sources.tables import Tables
 
-
 # Executors do not have the tests folder on their path: ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def stand_in():
-    def send(kind, key, body):
-        if kind == "create_list":
-            return 201, json.dumps({"data": {"id": 1000 + int(key[:4], 16)}})
-        if kind == "set_weight":
-            return 200, json.dumps({"success": True})
-        ids = [c.get("external_id") for c in json.loads(body)["data"]]
-        return 200, json.dumps({"success": [{"external_id": i} for i in ids], "failed": []})
-
-    return send
-
-
-def test_deliver_sends_each_key_once_and_resumes(spark, tmp_path):
-    upload = Tables(spark, data_dir("sf0.01")).upload_contacts
-    batches = contacts.contact_batches_json(upload, 100)
-    receipts_dir = str(tmp_path / "receipts")
-    first = delivery.deliver(batches, "upload_contacts", stand_in, receipts_dir, rounds=3)
-    second = delivery.deliver(batches, "upload_contacts", stand_in, receipts_dir)
-    n = batches.count()
-    assert first.count() == second.count() == n
-    assert second.select("batch_key").distinct().count() == n
-    classes = dialer.classify_receipts(delivery.receipts_as_replies(second))
-    assert {r.outcome for r in classes.collect()} == {"ok"}
-    results = dialer.receipt_contacts(delivery.receipts_as_replies(second), upload)
-    # Contacts without an external id cannot be matched back; every other one is.
-    assert results.where(~F.col("matched") & F.col("external_id").isNotNull()).count() == 0
-
-
-def test_publish_creates_uploads_and_weighs(spark, tmp_path):
-    t = Tables(spark, data_dir("sf0.001"))
-    rules = Rules()
-    rows = mailing.campaign_mailing(t, rules).rows
-    people = publish.mailing_contacts(rows, t.campaigns)
-    summary = publish.publish_mailing(
-        people, dialer.campaign_catalog(t.dialer_replies), t.campaigns, stand_in, str(tmp_path / "r"), "2025-01-31"
-    ).collect()
-    assert summary
-    assert all(r.create_outcome == "ok" and r.list_id is not None and r.weight_outcome == "ok" for r in summary)
-    published = {r.campaign_id for r in summary}
-    expected = people.where(F.col("campaign_id").isin(list(published))).count()
-    assert sum(r.contacts for r in summary) == expected
+def _requests(spark, n):
+    rows = [(f"key{i}", f"body{i}", 7, i) for i in range(1, n + 1)]
+    return spark.createDataFrame(rows, "batch_key string, body string, mailing_id long, batch_no int")
+
+
+def _answers(spark, statuses):
+    """Answers to uploads of list 7: the statuses of each body's sendings, in order."""
+    rows = [(no, status) for no, listed in statuses.items() for status in listed]
+    rows = [(i, "upload_contacts", None, 7, no, status, None if status is None else "{}") for i, (no, status) in enumerate(rows)]
+    return spark.createDataFrame(rows, DELIVERY_REPLIES)
+
+
+def test_only_unfinished_requests_are_sent_again(spark, tmp_path):
+    answers = _answers(spark, {1: [200, 500], 2: [503, None, 201], 3: [429, 422, 200], 4: [500] * 5 + [200]})
+    folder = str(tmp_path / "receipts")
+    send = delivery.recorded(answers)
+    first = {r.batch_key: r for r in delivery.delivered(delivery.deliver(_requests(spark, 5), "upload_contacts", send, folder)).collect()}
+    assert {k: (r.attempt, r.outcome) for k, r in first.items()} == {
+        "key1": (1, "ok"),
+        "key2": (3, "ok"),
+        "key3": (2, "invalid"),
+        "key4": (4, "unavailable"),
+        "key5": (4, "no_answer"),
+    }
+    second = {r.batch_key: r for r in delivery.delivered(delivery.deliver(_requests(spark, 5), "upload_contacts", send, folder)).collect()}
+    assert {k: r.attempt for k, r in second.items()} == {"key1": 1, "key2": 3, "key3": 2, "key4": 6, "key5": 8}
+    assert second["key4"].outcome == "ok"
+
+
+def test_a_stop_keeps_the_receipts_of_finished_steps(spark, tmp_path):
+    folder, calls = str(tmp_path / "receipts"), []
+    send = delivery.recorded(_answers(spark, {i: [200] for i in range(1, 21)}))
+
+    def stopping(requests):
+        calls.append(1)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return send(requests)
+
+    try:
+        delivery.deliver(_requests(spark, 20), "upload_contacts", stopping, folder, step_requests=5)
+    except KeyboardInterrupt:
+        pass
+    kept = spark.read.parquet(folder).count()
+    assert 0 < kept < 20
+    receipts = delivery.deliver(_requests(spark, 20), "upload_contacts", send, folder)
+    assert receipts.count() == receipts.select("batch_key").distinct().count() == 20
+
+
+def test_a_sender_gets_every_request(spark, tmp_path):
+    def sender():
+        return lambda kind, key, body: (200, json.dumps([kind, key, body]))
+
+    receipts = delivery.deliver(_requests(spark, 9), "upload_contacts", delivery.through(sender, 2), str(tmp_path / "r")).collect()
+    assert sorted(json.loads(r.body) for r in receipts) == [["upload_contacts", f"key{i}", f"body{i}"] for i in range(1, 10)]
+    assert {r.batch_no for r in receipts} == set(range(1, 10))
+
+
+def test_no_requests_give_no_receipts(spark, tmp_path):
+    none = _requests(spark, 1).limit(0)
+    assert delivery.deliver(none, "upload_contacts", delivery.recorded(_answers(spark, {})), str(tmp_path / "r")).count() == 0
+
+
+def test_replies_name_the_contacts_of_the_body_they_answer(spark, tmp_path):
+    folder = str(tmp_path / "receipts")
+    last = jobs.deliver_batches(spark, data_dir("sf0.01"), folder)
+    rows = last.collect()
+    assert rows and len({r.batch_key for r in rows}) == len(rows)
+    assert {r.outcome for r in rows} >= {"ok"} and max(r.sendings for r in rows) > 1
+    sent = Tables(spark, data_dir("sf0.01")).upload_contacts
+    replies = delivery.receipts_as_replies(spark.read.schema(delivery.RECEIPT_SCHEMA).parquet(folder))
+    named = dialer.receipt_contacts(replies, sent).where(F.col("external_id").isNotNull())
+    strangers = named.join(sent.select("mailing_id", "external_id"), ["mailing_id", "external_id"], "left_anti")
+    assert named.count() > 0 and strangers.count() == 0
+    before = spark.read.parquet(folder).where("status < 429").count()
+    jobs.deliver_batches(spark, data_dir("sf0.01"), folder)
+    assert spark.read.parquet(folder).where("status < 429").count() == before
+
+
+def test_campaigns_of_one_name_share_one_list(spark):
+    contacts = spark.createDataFrame([("A",), ("A",), ("B",), ("C",)], "campaign_name string")
+    campaigns = spark.createDataFrame([(1, "A"), (2, "A"), (3, "A"), (4, "B"), (5, "D"), (6, "C")], "campaign_id long, name string")
+    catalog = spark.createDataFrame([(i, "x", i != 6) for i in (2, 3, 3, 4, 5, 6)], "campaign_id long, name string, active boolean")
+    targets = publish.publication_targets(contacts, catalog, campaigns)
+    assert sorted((r.campaign_name, r.campaign_id) for r in targets.collect()) == [("A", 2), ("B", 4)]
+
+
+def test_publication_sends_each_contact_to_one_list(spark):
+    summary = jobs.publish_mailing(spark, data_dir("sf0.01")).collect()
+    rows = jobs.campaign_mailing(spark, data_dir("sf0.01")).groupBy("campanha").count().collect()
+    sizes = {r.campanha: r["count"] for r in rows}
+    assert summary and len({r.campaign_name for r in summary}) == len(summary)
+    for r in summary:
+        assert r.contacts == (sizes[r.campaign_name] if r.list_id else 0)
+        assert (r.weight_outcome is None) == (r.list_id is None)
+    assert sum(r.create_outcome == "ok" for r in summary) > len(summary) // 2
