@@ -44,19 +44,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("nb"))
         )
         stepped = labels.join(reached, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nb"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("nb"), F.col("label"))).alias("label"), F.col("label").alias("old")
         )
         jumped = (
             stepped.alias("a")
             .join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+            .select(
+                F.col("a.node").alias("node"),
+                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+                F.col("a.old").alias("old"),
+            )
         )
-        jumped = stored(jumped, "component-labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        jumped = stored(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("moved")), "component-labels")
+        labels = jumped.select("node", "label")
+        if jumped.where("moved").isEmpty():
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
             return labels.join(sizes, "label", "inner").select("node", F.col("label").alias("cluster_id"), "size")
 
