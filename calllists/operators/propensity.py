@@ -38,7 +38,7 @@ FEATURES = [
     "blocking_share",
     "days_since_last",
     "phones_dialed",
-    "overdue_installments",
+    "due_installments",
     "usable_phones",
 ]
 
@@ -66,27 +66,28 @@ def contact_features(events: DataFrame, cut: datetime, rules: Rules) -> DataFram
     )
 
 
-def debtor_features(installments: DataFrame, persons: DataFrame, contacts: DataFrame, rules: Rules) -> DataFrame:
-    """Per key: overdue collectable installments and usable phones of the persons holding it."""
+def debtor_features(installments: DataFrame, persons: DataFrame, contacts: DataFrame, cut: datetime, rules: Rules) -> DataFrame:
+    """Per key: collectable installments due before ``cut`` and usable phones of the persons holding it.
+
+    Whether an installment is still open is left out, as that may have changed after the cut.
+    """
     people = persons.select("person_id", digits_key("document").alias("document_key")).where(
         F.col("document_key").isNotNull() & (F.col("document_key") != F.lit(""))
     )
-    overdue = (
+    due = (
         installments.where(
-            (F.col("status") == rules.open_status)
-            & (F.col("due_at") < at(rules.as_of))
-            & F.col("origin").isin(*rules.collectable_origins)
+            (F.col("due_at") < at(cut)) & F.col("origin").isin(*rules.collectable_origins)
         )
         .groupBy(F.col("debtor_id").alias("person_id"))
-        .agg(F.count_distinct("installment_id").alias("overdue_installments"))
+        .agg(F.count_distinct("installment_id").alias("due_installments"))
     )
     phones = contacts.where(is_usable_phone()).groupBy("person_id").agg(F.count(F.lit(1)).alias("usable_phones"))
     return (
-        people.join(overdue, "person_id", "left")
+        people.join(due, "person_id", "left")
         .join(phones, "person_id", "left")
         .groupBy("document_key")
         .agg(
-            F.coalesce(F.sum("overdue_installments"), F.lit(0)).cast("double").alias("overdue_installments"),
+            F.coalesce(F.sum("due_installments"), F.lit(0)).cast("double").alias("due_installments"),
             F.coalesce(F.sum("usable_phones"), F.lit(0)).cast("double").alias("usable_phones"),
         )
     )
@@ -96,13 +97,12 @@ def _table(events, debtors, cut, rules):
     return (
         contact_features(events, cut, rules)
         .join(debtors, "document_key", "left")
-        .fillna(0.0, subset=["overdue_installments", "usable_phones"])
+        .fillna(0.0, subset=["due_installments", "usable_phones"])
     )
 
 
-def training_table(events: DataFrame, debtors: DataFrame, rules: Rules, horizon_days: int) -> DataFrame:
+def training_table(events: DataFrame, debtors: DataFrame, cut: datetime, rules: Rules) -> DataFrame:
     """Features before the cut and the label: is the first event after the cut blocking?"""
-    cut = rules.as_of - timedelta(days=horizon_days)
     after = events.where((F.col("occurred_at") >= at(cut)) & (F.col("occurred_at") < at(rules.as_of)))
     first = after.groupBy("document_key").agg(
         F.min_by(F.col("outcome_id"), F.struct("occurred_at", "event_id")).alias("next_outcome")
@@ -144,8 +144,9 @@ def blocking_outcome_propensity(
 ) -> tuple[DataFrame, PropensityModel]:
     """Scores for every key with an event before the run clock, and the fitted model."""
     events = keyed_events(outcomes)
-    debtors = debtor_features(installments, persons, contacts, rules)
+    cut = rules.as_of - timedelta(days=horizon_days)
+    then, now = (debtor_features(installments, persons, contacts, day, rules) for day in (cut, rules.as_of))
     # The fit makes one pass per iteration; a stored table keeps the feature
     # pipeline from being recomputed on each pass.
-    model = fit(stored(training_table(events, debtors, rules, horizon_days), "propensity-training"))
-    return score(model, _table(events, debtors, rules.as_of, rules)), model
+    model = fit(stored(training_table(events, then, cut, rules), "propensity-training"))
+    return score(model, _table(events, now, rules.as_of, rules)), model

@@ -240,9 +240,10 @@ def campaign_mailing(spark: SparkSession, base_dir: str) -> DataFrame:
     return mailing.campaign_mailing(t, rules).rows
 
 
-def negotiator_mailing(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, rules = _ctx(spark, base_dir)
-    return mailing.negotiator_mailing(t, rules).rows
+def negotiator_mailing(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The negotiator mailing, after writing its files as ``write_by_negotiator`` does."""
+    rows, _, _, _ = _write_job(spark, base_dir, negotiator=True, folder=folder)
+    return rows
 
 
 def campaign_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -469,7 +470,7 @@ def mailing_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _write_job(spark: SparkSession, base_dir: str, negotiator: bool, folder: str | None = None):
-    """Write one job's files; return (report, folder written)."""
+    """Write one job's files; return (rows, manifest, paths written, their folder)."""
     t, rules = _ctx(spark, base_dir)
     run = mailing.negotiator_mailing(t, rules) if negotiator else mailing.campaign_mailing(t, rules)
     job = manifest.NEGOTIATOR_JOB if negotiator else manifest.CAMPAIGN_JOB
@@ -481,26 +482,26 @@ def _write_job(spark: SparkSession, base_dir: str, negotiator: bool, folder: str
     target = f"{root}/{job}"
     keys = ["negociador", "campanha"] if negotiator else ["campanha"]
     paths = mailing_csv.write_mailing_files(rows, files, target, keys)
-    return mailing_csv.written_report(spark, files, paths), target
+    return rows, files, paths, target
 
 
 def write_by_campaign(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Write the campaign mailing files into ``{folder}/campanhas`` (by default a fresh
     ``mailings`` folder under the shared root); a same-day rerun replaces its files."""
-    result, _ = _write_job(spark, base_dir, negotiator=False, folder=folder)
-    return result.select("campaign", "file_name", "data_rows", "header")
+    _, files, paths, _ = _write_job(spark, base_dir, negotiator=False, folder=folder)
+    return mailing_csv.written_report(spark, files, paths).select("campaign", "file_name", "data_rows", "header")
 
 
 def write_by_negotiator(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Write the negotiator mailing files into ``{folder}/negociadores`` (by default a
     fresh ``mailings`` folder under the shared root); a same-day rerun replaces its files."""
-    result, _ = _write_job(spark, base_dir, negotiator=True, folder=folder)
-    return result.select("negotiator", "campaign", "file_name", "data_rows", "header")
+    _, files, paths, _ = _write_job(spark, base_dir, negotiator=True, folder=folder)
+    return mailing_csv.written_report(spark, files, paths).select("negotiator", "campaign", "file_name", "data_rows", "header")
 
 
 def read_mailing_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the campaign mailing files, then read them back as upload contacts."""
-    _, folder = _write_job(spark, base_dir, negotiator=False)
+    *_, folder = _write_job(spark, base_dir, negotiator=False)
     return mailing_csv_source.read_mailing_csv(spark, folder)
 
 

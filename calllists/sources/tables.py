@@ -7,13 +7,18 @@ columns a plan uses are scanned and filters reach the Parquet reader.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from calllists import schemas
 
+#: Files whose footers are read at the same time.
+FOOTER_THREADS = 16
+
 
 class SchemaDriftError(ValueError):
     """A source table lacks a declared column or stores it with another type."""
@@ -45,13 +50,18 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
 
 
 def read_checked(spark: SparkSession, path: str, declared: StructType, name: str) -> DataFrame:
-    """Read a Parquet dataset after checking its stored schema against ``declared``.
+    """Read a Parquet dataset after checking the schema of each of its files against ``declared``.
 
-    The stored schema comes from the file footers, so the check costs no data
-    scan; values are then read with the declared schema and never cast.
+    Spark reads the schemas from the file footers, in one small job a file, so the
+    check costs no data scan; values are then read with the declared schema and
+    never cast.
     """
-    check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.schema(declared).parquet(path)
+    files = [unquote(file) for file in df.inputFiles()]
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        for file, found in zip(files, pool.map(lambda file: spark.read.parquet(file).schema, files)):
+            check_schema(found, declared, f"{name} ({file.rsplit('/', 1)[-1]})")
+    return df
 
 
 class Tables:

@@ -11,7 +11,7 @@ from calllists import schemas
 from calllists.operators import suppression
 from calllists.rules import Rules
 from calllists.sources import lake
-from calllists.sources.tables import SchemaDriftError, table_path
+from calllists.sources.tables import SchemaDriftError, read_checked, table_path
 from calllists.streaming import outcomes as streams
 
 
@@ -123,3 +123,15 @@ def test_continuous_stream_picks_up_new_files(spark, tmp_path):
         query.stop()
     out = spark.read.schema(schemas.OUTCOMES).parquet(run.output)
     assert out.count() == out.select("event_id").distinct().count() == len(set(table.column("event_id").to_pylist()))
+
+
+@pytest.mark.parametrize("bad_file", [0, 2])
+@pytest.mark.parametrize("change", ["missing", "mistyped"])
+def test_one_drifted_file_among_several_is_an_error(spark, tmp_path, change, bad_file):
+    good = pq.read_table(table_path(data_dir("sf0.001"), "operators"))
+    mistyped = good.set_column(0, "operator_id", good.column("operator_id").cast("int32"))
+    bad = good.drop_columns(["team"]) if change == "missing" else mistyped
+    for i in range(3):
+        pq.write_table(bad if i == bad_file else good, tmp_path / f"part {i}.parquet")
+    with pytest.raises(SchemaDriftError, match=f"part {bad_file}"):
+        read_checked(spark, str(tmp_path), schemas.OPERATORS, "operators")

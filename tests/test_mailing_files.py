@@ -119,3 +119,9 @@ def test_write_job_reports_every_file(spark):
     assert sum(r.data_rows for r in got) == rows.count()
     assert {r.header for r in got} == {"\ufeff" + ";".join(MAILING_LABELS)}
     assert len({r.file_name for r in got}) == len(got)
+
+
+def test_negotiator_mailing_writes_one_file_a_group(spark, tmp_path):
+    rows = jobs.negotiator_mailing(spark, data_dir("sf0.001"), str(tmp_path))
+    groups = rows.select("negociador", "campanha").distinct().count()
+    assert len([n for n in os.listdir(tmp_path / "negociadores") if n.endswith(".csv") and not n.startswith(".")]) == groups > 0
