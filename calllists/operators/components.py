@@ -5,11 +5,12 @@ to the smallest person id holding it, so a value shared by a million persons
 gives a million edges, never a trillion.
 
 Components are found by iterated minimum-label propagation with pointer
-jumping. Each round every node takes the smallest label among itself and its
-neighbours, then jumps to its label's label. The loop ends when a round
-changes no label; each round's labels are stored in the shared folder, which
-cuts the lineage so a lost executor only redoes the current round. Labels
-converge to the smallest person id of each component.
+jumping. A node starts with the smallest among itself and its neighbours. Each
+round it takes the smallest label among theirs, then jumps to its label's
+label. The loop ends when a round changes no label; each round's labels are
+stored in the shared folder, which cuts the lineage so a lost executor only
+redoes the current round. Labels converge to the smallest person id of each
+component.
 """
 
 from __future__ import annotations
@@ -29,22 +30,23 @@ def star_edges(memberships: DataFrame, node: str, value: str) -> DataFrame:
     return pairs.join(centre, "v", "inner").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, cluster_id, size) with cluster_id the smallest node of its component.
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, cluster_id) with cluster_id the smallest node of its component.
 
+    Holds all ``nodes`` and all ends of ``edges`` (src, dst).
     Labels only ever fall, so the rounds come to an end.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = stored(both.distinct(), "component-edges")
-    labels = stored(nodes.select(F.col("node")).distinct().withColumn("label", F.col("node")), "component-labels")
+    start = nodes.select("node", F.col("node").alias("label")).union(both.select("src", F.least("src", "dst")))
+    labels = stored(start.groupBy("node").agg(F.min("label").alias("label")), "component-labels")
     while True:
-        reached = (
-            both.join(labels.withColumnRenamed("node", "dst"), "dst", "inner")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("nb"))
-        )
-        stepped = labels.join(reached, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nb"), F.col("label"))).alias("label"), F.col("label").alias("old")
+        heard = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
+        stepped = (
+            labels.withColumn("old", F.col("label"))
+            .unionByName(heard, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
         jumped = (
             stepped.alias("a")
@@ -58,8 +60,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = stored(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("moved")), "component-labels")
         labels = jumped.select("node", "label")
         if jumped.where("moved").isEmpty():
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-            return labels.join(sizes, "label", "inner").select("node", F.col("label").alias("cluster_id"), "size")
+            return labels.withColumnRenamed("label", "cluster_id")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, cluster_id, size): the labels with the number of nodes that share them."""
+    labels = component_labels(nodes, edges)
+    return labels.join(labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size")), "cluster_id").select("node", "cluster_id", "size")
 
 
 def phone_clusters(contacts: DataFrame) -> DataFrame:
