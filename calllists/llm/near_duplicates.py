@@ -11,7 +11,10 @@ band's bucket all nodes are first compared with one centre, the node that
 meets most others, which joins a large group with one comparison a node. Where
 a bucket still holds several groups, the nodes outside its largest one are
 compared with all others, in blocks of bounded size, so no link between groups
-is lost and no list of pairs is made.
+is lost and no list of pairs is made. These links then join whole groups.
+
+Nodes go by number, the least row number of their copies: joins and groupings
+over numbers need far less memory than over digests of the sets.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from calllists.llm.words import blocks, mix, windows
-from calllists.operators.components import connected_components
+from calllists.operators.components import component_labels
 from calllists.workspace import stored
 
 SHINGLE_WORDS = 5
@@ -74,27 +77,32 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def _node(shingles: np.ndarray) -> bytes:
+def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, nodes, bands = [], [], []
+        sizes, digests, bands = [], [], []
         for shingles in shingle_sets(batch["text"]):
             sizes.append(len(shingles))
-            nodes.append(_node(shingles) if len(shingles) else None)
+            digests.append(_digest(shingles) if len(shingles) else None)
             bands.append(band_hashes(shingles) if len(shingles) else None)
         yield pa.record_batch(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "node", "bands"],
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "digest", "bands"],
         )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The set of each node whose digest its text has; other texts under the same doc_id are passed over."""
     for batch in batches:
-        sets = list(shingle_sets(batch["text"]))
-        yield pa.record_batch([pa.array([_node(x) for x in sets], pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "shingles"])
+        nodes, sets = [], []
+        for node, digest, shingles in zip(batch["node"].to_pylist(), batch["digest"].to_pylist(), shingle_sets(batch["text"])):
+            if _digest(shingles) == digest:
+                nodes.append(node)
+                sets.append(shingles.tobytes())
+        yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
 @F.pandas_udf(BooleanType())
@@ -130,27 +138,26 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     have their own groups.
     """
     texts = documents.select("doc_id", "text")
-    signed = stored(
-        texts.mapInArrow(_signatures, "doc_id long, n_shingles long, node binary, bands array<long>"), "near-signatures"
+    signed = texts.mapInArrow(_signatures, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    signed = stored(signed.withColumn("row", F.monotonically_increasing_id()), "near-signatures")
+    named = signed.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull())
+    nodes = named.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"))
+    members = named.join(nodes.select(F.col("node").alias("row")), "row").select(
+        F.col("row").alias("node"), "digest", "doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")
     )
-    named = signed.where(F.col("doc_id").isNotNull() & F.col("node").isNotNull())
-    nodes = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
-    members = nodes.select("node", "doc_id", "size", F.explode("bands").alias("bucket"))
     met = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
     members = stored(members.join(met, "bucket"), "near-buckets")
-    links = _links(texts, members)
-    first = named.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(links.select(F.col("src").alias("node")).union(links.select("dst")), links).select("node", F.col("cluster_id").alias("group"))
-    least = first.join(groups, "node").groupBy("group").agg(F.min("first_id").alias("least_id"))
-    joined = groups.join(least, "group").select("node", "least_id")
-    component = first.join(joined, "node", "left").select("node", F.coalesce("least_id", "first_id").alias("component_id"))
-    found = signed.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node")).join(component, "node", "left")
-    component_id = F.coalesce("component_id", "doc_id")
+
+    grouped = stored(nodes.join(_groups(texts, members), "node", "left").withColumn("group", F.coalesce("group", "node")), "near-groups")
+    least = grouped.groupBy("group").agg(F.min("first_id").alias("least_id"))
+    component = grouped.join(least, "group").select("digest", "least_id")
+    found = signed.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest")).join(component, "digest", "left")
+    component_id = F.coalesce("least_id", "doc_id")
     return found.select("doc_id", "n_shingles", component_id.alias("component_id"), F.coalesce(F.col("doc_id") == component_id, F.lit(True)).alias("kept"))
 
 
 def _links_between_groups(cell: pa.Table) -> pa.Table:
-    """A link from each outside node to every other group that it is similar to.
+    """A link from the group of each outside node to every other group that it is similar to.
 
     All sets of the cell are laid end to end; marking those hashes that a node
     holds and adding them up by set gives its intersection with every set.
@@ -159,34 +166,32 @@ def _links_between_groups(cell: pa.Table) -> pa.Table:
     sizes = np.array([len(x) for x in sets])
     firsts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     values, places = np.unique(np.concatenate(sets), return_inverse=True)
-    _, groups = np.unique(np.array(cell["group"].to_pylist(), "S16"), return_inverse=True)
-    held, found = np.zeros(len(values), np.int64), []
+    groups = cell["group"].to_numpy()
+    held, found = np.zeros(len(values), np.int64), set()
     for k in np.flatnonzero(cell["outside"].to_numpy()):
         own = places[firsts[k] : firsts[k] + sizes[k]]
         held[own] = 1
         common = np.add.reduceat(held[places], firsts)
         held[own] = 0
         linked = np.flatnonzero((100 * common >= PERCENT * (sizes + sizes[k] - common)) & (groups != groups[k]))
-        found += [(k, linked[i]) for i in np.unique(groups[linked], return_index=True)[1]]
-    left, right = np.array(found, np.int64).reshape(-1, 2).T
-    return pa.table({"src": cell["node"].take(pa.array(left)), "dst": cell["node"].take(pa.array(right))})
+        found.update((groups[k], other) for other in np.unique(groups[linked]))
+    left, right = np.array(sorted(found), np.int64).reshape(-1, 2).T
+    return pa.table({"src": left, "dst": right})
 
 
-def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the group that ``links`` put each node in, itself without any."""
-    linked = links.select(F.col("src").alias("node")).union(links.select("dst"))
-    groups = connected_components(linked, links).select("node", F.col("cluster_id").alias("group"))
-    return members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+def _joined(links: DataFrame) -> DataFrame:
+    """(node, group) for the nodes of ``links``; a group goes by its smallest node."""
+    return component_labels(links.select(F.col("src").alias("node")), links).withColumnRenamed("cluster_id", "group")
 
 
-def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Confirmed (src, dst) links that join all similar nodes sharing a bucket.
+def _groups(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, group) for the nodes that confirmed links join with another.
 
-    ``members`` are (bucket, node, doc_id, size, met), ``met`` the bucket's nodes.
+    ``members`` are (bucket, node, digest, doc_id, size, met), ``met`` the bucket's nodes.
     """
     # Always a merge join: the ids grow with the documents, so they are never sent to all tasks.
-    wanted = members.select("doc_id").distinct().hint("merge")
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node binary, shingles binary")
+    wanted = members.select("doc_id", "node", "digest").distinct().hint("merge")
+    sets = texts.join(wanted, "doc_id").select("node", "digest", "text").mapInArrow(_sets, "node long, shingles binary")
     sets = stored(sets.dropDuplicates(["node"]), "near-sets")
 
     reach = members.groupBy("node").agg(F.sum("met").alias("reach"))
@@ -199,7 +204,9 @@ def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
     starred = members.join(centres, "bucket").where((F.col("node") != F.col("centre")) & _close_in_size("size", "centre_size"))
     first = stored(_confirmed(starred.select(F.col("centre").alias("src"), F.col("node").alias("dst")).distinct(), sets), "near-links")
 
-    grouped = stored(_grouped(members, first), "near-buckets")
+    groups = stored(_joined(first), "near-groups")
+    grouped = members.join(groups, "node", "left").select("bucket", "node", "size", F.coalesce("group", "node").alias("group"))
+    grouped = stored(grouped, "near-buckets")
     per_group = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("nodes"), F.sum("size").alias("size"))
     mixed = (
         per_group.groupBy("bucket")
@@ -215,10 +222,13 @@ def _links(texts: DataFrame, members: DataFrame) -> DataFrame:
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
         .join(sets, "node")
-        .select("bucket", "low", "high", "node", "group", "outside", "shingles")
+        .select("bucket", "low", "high", "group", "outside", "shingles")
     )
-    second = cells.groupBy("bucket", "low", "high").applyInArrow(_links_between_groups, "src binary, dst binary")
-    return stored(first.union(second).distinct(), "near-links")
+    second = cells.groupBy("bucket", "low", "high").applyInArrow(_links_between_groups, "src long, dst long")
+    wider = _joined(second).select(F.col("node").alias("group"), F.col("group").alias("wider"))
+    # A node that only such a link joins is a group of its own so far.
+    alone = wider.join(groups, F.col("node") == wider["group"], "left_anti").select(F.col("group").alias("node"), F.col("wider").alias("group"))
+    return groups.join(wider, "group", "left").select("node", F.coalesce("wider", "group").alias("group")).union(alone)
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
