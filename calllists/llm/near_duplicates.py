@@ -225,7 +225,7 @@ def _groups(texts: DataFrame, members: DataFrame) -> DataFrame:
         .select("bucket", "low", "high", "group", "outside", "shingles")
     )
     second = cells.groupBy("bucket", "low", "high").applyInArrow(_links_between_groups, "src long, dst long")
-    wider = _joined(second).select(F.col("node").alias("group"), F.col("group").alias("wider"))
+    wider = _joined(stored(second, "near-links")).select(F.col("node").alias("group"), F.col("group").alias("wider"))
     # A node that only such a link joins is a group of its own so far.
     alone = wider.join(groups, F.col("node") == wider["group"], "left_anti").select(F.col("group").alias("node"), F.col("wider").alias("group"))
     return groups.join(wider, "group", "left").select("node", F.coalesce("wider", "group").alias("group")).union(alone)
