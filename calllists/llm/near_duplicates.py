@@ -34,9 +34,11 @@ from calllists.operators.components import component_labels
 from calllists.workspace import stored
 
 SHINGLE_WORDS = 5
+#: Links join sets with at least this share of common shingles, in hundredths, unless asked for otherwise.
 PERCENT = 85
 BANDS = 32
-BAND_ROWS = 7
+#: How likely a pair of just the wanted similarity may be to share no band.
+MISSED = 1e-5
 CELL_SHINGLES = 400_000
 _SCATTER = np.uint64(0x5851F42D4C957F2D)
 
@@ -60,11 +62,19 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def band_hashes(shingles: np.ndarray) -> np.ndarray:
-    """One hash for each band of the circulant MinHash signature of a set."""
+def band_rows(percent: int) -> int:
+    """Coordinates of a band: as many as still propose all but ``MISSED`` of the pairs at the similarity."""
+    rows = 1
+    while (1 - (percent / 100) ** (rows + 1)) ** BANDS < MISSED and rows < 16:
+        rows += 1
+    return rows
+
+
+def band_hashes(shingles: np.ndarray, rows: int) -> np.ndarray:
+    """One hash for each band, of ``rows`` coordinates, of the circulant MinHash signature of a set."""
     scattered = mix(shingles ^ _SCATTER)
-    shifts = np.arange(BANDS * BAND_ROWS, dtype=np.uint64)[:, None]
-    least = np.full(BANDS * BAND_ROWS, np.iinfo(np.uint64).max, np.uint64)
+    shifts = np.arange(BANDS * rows, dtype=np.uint64)[:, None]
+    least = np.full(BANDS * rows, np.iinfo(np.uint64).max, np.uint64)
     for first in range(0, len(scattered), 512):
         x = scattered[first : first + 512] + shifts
         x *= np.uint64(0xD6E8FEB86659FD93)
@@ -72,7 +82,7 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
         x *= np.uint64(0xFF51AFD7ED558CCD)
         np.minimum(least, x.min(axis=1), out=least)
     total = np.arange(BANDS, dtype=np.uint64)
-    for row in least.reshape(BANDS, BAND_ROWS).T:
+    for row in least.reshape(BANDS, rows).T:
         total = mix(total ^ row) * np.uint64(0x9E3779B97F4A7C15)
     return total.view(np.int64)
 
@@ -81,13 +91,13 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, bands = [], [], []
         for shingles in shingle_sets(batch["text"]):
             sizes.append(len(shingles))
             digests.append(_digest(shingles) if len(shingles) else None)
-            bands.append(band_hashes(shingles) if len(shingles) else None)
+            bands.append(band_hashes(shingles, rows) if len(shingles) else None)
         yield pa.record_batch(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "digest", "bands"],
@@ -105,32 +115,37 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
-@F.pandas_udf(BooleanType())
-def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
+def _similar(percent: int):
     """Whether two sets reach the similarity, from their sorted hashes."""
-    found = []
-    for a, b in zip(left, right):
-        both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
-        common = int(np.count_nonzero(both[1:] == both[:-1]))
-        found.append(100 * common >= PERCENT * (len(both) - common))
-    return pd.Series(found)
+
+    @F.pandas_udf(BooleanType())
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+        found = []
+        for a, b in zip(left, right):
+            both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
+            common = int(np.count_nonzero(both[1:] == both[:-1]))
+            found.append(100 * common >= percent * (len(both) - common))
+        return pd.Series(found)
+
+    return similar
 
 
-def _close_in_size(a: str, b: str):
+def _close_in_size(a: str, b: str, percent: int):
     """Sets whose sizes differ by more cannot reach the similarity."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those (src, dst) pairs whose full sets are similar."""
     with_left = pairs.join(sets.select(F.col("node").alias("src"), F.col("shingles").alias("left")), "src")
     with_both = with_left.join(sets.select(F.col("node").alias("dst"), F.col("shingles").alias("right")), "dst")
-    return with_both.where(_similar("left", "right")).select("src", "dst")
+    return with_both.where(_similar(percent)("left", "right")).select("src", "dst")
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``documents`` (doc_id, text).
 
+    Links join texts whose sets have a similarity of ``percent`` hundredths or more.
     ``component_id`` is the smallest doc_id that can be reached over links,
     ``kept`` is true for the row of that id. Texts that are null or without
     words are linked with nothing, and so are rows without a doc_id, whose
@@ -138,7 +153,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     have their own groups.
     """
     texts = documents.select("doc_id", "text")
-    signed = texts.mapInArrow(_signatures, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    rows = band_rows(percent)
+    signed = texts.mapInArrow(lambda batches: _signatures(batches, rows), "doc_id long, n_shingles long, digest binary, bands array<long>")
     signed = stored(signed.withColumn("row", F.monotonically_increasing_id()), "near-signatures")
     named = signed.where(F.col("doc_id").isNotNull() & F.col("digest").isNotNull())
     nodes = named.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id"))
@@ -148,7 +164,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     met = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
     members = stored(members.join(met, "bucket"), "near-buckets")
 
-    grouped = stored(nodes.join(_groups(texts, members), "node", "left").withColumn("group", F.coalesce("group", "node")), "near-groups")
+    grouped = stored(nodes.join(_groups(texts, members, percent), "node", "left").withColumn("group", F.coalesce("group", "node")), "near-groups")
     least = grouped.groupBy("group").agg(F.min("first_id").alias("least_id"))
     component = grouped.join(least, "group").select("digest", "least_id")
     found = signed.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest")).join(component, "digest", "left")
@@ -156,7 +172,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_shingles", component_id.alias("component_id"), F.coalesce(F.col("doc_id") == component_id, F.lit(True)).alias("kept"))
 
 
-def _links_between_groups(cell: pa.Table) -> pa.Table:
+def _links_between_groups(cell: pa.Table, percent: int) -> pa.Table:
     """A link from the group of each outside node to every other group that it is similar to.
 
     All sets of the cell are laid end to end; marking those hashes that a node
@@ -173,7 +189,7 @@ def _links_between_groups(cell: pa.Table) -> pa.Table:
         held[own] = 1
         common = np.add.reduceat(held[places], firsts)
         held[own] = 0
-        linked = np.flatnonzero((100 * common >= PERCENT * (sizes + sizes[k] - common)) & (groups != groups[k]))
+        linked = np.flatnonzero((100 * common >= percent * (sizes + sizes[k] - common)) & (groups != groups[k]))
         found.update((groups[k], other) for other in np.unique(groups[linked]))
     left, right = np.array(sorted(found), np.int64).reshape(-1, 2).T
     return pa.table({"src": left, "dst": right})
@@ -184,7 +200,7 @@ def _joined(links: DataFrame) -> DataFrame:
     return component_labels(links.select(F.col("src").alias("node")), links).withColumnRenamed("cluster_id", "group")
 
 
-def _groups(texts: DataFrame, members: DataFrame) -> DataFrame:
+def _groups(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """(node, group) for the nodes that confirmed links join with another.
 
     ``members`` are (bucket, node, digest, doc_id, size, met), ``met`` the bucket's nodes.
@@ -201,8 +217,8 @@ def _groups(texts: DataFrame, members: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("reach", "node", "size")).alias("centre"))
         .select("bucket", F.col("centre.node").alias("centre"), F.col("centre.size").alias("centre_size"))
     )
-    starred = members.join(centres, "bucket").where((F.col("node") != F.col("centre")) & _close_in_size("size", "centre_size"))
-    first = stored(_confirmed(starred.select(F.col("centre").alias("src"), F.col("node").alias("dst")).distinct(), sets), "near-links")
+    starred = members.join(centres, "bucket").where((F.col("node") != F.col("centre")) & _close_in_size("size", "centre_size", percent))
+    first = stored(_confirmed(starred.select(F.col("centre").alias("src"), F.col("node").alias("dst")).distinct(), sets, percent), "near-links")
 
     groups = stored(_joined(first), "near-groups")
     grouped = members.join(groups, "node", "left").select("bucket", "node", "size", F.coalesce("group", "node").alias("group"))
@@ -224,20 +240,20 @@ def _groups(texts: DataFrame, members: DataFrame) -> DataFrame:
         .join(sets, "node")
         .select("bucket", "low", "high", "group", "outside", "shingles")
     )
-    second = cells.groupBy("bucket", "low", "high").applyInArrow(_links_between_groups, "src long, dst long")
+    second = cells.groupBy("bucket", "low", "high").applyInArrow(lambda cell: _links_between_groups(cell, percent), "src long, dst long")
     wider = _joined(stored(second, "near-links")).select(F.col("node").alias("group"), F.col("group").alias("wider"))
     # A node that only such a link joins is a group of its own so far.
     alone = wider.join(groups, F.col("node") == wider["group"], "left_anti").select(F.col("group").alias("node"), F.col("wider").alias("group"))
     return groups.join(wider, "group", "left").select("node", F.coalesce("wider", "group").alias("group")).union(alone)
 
 
-def without_near_duplicates(documents: DataFrame) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``documents``, all columns, with one row of each group of near copies.
 
     Only ids travel to the documents, not texts. Rows that repeat both doc_id and
     text count once. Different texts under one doc_id all stay if one of them does.
     """
-    groups = near_duplicate_groups(documents).where("doc_id is not null")
+    groups = near_duplicate_groups(documents, percent).where("doc_id is not null")
     ids = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     joined = rows.join(ids.hint("merge"), "doc_id", "left").where("kept or doc_id is null")

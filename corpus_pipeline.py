@@ -15,6 +15,9 @@ from calllists.llm import decontamination, language, mixing, near_duplicates, pe
 from calllists.sources.tables import table_path
 from calllists.workspace import stored
 
+#: Documents that share at least this share of their shingles, in hundredths, are near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose language can be told; those without any letter go."""
@@ -23,7 +26,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, NEAR_COPY_PERCENT)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from calllists.llm import archives, chat, decontamination, language, licences, mixing, near_duplicates, personal_data, quality, token_counts
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -64,6 +65,18 @@ def test_near_duplicate_removal_keeps_columns_and_rows_without_id(spark):
     assert Counter(x.doc_id for x in kept.collect()) == {1: 1, 3: 1, None: 1}
 
 
+def test_near_copies_are_linked_from_the_asked_similarity_on(spark):
+    words = [f"w{k}" for k in range(104)]
+    # 100 shingles each; ten changed at the end leave 90 in common, 90 of 110.
+    texts = [" ".join(words), " ".join(words[:94] + [f"x{k}" for k in range(10)])]
+    rows = [(k, text, None, None, None) for k, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    assert near_duplicates.without_near_duplicates(documents).count() == 2
+    assert [x.doc_id for x in corpus_pipeline.without_near_duplicates(spark, documents, "").collect()] == [0]
+    missed = {p: (1 - (p / 100) ** near_duplicates.band_rows(p)) ** near_duplicates.BANDS for p in (80, 85)}
+    assert max(missed.values()) < 1e-5
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     r = random.Random(1)
     parts = {"aa": ["the", "and", "ing", "ion", "wh"], "bb": ["sch", "ung", "ein", "ich", "ü"], "cc": ["eau", "oui", "é", "les", "tre"]}
