@@ -6,51 +6,49 @@ placed before slot ``ceil((j + 1) / w)``. Taking, slot by slot, the released
 block with the earliest deadline meets every deadline, so at each point of the
 mix a source is less than one block away from its share.
 
-Weights are whole shares of a period of slots. The schedule repeats after one
-period, so one period is worked out and every block finds its slot in it by
-arithmetic, however many blocks there are.
+The order is worked out block by block over the whole mix, from the weights
+themselves, so no rounding adds up however long the mix is.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_DOCUMENTS = 32
-PERIOD = 5_000
+#: Weights are whole numbers of this part of their sum.
+WEIGHT_PARTS = 1 << 40
 #: Documents numbered together in one group of a window.
 GROUP_DOCUMENTS = 4_096
 
 
-def whole_shares(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in a period, at least one, adding up to ``period``."""
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {k: spare * w / total for k, w in weights.items()}
-    shares = {k: 1 + int(x) for k, x in exact.items()}
-    left = period - sum(shares.values())
-    for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))[:left]:
-        shares[k] += 1
-    return shares
-
+def schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> dict[str, array]:
+    """The slot of each block of each source, by earliest deadline among the released.
 
-def schedule(shares: Mapping[str, int]) -> list[tuple[str, int]]:
-    """(source, block) for each slot of a period, by earliest deadline among the released."""
-    period = sum(shares.values())
-    waiting = [(0, k) for k in sorted(shares)]
-    placed, ready, slots = dict.fromkeys(shares, 0), [], []
-    for now in range(period):
+    Slots that sources without further blocks leave empty are passed over in one step.
+    """
+    total = sum(weights.values())
+    parts = {k: max(1, round(WEIGHT_PARTS * (weights[k] / total))) for k in blocks}
+    whole = sum(parts.values())
+    slots = {k: array("q") for k in blocks}
+    waiting, ready, now = [(0, k) for k in sorted(blocks) if blocks[k]], [], 0
+    while waiting or ready:
+        if not ready:
+            now = max(now, waiting[0][0])
         while waiting and waiting[0][0] <= now:
             _, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(placed[k] + 1) * period // shares[k]), k))
+            heapq.heappush(ready, (-(-(len(slots[k]) + 1) * whole // parts[k]), k))
         _, k = heapq.heappop(ready)
-        slots.append((k, placed[k]))
-        placed[k] += 1
-        if placed[k] < shares[k]:
-            heapq.heappush(waiting, (placed[k] * period // shares[k], k))
+        slots[k].append(now)
+        now += 1
+        if len(slots[k]) < blocks[k]:
+            heapq.heappush(waiting, (len(slots[k]) * whole // parts[k], k))
     return slots
 
 
@@ -78,19 +76,21 @@ def mixed(documents: DataFrame, weights: Mapping[str | None, float] | None = Non
         return documents.select("*", F.lit(0).cast("long").alias("mix_slot"), F.lit(0).cast("long").alias("mix_place"))
     given = {"" if k is None else f"={k}": float(w) for k, w in (weights or {}).items()}
     used = {k: given.get(k, w) for k, w in tempered_weights(counts).items()}
-    shares = whole_shares(used, max(PERIOD, 10 * len(used)))
-    period = sum(shares.values())
-    slots = spark.createDataFrame([(k, j, t, shares[k]) for t, (k, j) in enumerate(schedule(shares))], "name string, block long, slot long, share long")
+    placed = schedule(used, {k: -(-n // BLOCK_DOCUMENTS) for k, n in counts.items()})
+    names = pa.array([k for k in placed], pa.string()).take(pa.array(np.repeat(np.arange(len(placed)), [len(x) for x in placed.values()])))
+    slots = spark.createDataFrame(
+        pa.table({"name": names, "block": np.concatenate([np.arange(len(x)) for x in placed.values()]), "mix_slot": np.concatenate([np.asarray(x) for x in placed.values()])})
+    )
 
     groups = 1 + sum(counts.values()) // GROUP_DOCUMENTS
     rows = rows.withColumn("order", order).withColumn("group", F.pmod("order", F.lit(groups)))
     before = Window.partitionBy("name").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("name", "group").agg(F.count(F.lit(1)).alias("n")).select("name", "group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    sizes = rows.groupBy("name", "group").agg(F.count(F.lit(1)).alias("n")).select("name", "group", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    # Each group takes the slots of its own blocks along, so the documents are not dealt out again to meet them.
+    spanned = F.explode(F.expr(f"sequence(offset div {BLOCK_DOCUMENTS}, (offset + n - 1) div {BLOCK_DOCUMENTS})"))
+    own = sizes.select("name", "group", "offset", spanned.alias("block")).join(slots, ["name", "block"])
+    offsets = own.groupBy("name", "group", "offset").agg(F.array_sort(F.collect_list("mix_slot")).alias("slots"))
     within = F.row_number().over(Window.partitionBy("name", "group").orderBy("order")) - 1
     numbered = rows.withColumn("within", within).join(offsets, ["name", "group"]).withColumn("number", F.col("offset") + F.col("within"))
-    blocks = numbered.withColumn("all_blocks", F.expr(f"number div {BLOCK_DOCUMENTS}")).join(
-        F.broadcast(slots.select("name", "share").distinct()), "name"  # one row a source
-    )
-    placed = blocks.withColumn("block", F.col("all_blocks") % F.col("share")).join(F.broadcast(slots.drop("share")), ["name", "block"])  # one row a slot
-    slot = F.expr(f"all_blocks div share * {period} + slot")
-    return placed.select("row.*", slot.alias("mix_slot"), (F.col("number") % BLOCK_DOCUMENTS).alias("mix_place")).orderBy("mix_slot", "mix_place")
+    slot = F.expr(f"slots[int(number div {BLOCK_DOCUMENTS} - offset div {BLOCK_DOCUMENTS})]")
+    return numbered.select("row.*", slot.alias("mix_slot"), (F.col("number") % BLOCK_DOCUMENTS).alias("mix_place")).orderBy("mix_slot", "mix_place")

@@ -141,6 +141,18 @@ def test_mix_stays_within_one_block_of_the_weights(spark):
     assert mixing.mixed(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_long_mix_keeps_to_the_exact_weights(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_DOCUMENTS", 1)
+    weights = {"hot": 1 / 3} | {f"s{k}": 2 / 57 for k in range(19)}
+    rows = [(k, f"t{k}", None, "hot" if k % 3 == 0 else f"s{k // 3 % 19}", 1) for k in range(57_000)]
+    got = mixing.mixed(spark.createDataFrame(rows, DOCUMENTS), weights).select("source").collect()
+    seen = Counter()
+    for k, row in enumerate(got, 1):
+        seen[row.source] += 1
+        assert all(abs(seen[s] - weights[s] * k) < 1 + 1e-6 for s in ("hot", row.source))
+    assert len(got) == len(rows)
+
+
 def test_personal_data_equals_plain_patterns(spark):
     def luhn(digits: str) -> bool:
         return sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(digits))) % 10 == 0
