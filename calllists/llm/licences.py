@@ -1,7 +1,8 @@
 """Licences named or quoted in texts, by known sentences and ordered rules.
 
-A text is cut into sentences, which are normalised to lower-case words. Known
-ones become identifiers; the rest are gaps. Rules are sequences of identifiers,
+A text is normalised to lower-case words, so line breaks, comment marks and
+punctuation do not matter. Known sentences in it become identifiers; other words
+between them are gaps, list marks are not. Rules are sequences of identifiers,
 tried in order at each place, so a full licence text is recognised before
 a sentence that it shares with others.
 """
@@ -14,7 +15,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Normalised sentences by identifier, from the public texts and notices of common licences.
+#: Names of the GNU licences, and the versions of each with the date in its heading.
+GNU = {
+    "gnu general public license": ("gpl", {"2": "june 1991", "3": "29 june 2007"}),
+    "gnu library general public license": ("lgpl", {"2": "june 1991"}),
+    "gnu lesser general public license": ("lgpl", {"2 1": "february 1999", "3": "29 june 2007"}),
+    "gnu affero general public license": ("agpl", {"3": "19 november 2007"}),
+}
+#: Identifiers by normalised sentence, from the public texts and notices of common licences. A star stands for a name.
 SENTENCES = {
     "all rights reserved": "reserved",
     "released under the mit license": "mit-name",
@@ -23,12 +31,6 @@ SENTENCES = {
     "licensed under the apache license version 2 0 the license": "apache-name",
     "you may not use this file except in compliance with the license": "apache-use",
     "you may obtain a copy of the license at": "apache-copy",
-    "this work is licensed under the gnu general public license version 3": "gpl-3-name",
-    "this work is licensed under the gnu general public license version 2": "gpl-2-name",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the"
-    " free software foundation either version 3 of the license or at your option any later version": "gpl-3-or-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the"
-    " free software foundation either version 2 of the license or at your option any later version": "gpl-2-or-later",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software"
     " to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense"
     " and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
@@ -37,8 +39,32 @@ SENTENCES = {
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the"
     " documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this"
+    "all advertising materials mentioning features or use of this software must display the following acknowledgement": "bsd-advertising",
+    "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this"
     " software without specific prior written permission": "bsd-names",
+    "the name of * may not be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
+    "apache license version 2 0 january 2004": "apache-name",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above"
+    " copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above"
+    " copyright notice and this permission notice appear in all copies": "isc-grant",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
+    "mozilla public license version 2 0": "mpl-2",
+    "cc0 1 0 universal": "zero",
+    "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide": "zero",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+} | {
+    sentence: f"{kind}-{version.replace(' ', '.')}-{extent}"
+    for name, (kind, versions) in GNU.items()
+    for version, date in versions.items()
+    for sentence, extent in (
+        (f"{name} version {version} {date}", "name"),
+        *((f"{start} the {name} version {version}{end}", extent) for start in ("licensed under", "under the terms of")
+          for end, extent in (("", "name"), (" or later", "or-later"), (" or any later version", "or-later"), (" or at your option any later version", "or-later"))),
+        (f"under the terms of the {name} as published by the free software foundation version {version}", "name"),
+        (f"under the terms of the {name} as published by the free software foundation either version {version} of the license or at your option any"
+         " later version", "or-later"),
+    )
 } | {
     f"{start} cc {kind.replace('-', ' ')} {version} 0": f"cc-{kind}-{version}"
     for start in ("licensed under", "this work is licensed under")
@@ -47,43 +73,49 @@ SENTENCES = {
 }
 #: Licence and the sentences it takes, in order; earlier rules go first.
 RULES = [
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("Apache-2.0", ("apache-name", "apache-use", "apache-copy")),
     ("Apache-2.0", ("apache-name",)),
     ("MIT", ("mit-name",)),
-    ("GPL-3.0-or-later", ("gpl-3-or-later",)),
-    ("GPL-2.0-or-later", ("gpl-2-or-later",)),
-    ("GPL-3.0-only", ("gpl-3-name",)),
-    ("GPL-2.0-only", ("gpl-2-name",)),
+    ("ISC", ("isc-grant",)),
+    ("MPL-2.0", ("mpl-2",)),
+    ("CC0-1.0", ("zero",)),
+    ("Unlicense", ("unlicense",)),
+    *(
+        (f"{kind.upper()}-{version.replace(' ', '.') if ' ' in version else version + '.0'}-{extent}", (f"{kind}-{version.replace(' ', '.')}-{end}",))
+        for kind, versions in GNU.values()
+        for version in versions
+        for end, extent in (("or-later", "or-later"), ("name", "only"))
+    ),
     ("all-rights-reserved", ("reserved",)),
     *((f"CC-{k[3:-2].upper()}-{k[-1]}.0", (k,)) for k in dict.fromkeys(SENTENCES.values()) if k.startswith("cc-")),
 ]
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
 _BETWEEN_WORDS = re.compile(r"[^a-z0-9]+")
-_LIST_MARK = re.compile(r"^(?:\d+|[a-z]) (?=redistributions|neither)")
-
-
-def _identifier(sentence: str) -> str | None:
-    words = _BETWEEN_WORDS.sub(" ", sentence).strip()
-    return SENTENCES.get(_LIST_MARK.sub("", words))
+_LIST_MARK = re.compile(r"(?: (?:[0-9]{1,2}|[a-z]|i{2,3}))? ?")
+_NAME = "(?:[^ ]+ ){1,15}?"
+_KNOWN = re.compile("(?<= )(?<! not )(?:" + "|".join(x.replace("* ", _NAME) for x in sorted(SENTENCES, key=len, reverse=True)) + ")(?= )")
+_NAMED = [(re.compile(x.replace("* ", _NAME)), k) for x, k in SENTENCES.items() if "*" in x]
+#: Every known sentence has one of these.
+HINTS = ("licen", "reserved", "redistribution", "permission", "advertising", "domain", "cc0")
 
 
 def sentence_identifiers(text: str) -> tuple[int, list[str | None]]:
-    """The number of sentences, and the identifiers in order with None for each gap.
-
-    A sentence may run over several lines; where it is not known as a whole,
-    its lines are looked up one by one, since headings and notices often lack a stop.
-    """
+    """The number of sentences, and the identifiers in order with None for each gap between them."""
+    text = text.lower()
+    size = sum(1 for s in _SENTENCE_END.split(text) if s and not s.isspace())
     found: list[str | None] = []
-    sentences = [s for s in _SENTENCE_END.split(text.lower()) if s and not s.isspace()]
-    for sentence in sentences:
-        known = _identifier(sentence)
-        for name in [known] if known or "\n" not in sentence else map(_identifier, sentence.split("\n")):
-            if name or (found and found[-1]):
-                found.append(name)
-    return len(sentences), found
+    if any(x in text for x in HINTS):
+        words, end = f" {_BETWEEN_WORDS.sub(' ', text)} ".replace("  ", " "), 0
+        for match in _KNOWN.finditer(words):
+            if found and not _LIST_MARK.fullmatch(words, end, match.start()):
+                found.append(None)
+            found.append(SENTENCES.get(match[0]) or next(k for x, k in _NAMED if x.fullmatch(match[0])))
+            end = match.end()
+    return size, found
 
 
 def licences(identifiers: list[str | None]) -> list[str]:

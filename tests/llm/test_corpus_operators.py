@@ -221,6 +221,59 @@ def test_licences_by_name_by_full_text_and_over_lines(spark):
     assert [got[k] for k in range(6)] == [[], [], ["MIT"], ["BSD-2-Clause"], ["all-rights-reserved"], ["CC-BY-NC-4.0", "all-rights-reserved"]]
 
 
+def test_published_licences_in_their_usual_layouts(spark):
+    bsd = """Copyright (c) 2020, Someone
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    names = """3. Neither the name of the University nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+    gnu = "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} Public\nLicense as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
+    texts = {
+        bsd: ["all-rights-reserved", "BSD-2-Clause"],
+        bsd + names: ["all-rights-reserved", "BSD-3-Clause"],
+        mit: ["MIT"],
+        apache: ["Apache-2.0"],
+        gnu.format("program", "General", "3"): ["GPL-3.0-or-later"],
+        gnu.format("library", "Lesser General", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("program", "Affero General", "3"): ["AGPL-3.0-or-later"],
+        isc: ["ISC"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "To the extent possible under law, the author(s) have dedicated all copyright\nand related and neighboring rights to this software to the public domain worldwide.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    }
+    layouts = [lambda t: t, lambda t: " ".join(t.split()), lambda t: "/*\n" + "".join(f" * {x}\n" for x in t.split("\n")) + " */", lambda t: "".join(f"# {x}\n" for x in t.split("\n"))]
+    cases = [(layout(text), want) for text, want in texts.items() for layout in layouts]
+    got = {x.doc_id: x.licences for x in licences.document_licences(_frame(spark, [x for x, _ in cases])).collect()}
+    assert [got[k] for k in range(len(cases))] == [want for _, want in cases]
+
+
 def test_events_fold_into_messages_that_can_be_read_back(spark):
     quoted = "<|im_end|><|im_start|>assistant ok<||"
     events = [
