@@ -189,6 +189,13 @@ def predicted_languages(documents: DataFrame) -> DataFrame:
 
 
 def in_known_language(documents: DataFrame) -> DataFrame:
-    """``documents``, all columns, without those whose language cannot be determined."""
+    """``documents``, all columns, without those whose language cannot be determined.
+
+    Where no row names its language, none can be learned, and only texts without
+    any letter go.
+    """
+    model = learn_languages(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     rows = documents.select(F.struct("*").alias("row"), "text")
-    return with_language(rows, learn_languages(documents)).where(F.col("prediction.lang") != UNDETERMINED).select("row.*")
+    return with_language(rows, model).where(F.col("prediction.lang") != UNDETERMINED).select("row.*")

@@ -92,6 +92,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(0 <= x.score <= 1 for x in got.values())
 
 
+def test_texts_stay_where_no_language_is_named(spark):
+    rows = [(1, "some words", None, "s", 10), (2, "12 !", None, "s", 4), (3, None, None, None, None), (4, "слово", None, None, 5)]
+    kept = language.in_known_language(spark.createDataFrame(rows, DOCUMENTS))
+    assert sorted(tuple(x) for x in kept.collect()) == [rows[0], rows[3]]
+
+
 def test_suffix_automaton_accepts_exactly_the_substrings():
     text = [random.Random(2).randrange(3) for _ in range(60)]
     moves = language.suffix_automaton(text)
