@@ -68,6 +68,30 @@ def _account(match: Column) -> Column:
     return F.when(F.length(account).between(15, 34), mod_97(account)).otherwise(False)
 
 
+#: Characters of an IBAN by country.
+ACCOUNT_SIZES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNTS = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}(?![A-Za-z0-9])" for size, countries in ACCOUNT_SIZES.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """What to look for. ``hint`` is a cheap condition that all matches meet."""
@@ -102,7 +126,7 @@ BASE_KINDS = [
 MORE_KINDS = [
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?:{_ACCOUNTS})",
         _account,
         lambda t: t.rlike("[A-Z]{2}[0-9]{2}"),
         "iban|account|bank|konto|cuenta|compte",

@@ -181,6 +181,15 @@ def test_personal_data_equals_plain_patterns(spark):
     assert any("iban" in x.spans for x in rows)
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers.
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606"]
+    texts = [f"{a}{after}" for a in accounts for after in ("", " BIC COBADEFF", " 2024 1", ", x", f" {accounts[0]}")]
+    got = spark.createDataFrame([(k, t, None, None, None) for k, t in enumerate(texts)], DOCUMENTS)
+    masked = {x.doc_id: x.text for x in personal_data.without_personal_data(got).collect()}
+    assert [masked[k] for k in range(len(texts))] == ["[IBAN]" + after for _ in accounts for after in ("", " BIC COBADEFF", " 2024 1", ", x", " [IBAN]")]
+
+
 def test_masking_leaves_other_columns_and_clean_texts(spark):
     rows = [(1, "write a@b.co or 10.0.0.1 é", "en", "s", 9), (2, "clean", None, None, 5), (3, None, None, None, None)]
     got = personal_data.without_personal_data(spark.createDataFrame(rows, DOCUMENTS)).collect()
