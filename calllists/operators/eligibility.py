@@ -14,7 +14,7 @@ known-debtor tests are key-level, so they run on the pre-aggregated rows too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calllists.functions.clock import at
@@ -28,20 +28,39 @@ POSITION_KEY = IDENTITY + ["debtor_id"]
 POSITION_COLUMNS = POSITION_KEY + ["oldest_due", "days_overdue", "aging_bucket"]
 
 
-def overdue_installments(installments: DataFrame, rules: Rules) -> DataFrame:
-    """Open, past-due, collectable installments (origin matched exactly)."""
-    return installments.select(*INSTALLMENT_COLUMNS).where(
+def compared(text: Column | str, rules: Rules) -> Column:
+    """``text`` as the run compares it: byte by byte, or by the collation of its source."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.collate(column, rules.collation) if rules.collation else column
+
+
+def is_claim(rules: Rules) -> Column:
+    """Whether an installment is open, past due and collectable."""
+    return (
         (F.col("status") == rules.open_status)
         & (F.col("due_at") < at(rules.as_of))
-        & F.col("origin").isin(*rules.collectable_origins)
+        & compared("origin", rules).isin(*rules.collectable_origins)
     )
 
 
+def is_open_agreement(rules: Rules) -> Column:
+    """Whether an installment belongs to an open payment agreement."""
+    return (compared("origin", rules) == rules.agreement_origin) & (F.col("status") == rules.open_status)
+
+
+def in_called_campaign(rules: Rules) -> Column:
+    """Whether an installment's campaign gets call lists: not NULL and not excluded; unknown ones do."""
+    return F.col("campaign_id").isNotNull() & ~F.col("campaign_id").isin(*rules.excluded_campaigns)
+
+
+def overdue_installments(installments: DataFrame, rules: Rules) -> DataFrame:
+    """Open, past-due, collectable installments."""
+    return installments.select(*INSTALLMENT_COLUMNS).where(is_claim(rules))
+
+
 def exclude_campaigns(installments: DataFrame, rules: Rules) -> DataFrame:
     """Drop excluded campaigns; a NULL campaign id is dropped, an unknown one kept."""
-    return installments.where(
-        F.col("campaign_id").isNotNull() & ~F.col("campaign_id").isin(*rules.excluded_campaigns)
-    )
+    return installments.where(in_called_campaign(rules))
 
 
 def known_debtors(installments: DataFrame, persons: DataFrame) -> DataFrame:
@@ -52,13 +71,7 @@ def known_debtors(installments: DataFrame, persons: DataFrame) -> DataFrame:
 
 def agreement_debtors(installments: DataFrame, rules: Rules) -> DataFrame:
     """Distinct debtors holding any open payment-agreement installment."""
-    return (
-        installments.where(
-            (F.col("origin") == rules.agreement_origin) & (F.col("status") == rules.open_status)
-        )
-        .select("debtor_id")
-        .distinct()
-    )
+    return installments.where(is_open_agreement(rules)).select("debtor_id").distinct()
 
 
 def without_open_agreement(rows: DataFrame, installments: DataFrame, rules: Rules) -> DataFrame:
@@ -75,9 +88,7 @@ def eligible_installments(installments: DataFrame, persons: DataFrame, rules: Ru
 def open_agreement_debtors(installments: DataFrame, rules: Rules) -> DataFrame:
     """Debtors blocked by an open agreement: its installments, first due date and campaigns."""
     return (
-        installments.where(
-            (F.col("origin") == rules.agreement_origin) & (F.col("status") == rules.open_status)
-        )
+        installments.where(is_open_agreement(rules))
         .groupBy("debtor_id")
         .agg(
             F.count_distinct("installment_id").alias("open_installments"),
@@ -120,9 +131,14 @@ def name_positions(
     installments: DataFrame,
     persons: DataFrame,
     campaigns: DataFrame,
+    rules: Rules,
     extra_keys: list[str] | None = None,
 ) -> DataFrame:
-    """Resolve ids to names and regroup: same-named campaigns or creditors merge."""
+    """Resolve ids to names and regroup: same-named campaigns or creditors merge.
+
+    With a collation, the identity columns carry it, so whatever groups or joins
+    them later compares them alike; which spelling stands for a group is open.
+    """
     extra_keys = extra_keys or []
     debtors = persons.select(F.col("person_id").alias("debtor_id"), "document", "name")
     named = (
@@ -130,6 +146,8 @@ def name_positions(
         .join(creditor_names(installments, persons), "creditor_id", "left")
         .join(campaign_names(campaigns), "campaign_id", "left")
     )
+    if rules.collation:
+        named = named.withColumns({c: compared(c, rules) for c in IDENTITY})
     return named.groupBy(*POSITION_KEY, *extra_keys).agg(F.min("oldest_due").alias("oldest_due"))
 
 
@@ -143,4 +161,4 @@ def with_aging(positions: DataFrame, rules: Rules) -> DataFrame:
 def debtor_positions(installments: DataFrame, persons: DataFrame, campaigns: DataFrame, rules: Rules) -> DataFrame:
     """One eligible position per (campaign, creditor, document, name, debtor_id)."""
     ids = position_ids(installments, rules)
-    return with_aging(name_positions(ids, installments, persons, campaigns), rules).select(*POSITION_COLUMNS)
+    return with_aging(name_positions(ids, installments, persons, campaigns, rules), rules).select(*POSITION_COLUMNS)

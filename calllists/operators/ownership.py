@@ -63,7 +63,7 @@ def negotiator_positions(
 ) -> DataFrame:
     """Eligible positions with the owning negotiator's name in the group key."""
     ids = attach_negotiator(position_ids(installments, rules), assignments, operators)
-    named = name_positions(ids, installments, persons, campaigns, extra_keys=["negotiator_name"])
+    named = name_positions(ids, installments, persons, campaigns, rules, extra_keys=["negotiator_name"])
     return with_aging(named, rules).select(*NEGOTIATOR_POSITION_COLUMNS)
 
 

@@ -9,7 +9,7 @@ is dropped exactly when some blocking outcome has a NULL document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calllists.functions.clock import at
@@ -44,13 +44,18 @@ def document_keys(persons: DataFrame) -> DataFrame:
     )
 
 
+def _debtor_key() -> Column:
+    """The digits of a position's document; outcomes are matched byte by byte under any collation."""
+    return digits_key(F.col("document").cast("string"))
+
+
 def _matches(positions: DataFrame, keys: DataFrame):
     return positions["_debtor_key"].eqNullSafe(keys["document_key"])
 
 
 def split_suppressed(positions: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, suppressed) positions, matching the debtor's digits key null-safely."""
-    keyed = positions.withColumn("_debtor_key", digits_key("document"))
+    keyed = positions.withColumn("_debtor_key", _debtor_key())
     kept = keyed.join(keys, _matches(keyed, keys), "left_anti").drop("_debtor_key")
     dropped = keyed.join(keys, _matches(keyed, keys), "left_semi").drop("_debtor_key")
     return kept, dropped
@@ -65,7 +70,7 @@ def suppress_recent(positions: DataFrame, outcomes: DataFrame, rules: Rules, sym
 def mark_suppressed(positions: DataFrame, keys: DataFrame) -> DataFrame:
     """Positions with a ``suppressed`` flag, from one null-safe left join to the
     distinct keys (so no position is duplicated)."""
-    keyed = positions.withColumn("_debtor_key", digits_key("document"))
+    keyed = positions.withColumn("_debtor_key", _debtor_key())
     flags = keys.select(F.col("document_key").alias("_key"), F.lit(True).alias("_hit"))
     return (
         keyed.join(flags, keyed["_debtor_key"].eqNullSafe(flags["_key"]), "left")

@@ -2,8 +2,8 @@
 
 ``base_dir`` is the folder holding the operational tables as
 ``{base_dir}/{table}.parquet``. Every job returns a DataFrame. Most are
-lazy; some run small Spark jobs while building (a size check that picks a
-ranking strategy, stored intermediate results that cut lineage), and jobs
+lazy; some run Spark jobs while building (stored intermediate results that cut
+lineage, models that are fitted), and jobs
 that write files or tables do so under a fresh folder of the session's shared
 checkpoint location (or a folder the caller names) and return what they
 wrote, read back.
@@ -14,6 +14,7 @@ The run clock is ``calllists.as_of`` from the session, else the default in
 
 from __future__ import annotations
 
+import dataclasses
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from calllists.operators import (
     approx,
     components,
     contacts,
+    coverage,
     delivery,
     dialer,
     eligibility,
@@ -39,7 +41,7 @@ from calllists.operators import (
 )
 from calllists.plans import mailing
 from calllists.plans import publish as publishing
-from calllists.rules import rules_for
+from calllists.rules import TRAILING_SPACES_IGNORED, rules_for
 from calllists.sinks import mailing_csv
 from calllists.sources import lake
 from calllists.sources import mailing_csv as mailing_csv_source
@@ -260,6 +262,32 @@ def mailing_day_over_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.day_over_day(today, yesterday)
 
 
+def source_comparison_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whom the campaign lists gain or lose when text is compared as the source database does."""
+    t, rules = _ctx(spark, base_dir)
+    as_source = dataclasses.replace(rules, collation=TRAILING_SPACES_IGNORED)
+    return reports.comparison_changes(mailing.campaign_mailing(t, rules).people(), mailing.campaign_mailing(t, as_source).people())
+
+
+def uncalled_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why each debtor is, or is not, on today's campaign lists."""
+    t, rules = _ctx(spark, base_dir)
+    kept = mailing.campaign_mailing(t, rules).kept
+    return coverage.uncalled_reasons(t.installments, t.persons, kept, phones.rank_phones(t.contacts), rules)
+
+
+def call_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per campaign list, how many of its debtors were attempted lately, and how many never."""
+    t, rules = _ctx(spark, base_dir)
+    return coverage.call_coverage(mailing.campaign_mailing(t, rules).people(), t.outcomes, rules)
+
+
+def repeat_dials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numbers that today's campaign lists would dial more than once."""
+    t, rules = _ctx(spark, base_dir)
+    return coverage.repeat_dials(mailing.campaign_mailing(t, rules).lists)
+
+
 def creditor_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     t, rules = _ctx(spark, base_dir)
     return reports.creditor_portfolio(t.installments, t.persons, rules)

@@ -348,6 +348,52 @@ SELECT c.campaign_name, c.positions, c.suppressed, coalesce(l.listed, 0) AS list
        coalesce(l.no_phone, 0) AS no_phone, CAST(coalesce(l.phones, 0) AS BIGINT) AS phones
 FROM counts c LEFT JOIN listed l ON l.campanha = c.campaign_name"""
 
+UNCALLED_REASONS = f"""WITH {_mailing()},
+claims AS (SELECT * FROM installments WHERE {OVERDUE}),
+called AS (
+  SELECT k.debtor_id, COUNT(DISTINCT k.campaign_name) AS campaigns,
+         BOOL_OR(coalesce(len(l.phones), 0) > 0) AS has_phone
+  FROM kept k LEFT JOIN lists l ON {_null_safe("k", "l", IDENTITY)}
+  WHERE k.campaign_name IS NOT NULL GROUP BY k.debtor_id)
+SELECT d.debtor_id,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM persons p WHERE p.person_id = d.debtor_id) THEN 'unknown_person'
+       WHEN NOT EXISTS (SELECT 1 FROM claims c WHERE c.debtor_id = d.debtor_id) THEN 'nothing_due'
+       WHEN NOT EXISTS (SELECT 1 FROM claims c WHERE c.debtor_id = d.debtor_id
+                        AND c.campaign_id IS NOT NULL AND c.campaign_id NOT IN ({EXCLUDED})) THEN 'excluded_campaign'
+       WHEN EXISTS (SELECT 1 FROM installments a
+                    WHERE a.debtor_id = d.debtor_id AND a.origin = 'A' AND a.status = 0) THEN 'open_agreement'
+       WHEN NOT EXISTS (SELECT 1 FROM kept k WHERE k.debtor_id = d.debtor_id) THEN 'recent_contact'
+       WHEN c.debtor_id IS NULL THEN 'no_campaign_name'
+       WHEN NOT c.has_phone THEN 'no_phone'
+       ELSE 'listed' END AS reason,
+  (SELECT COUNT(DISTINCT installment_id) FROM claims x WHERE x.debtor_id = d.debtor_id) AS claims,
+  coalesce(c.campaigns, 0) AS campaigns
+FROM (SELECT DISTINCT debtor_id FROM installments) d LEFT JOIN called c ON c.debtor_id = d.debtor_id"""
+
+CALL_COVERAGE = f"""WITH {_mailing()},
+listed AS (
+  SELECT DISTINCT campanha, NULLIF({_digits("cod")}, '') AS k FROM mailing),
+tries AS (
+  SELECT DISTINCT event_id, {_digits("document")} AS k, occurred_at FROM outcomes
+  WHERE occurred_at <= TIMESTAMP '{AS_OF}'),
+joined AS (
+  SELECT l.campanha, l.k, t.event_id, t.occurred_at FROM listed l LEFT JOIN tries t ON t.k = l.k)
+SELECT campanha, COUNT(DISTINCT k) AS debtors,
+  COUNT(DISTINCT k) FILTER (WHERE occurred_at >= TIMESTAMP '{AS_OF}' - INTERVAL 7 DAY) AS attempted_7d,
+  COUNT(DISTINCT k) FILTER (WHERE occurred_at >= TIMESTAMP '{AS_OF}' - INTERVAL 30 DAY) AS attempted_30d,
+  COUNT(DISTINCT k) FILTER (WHERE event_id IS NULL) AS never_attempted,
+  COUNT(*) FILTER (WHERE occurred_at >= TIMESTAMP '{AS_OF}' - INTERVAL 30 DAY) AS attempts_30d
+FROM joined GROUP BY campanha"""
+
+REPEAT_DIALS = f"""WITH {_mailing()},
+numbered AS (SELECT ROW_NUMBER() OVER () AS n, * FROM mailing),
+dialed AS (
+  SELECT DISTINCT n, campanha, cod, phone FROM (
+    SELECT n, campanha, cod, unnest([{", ".join(f"telefone_{i}" for i in range(1, 21))}]) AS phone FROM numbered) u
+  WHERE phone <> '')
+SELECT phone, COUNT(*) AS list_rows, COUNT(DISTINCT campanha) AS campaigns, COUNT(DISTINCT cod) AS documents
+FROM dialed GROUP BY phone HAVING COUNT(*) >= 2"""
+
 _YESTERDAY = "2025-01-30 12:00:00"
 
 MAILING_DAY_OVER_DAY = f"""WITH today AS (
@@ -358,6 +404,17 @@ SELECT *, 'added' AS change FROM (SELECT * FROM today EXCEPT SELECT * FROM yeste
 UNION ALL
 SELECT *, 'removed' AS change FROM (SELECT * FROM yesterday EXCEPT SELECT * FROM today) r"""
 
+_PEOPLE = """SELECT DISTINCT rtrim(campanha, ' ') AS campanha, rtrim(cod, ' ') AS cod,
+       rtrim(nome_razao_social, ' ') AS nome_razao_social FROM mailing"""
+_TRIMMED_ORIGINS = """installments AS (
+  SELECT * REPLACE (rtrim(origin, ' ') AS origin) FROM memory.main.installments)"""
+
+SOURCE_COMPARISON_CHANGES = f"""WITH exact AS (WITH {_mailing()} {_PEOPLE}),
+source AS (WITH {_TRIMMED_ORIGINS}, {_mailing()} {_PEOPLE})
+SELECT *, 'added' AS change FROM (SELECT * FROM source EXCEPT SELECT * FROM exact) a
+UNION ALL
+SELECT *, 'removed' AS change FROM (SELECT * FROM exact EXCEPT SELECT * FROM source) r"""
+
 CREDITOR_PORTFOLIO = f"""SELECT i.creditor_id, p.name AS creditor_name,
   COUNT(DISTINCT installment_id) AS installments,
   COUNT(DISTINCT installment_id) FILTER (WHERE status = 0) AS open,

@@ -19,11 +19,14 @@ DEFAULT_AS_OF = datetime(2025, 1, 31, 12, 0, 0)
 EXCLUDED_CAMPAIGNS = (12, 16, 20, 35, 38, 42, 44, 47, 48, 49, 64, 65)
 
 # Installment origins that are collectable ('C', 'I') and the origin that marks
-# a payment agreement ('A'). Matching is exact: case and spaces matter.
+# a payment agreement ('A'). Case and spaces matter unless a collation says otherwise.
 COLLECTABLE_ORIGINS = ("C", "I")
 AGREEMENT_ORIGIN = "A"
 OPEN_STATUS = 0
 
+# Collation of sources whose database ignores trailing spaces when it compares text.
+TRAILING_SPACES_IGNORED = "UTF8_BINARY_RTRIM"
+
 # Contact outcome codes that block new calls, and how far back they count.
 BLOCKING_OUTCOMES = (56, 57, 58, 59)
 LOOKBACK_DAYS = 7
@@ -46,7 +49,11 @@ PHONE_SLOTS = 20
 
 @dataclasses.dataclass(frozen=True)
 class Rules:
-    """Parameters of one mailing run."""
+    """Parameters of one mailing run.
+
+    ``collation`` names the Spark collation by which installment origins are tested and
+    names and documents are grouped; by default they are compared byte by byte.
+    """
 
     as_of: datetime = DEFAULT_AS_OF
     excluded_campaigns: tuple[int, ...] = EXCLUDED_CAMPAIGNS
@@ -59,6 +66,7 @@ class Rules:
     aging_overflow: str = AGING_OVERFLOW
     min_phone_digits: int = MIN_PHONE_DIGITS
     phone_slots: int = PHONE_SLOTS
+    collation: str | None = None
 
     @property
     def lookback_start(self) -> datetime:
