@@ -1,7 +1,8 @@
 """Upload contacts: validation, the JSON object per contact, bounded upload bodies.
 
 A contact with more than 20 phones is kept apart in a rejects frame instead of
-failing the whole upload; NULL phones are dropped and nothing else is cleaned.
+failing the whole upload; NULL phones are dropped and nothing else is cleaned. In
+strict mode such a contact refuses its whole list, so a list is sent whole or not at all.
 """
 
 from __future__ import annotations
@@ -35,6 +36,33 @@ def rejected_contacts(contacts: DataFrame, max_phones: int = PHONE_SLOTS) -> Dat
     )
 
 
+class RefusedListError(ValueError):
+    """A strict upload holds lists that may not be sent."""
+
+
+#: Refused lists that an error names; it counts all of them.
+NAMED_LISTS = 20
+
+
+def strict_upload_lists(contacts: DataFrame, max_phones: int = PHONE_SLOTS) -> DataFrame:
+    """Per dialer list: its contacts, those with too many phones, and what a strict upload sends."""
+    lists = contacts.groupBy("mailing_id").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count_if(F.size("phones") > max_phones).alias("too_many")
+    )
+    accepted = F.col("too_many") == 0
+    return lists.withColumn("accepted", accepted).withColumn("sent", F.when(accepted, F.col("contacts")).otherwise(F.lit(0)))
+
+
+def require_accepted(contacts: DataFrame, max_phones: int = PHONE_SLOTS) -> DataFrame:
+    """``contacts``, all of them, or ``RefusedListError`` with the lists that a strict upload refuses."""
+    refused = strict_upload_lists(contacts, max_phones).where(~F.col("accepted"))
+    named = refused.orderBy("mailing_id").limit(NAMED_LISTS).collect()
+    if named:
+        lists = "; ".join(f"list {r.mailing_id}: {r.too_many} of {r.contacts} contacts" for r in named)
+        raise RefusedListError(f"{refused.count()} lists refused for more than {max_phones} phones in a contact: {lists}")
+    return contacts
+
+
 def contact_object(
     name: str = "name",
     document: str = "document",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from calllists.operators.eligibility import (
@@ -12,6 +12,7 @@ from calllists.operators.eligibility import (
     position_ids,
     with_aging,
 )
+from calllists.operators.sequence import rank_within
 from calllists.rules import Rules
 
 NEGOTIATOR_POSITION_COLUMNS = POSITION_COLUMNS + ["negotiator_name"]
@@ -67,6 +68,27 @@ def negotiator_positions(
     return with_aging(named, rules).select(*NEGOTIATOR_POSITION_COLUMNS)
 
 
+#: Parts in which debtors without an owner are numbered.
+SHARING_PARTS = 4_096
+
+
+def share_out_unowned(unkeyed: DataFrame, operators: DataFrame) -> DataFrame:
+    """Debtors of the positions that no negotiator owns, dealt evenly to the named negotiators.
+
+    ``unkeyed`` are the positions that reach no negotiator's file. Debtors are numbered in
+    a fixed order and dealt in turn, so two negotiators differ by one debtor at most and
+    the same input is shared out alike. Without a named negotiator nobody gets them.
+    """
+    debtors = unkeyed.where(F.col("reason") == "no_negotiator").groupBy("debtor_id").agg(F.count(F.lit(1)).alias("positions"))
+    part = F.pmod(F.xxhash64("debtor_id"), F.lit(SHARING_PARTS))
+    numbered = rank_within(debtors, [], [F.col("debtor_id")], part, "number")
+    named = operators.where(F.col("name").isNotNull())
+    turn = F.row_number().over(Window.orderBy("operator_id")) - 1  # a small, fixed table
+    dealt = named.select(turn.alias("turn"), "operator_id", F.col("name").alias("operator_name"))
+    whose = F.pmod(F.col("number"), named.agg(F.count(F.lit(1))).scalar())
+    return numbered.withColumn("turn", whose).join(dealt, "turn", "left").select("debtor_id", "positions", "operator_id", "operator_name")
+
+
 def enrich_installments(
     installments: DataFrame,
     persons: DataFrame,

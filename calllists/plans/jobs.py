@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from calllists.operators import (
     approx,
+    attempts,
     components,
     contacts,
     coverage,
@@ -112,6 +113,12 @@ def drop_unkeyed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return mailing.negotiator_mailing(t, rules).unkeyed
 
 
+def share_out_unowned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Callable debtors without an owner, shared out evenly among the negotiators."""
+    t, _ = _ctx(spark, base_dir)
+    return ownership.share_out_unowned(drop_unkeyed_rows(spark, base_dir), t.operators)
+
+
 def negotiator_workload(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.negotiator_workload(assign_negotiator(spark, base_dir))
 
@@ -342,6 +349,18 @@ def unmatched_outcome_documents(spark: SparkSession, base_dir: str) -> DataFrame
     return outcome_stats.unmatched_outcome_documents(t.outcomes, t.persons)
 
 
+def blocked_call_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls that followed a blocking outcome too soon, and whether the call lists could have known."""
+    t, rules = _ctx(spark, base_dir)
+    return attempts.blocked_call_audit(t.outcomes, rules)
+
+
+def attempt_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each contact attempt with what was known about the debtor before it."""
+    t, rules = _ctx(spark, base_dir)
+    return attempts.attempt_training_rows(t.call_history, t.installments, rules)
+
+
 def approx_debtors_per_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_debtors_per_campaign(debtor_positions(spark, base_dir))
 
@@ -430,6 +449,12 @@ def rejected_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return contacts.rejected_contacts(t.upload_contacts)
 
 
+def strict_upload_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which dialer lists a strict upload sends whole, and which it refuses."""
+    t, _ = _ctx(spark, base_dir)
+    return contacts.strict_upload_lists(t.upload_contacts)
+
+
 def contact_json(spark: SparkSession, base_dir: str) -> DataFrame:
     t, _ = _ctx(spark, base_dir)
     return contacts.contact_json(t.upload_contacts)

@@ -31,6 +31,19 @@ def mailing_contacts(rows: DataFrame) -> DataFrame:
     )
 
 
+def upload_strictly(
+    contacts: DataFrame, transport: delivery.Transport, receipts_dir: str, batch_size: int = 500
+) -> DataFrame:
+    """Upload ``contacts`` to their dialer lists, all of them or none; return the receipts.
+
+    One contact with too many phones ends the upload with ``RefusedListError`` before
+    anything is sent. To send the other lists, leave the refused ones out first.
+    """
+    whole = contact_ops.require_accepted(stored(contacts, "strict-upload"))
+    batches = stored(contact_ops.contact_batches_json(whole, batch_size), "strict-batches")
+    return delivery.delivered(delivery.deliver(batches, "upload_contacts", transport, receipts_dir))
+
+
 def publication_targets(
     contacts: DataFrame, catalog: DataFrame, campaigns: DataFrame, needle: str = "", only_active: bool = True
 ) -> DataFrame:

@@ -458,6 +458,28 @@ SELECT event_id, document, outcome_id, occurred_at, recorded_at,
        {BLOCKING} AS blocking
 FROM events WHERE recorded_at - occurred_at > INTERVAL 24 HOUR"""
 
+BLOCKED_CALL_AUDIT = f"""WITH {EVENTS}, {KEYED}
+SELECT c.event_id, c.document_key, c.occurred_at, c.outcome_id, COUNT(*) AS blocking_events,
+       MAX(b.occurred_at) AS last_blocking_at,
+       BOOL_OR(b.recorded_at <= c.occurred_at
+               AND replace(replace(replace(b.document, '.', ''), '-', ''), '/', '') = c.document_key) AS preventable
+FROM keyed c JOIN keyed b ON b.document_key = c.document_key AND b.{BLOCKING}
+  AND b.occurred_at < c.occurred_at AND b.occurred_at >= c.occurred_at - INTERVAL 7 DAY
+GROUP BY c.event_id, c.document_key, c.occurred_at, c.outcome_id"""
+
+ATTEMPT_TRAINING_ROWS = f"""WITH due AS (
+  SELECT DISTINCT installment_id, debtor_id, due_at FROM installments WHERE origin IN ('C', 'I')),
+earlier AS (
+  SELECT a.attempt_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE b.{BLOCKING}) AS blocked,
+         arg_max(struct_pack(t := b.attempted_at, o := b.{BLOCKING}), (b.attempted_at, b.attempt_id)) AS last
+  FROM call_history a JOIN call_history b ON b.debtor_id = a.debtor_id AND b.attempted_at < a.attempted_at
+  GROUP BY a.attempt_id)
+SELECT a.attempt_id, a.debtor_id, a.attempted_at, a.channel, a.{BLOCKING} AS blocked,
+       coalesce(e.n, 0) AS prior_attempts, coalesce(e.blocked, 0) AS prior_blocked,
+       e.last.t AS last_attempt_at, e.last.o AS last_blocked,
+       (SELECT COUNT(*) FROM due d WHERE d.debtor_id = a.debtor_id AND d.due_at < a.attempted_at) AS due_installments
+FROM call_history a LEFT JOIN earlier e ON e.attempt_id = a.attempt_id"""
+
 DAILY_OUTCOME_COUNTS = f"""WITH {EVENTS}
 SELECT CAST(occurred_at AS DATE) AS day, outcome_id, COUNT(*) AS events,
        COUNT(DISTINCT CASE WHEN {_digits("document")} <> '' THEN {_digits("document")} END) AS debtors
@@ -660,6 +682,11 @@ VALIDATE_CONTACTS = """SELECT mailing_id, external_id, name, document, email,
        list_filter(phones, lambda p: p IS NOT NULL) AS phones, extra
 FROM upload_contacts WHERE len(phones) <= 20"""
 
+STRICT_UPLOAD_LISTS = """SELECT mailing_id, COUNT(*) AS contacts, SUM(big) AS too_many, SUM(big) = 0 AS accepted,
+       CASE WHEN SUM(big) = 0 THEN COUNT(*) ELSE 0 END AS sent
+FROM (SELECT mailing_id, CASE WHEN len(phones) > 20 THEN 1 ELSE 0 END AS big FROM upload_contacts) c
+GROUP BY mailing_id"""
+
 REJECTED_CONTACTS = """SELECT mailing_id, external_id, name, document, CAST(len(phones) AS INTEGER) AS phone_count,
        'too_many_phones' AS reason
 FROM upload_contacts WHERE len(phones) > 20"""
