@@ -1,20 +1,18 @@
 """Learned propensity of a debtor's next contact to end in a blocking outcome.
 
 Call lists can be ordered by it: a debtor likely to answer with a blocking
-outcome (56-59) is called later. The unit is the document key (ASCII digits).
-
-Training data is built point-in-time: features use only events before a cut
-``horizon_days`` before the run clock, and the label is whether the first
-event after the cut is blocking. A logistic regression (Spark ML, trained in
-the JVM over the distributed feature table) is fitted on keys outside a held-out
-hash bucket and evaluated on the held-out keys; scores use features as of the
-run clock.
+outcome (56-59) is called later.
+
+The model learns from one row per past attempt, which holds only what was known
+before it (``attempts.attempt_training_rows``), and is asked with the same features
+as of the run clock. A logistic regression (Spark ML, trained in the JVM over the
+distributed table) is fitted on the attempts of most debtors and evaluated on those
+of the others, so it is judged on debtors it has never seen.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -25,22 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calllists.functions.clock import at
-from calllists.functions.documents import digits_key
-from calllists.functions.phones import is_usable_phone
-from calllists.operators.outcome_stats import keyed_events
+from calllists.operators.attempts import attempt_training_rows, with_history
 from calllists.rules import Rules
 from calllists.workspace import stored
 
-FEATURES = [
-    "attempts_7d",
-    "attempts_30d",
-    "blocking_30d",
-    "blocking_share",
-    "days_since_last",
-    "phones_dialed",
-    "due_installments",
-    "usable_phones",
-]
+FEATURES = ["is_new", "blocked_share", "last_blocked", "recency", "attempts", "debts", "by_message", "by_robot"]
+
+#: Channels told apart from a voice call, as the attempt log names them. Call lists are for voice calls.
+MESSAGE, ROBOT, VOICE = "mensagem", "robô", "voz"
+#: A debtor's share of blocking outcomes starts as if this many of so many attempts had been blocking.
+PRIOR_BLOCKED, PRIOR_ATTEMPTS = 1, 3
 
 
 @dataclasses.dataclass(frozen=True)
@@ -51,76 +43,33 @@ class PropensityModel:
     test_rows: int
 
 
-def contact_features(events: DataFrame, cut: datetime, rules: Rules) -> DataFrame:
-    """Per key, from events strictly before ``cut``."""
-    before = events.where(F.col("occurred_at") < at(cut))
-    blocking = F.col("outcome_id").isin(*rules.blocking_outcomes)
-    recent = F.col("occurred_at") >= at(cut - timedelta(days=30))
-    return before.groupBy("document_key").agg(
-        F.count(F.when(F.col("occurred_at") >= at(cut - timedelta(days=7)), F.lit(1))).cast("double").alias("attempts_7d"),
-        F.count(F.when(recent, F.lit(1))).cast("double").alias("attempts_30d"),
-        F.count(F.when(recent & blocking, F.lit(1))).cast("double").alias("blocking_30d"),
-        F.avg(blocking.cast("double")).alias("blocking_share"),
-        F.datediff(F.lit(cut.date()), F.to_date(F.max("occurred_at"))).cast("double").alias("days_since_last"),
-        F.count_distinct("phone").cast("double").alias("phones_dialed"),
-    )
-
-
-def debtor_features(installments: DataFrame, persons: DataFrame, contacts: DataFrame, cut: datetime, rules: Rules) -> DataFrame:
-    """Per key: collectable installments due before ``cut`` and usable phones of the persons holding it.
-
-    Whether an installment is still open is left out, as that may have changed after the cut.
-    """
-    people = persons.select("person_id", digits_key("document").alias("document_key")).where(
-        F.col("document_key").isNotNull() & (F.col("document_key") != F.lit(""))
-    )
-    due = (
-        installments.where(
-            (F.col("due_at") < at(cut)) & F.col("origin").isin(*rules.collectable_origins)
-        )
-        .groupBy(F.col("debtor_id").alias("person_id"))
-        .agg(F.count_distinct("installment_id").alias("due_installments"))
-    )
-    phones = contacts.where(is_usable_phone()).groupBy("person_id").agg(F.count(F.lit(1)).alias("usable_phones"))
-    return (
-        people.join(due, "person_id", "left")
-        .join(phones, "person_id", "left")
-        .groupBy("document_key")
-        .agg(
-            F.coalesce(F.sum("due_installments"), F.lit(0)).cast("double").alias("due_installments"),
-            F.coalesce(F.sum("usable_phones"), F.lit(0)).cast("double").alias("usable_phones"),
-        )
-    )
-
-
-def _table(events, debtors, cut, rules):
-    return (
-        contact_features(events, cut, rules)
-        .join(debtors, "document_key", "left")
-        .fillna(0.0, subset=["due_installments", "usable_phones"])
-    )
-
-
-def training_table(events: DataFrame, debtors: DataFrame, cut: datetime, rules: Rules) -> DataFrame:
-    """Features before the cut and the label: is the first event after the cut blocking?"""
-    after = events.where((F.col("occurred_at") >= at(cut)) & (F.col("occurred_at") < at(rules.as_of)))
-    first = after.groupBy("document_key").agg(
-        F.min_by(F.col("outcome_id"), F.struct("occurred_at", "event_id")).alias("next_outcome")
+def features(rows: DataFrame) -> DataFrame:
+    """``rows`` (attempts with their history) with the numeric features of the model."""
+    days = F.timestamp_diff("HOUR", F.col("last_attempt_at"), F.col("attempted_at")) / 24
+    channel = F.coalesce("channel", F.lit(VOICE))
+    return rows.select(
+        *[c for c in rows.columns if c != "last_blocked"],
+        (F.col("prior_attempts") == 0).cast("double").alias("is_new"),
+        ((F.col("prior_blocked") + PRIOR_BLOCKED) / (F.col("prior_attempts") + PRIOR_ATTEMPTS)).alias("blocked_share"),
+        F.coalesce(F.col("last_blocked").cast("double"), F.lit(0.0)).alias("last_blocked"),
+        F.coalesce(1 / (1 + days), F.lit(0.0)).alias("recency"),
+        F.log1p("prior_attempts").alias("attempts"),
+        F.log1p("due_installments").alias("debts"),
+        (channel == MESSAGE).cast("double").alias("by_message"),
+        (channel == ROBOT).cast("double").alias("by_robot"),
     )
-    label = F.col("next_outcome").isin(*rules.blocking_outcomes).cast("double")
-    return _table(events, debtors, cut, rules).join(first, "document_key", "inner").withColumn("label", label)
 
 
 def fit(table: DataFrame, held_out_buckets: int = 5, seed: int = 17) -> PropensityModel:
-    """Fit on keys outside one hash bucket; report the AUC on that bucket."""
-    bucket = F.pmod(F.xxhash64("document_key", F.lit(seed)), F.lit(held_out_buckets))
-    train = table.where(bucket != 0)
-    test = table.where(bucket == 0)
+    """Fit on debtors outside one hash bucket; report the AUC on that bucket."""
+    bucket = F.pmod(F.xxhash64("debtor_id", F.lit(seed)), F.lit(held_out_buckets))
+    labelled = table.withColumn("label", F.col("blocked").cast("double"))
+    train, test = labelled.where(bucket != 0), labelled.where(bucket == 0)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50),
         ]
     )
     model = pipeline.fit(train)
@@ -128,25 +77,20 @@ def fit(table: DataFrame, held_out_buckets: int = 5, seed: int = 17) -> Propensi
     return PropensityModel(model, float(auc), train.count(), test.count())
 
 
-def score(model: PropensityModel, features: DataFrame) -> DataFrame:
-    """Probability of a blocking next contact per key, with the features used."""
-    scored = model.model.transform(features)
-    return scored.select("document_key", *FEATURES, vector_to_array("probability")[1].alias("score"))
+def next_calls(call_history: DataFrame, installments: DataFrame, rules: Rules) -> DataFrame:
+    """A voice call at the run clock to each debtor with a debt or an earlier attempt."""
+    debtors = installments.select("debtor_id").union(call_history.select("debtor_id")).distinct()
+    return debtors.select("debtor_id", at(rules.as_of).alias("attempted_at"), F.lit(VOICE).alias("channel"))
 
 
 def blocking_outcome_propensity(
-    outcomes: DataFrame,
-    installments: DataFrame,
-    persons: DataFrame,
-    contacts: DataFrame,
-    rules: Rules,
-    horizon_days: int = 14,
+    call_history: DataFrame, installments: DataFrame, rules: Rules
 ) -> tuple[DataFrame, PropensityModel]:
-    """Scores for every key with an event before the run clock, and the fitted model."""
-    events = keyed_events(outcomes)
-    cut = rules.as_of - timedelta(days=horizon_days)
-    then, now = (debtor_features(installments, persons, contacts, day, rules) for day in (cut, rules.as_of))
-    # The fit makes one pass per iteration; a stored table keeps the feature
-    # pipeline from being recomputed on each pass.
-    model = fit(stored(training_table(events, then, cut, rules), "propensity-training"))
-    return score(model, _table(events, now, rules.as_of, rules)), model
+    """Score and features of each debtor's next call, and the fitted model."""
+    past = attempt_training_rows(call_history.where(F.col("attempted_at") < at(rules.as_of)), installments, rules)
+    # The fit makes one pass per iteration; a stored table keeps the history
+    # from being worked out again on each pass.
+    model = fit(stored(features(past), "propensity-training"))
+    calls = with_history(next_calls(call_history, installments, rules), call_history, installments, rules)
+    scored = model.model.transform(features(calls))
+    return scored.select("debtor_id", *FEATURES, vector_to_array("probability")[1].alias("score")), model

@@ -620,6 +620,7 @@ def stream_hourly_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blocking_outcome_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each debtor's next call ends in a blocking outcome."""
     t, rules = _ctx(spark, base_dir)
-    scores, _ = propensity.blocking_outcome_propensity(t.outcomes, t.installments, t.persons, t.contacts, rules)
+    scores, _ = propensity.blocking_outcome_propensity(t.call_history, t.installments, rules)
     return scores

@@ -57,12 +57,13 @@ def test_pivot_compacted_equals_the_ranked_lists(spark):
     assert got == {k: (p.get(k, []), s.get(k, [])) for k in set(p) | set(s)}
 
 
-def test_propensity_scores_every_key_and_reports_held_out_auc(spark):
+def test_propensity_tells_debtors_it_has_not_seen_apart(spark):
     t = Tables(spark, data_dir("sf0.01"))
-    scores, model = propensity.blocking_outcome_propensity(t.outcomes, t.installments, t.persons, t.contacts, Rules())
-    assert 0.0 <= model.held_out_auc <= 1.0 and model.test_rows > 0 and model.train_rows > model.test_rows
+    scores, model = propensity.blocking_outcome_propensity(t.call_history, t.installments, Rules())
+    assert model.held_out_auc > 0.65 and model.train_rows > model.test_rows > 500
     rows = scores.collect()
-    assert len(rows) == len({r.document_key for r in rows})
+    assert len(rows) == len({r.debtor_id for r in rows})
+    assert {r.debtor_id for r in rows} >= {r.debtor_id for r in t.installments.select("debtor_id").distinct().collect()}
     assert all(0.0 <= r.score <= 1.0 for r in rows)
 
 
