@@ -45,3 +45,16 @@ def manifests(campaign_rows: DataFrame, negotiator_rows: DataFrame, run_date: st
         mailing_manifest(negotiator_rows, NEGOTIATOR_JOB, run_date)
     )
     return both.orderBy("job", "negotiator", "campaign")
+
+
+def file_fates(first: DataFrame, rerun: DataFrame) -> DataFrame:
+    """What became of each group's file between two runs, given as manifests, with its rows in both."""
+    runs = first.withColumnRenamed("rows", "rows_before").unionByName(
+        rerun.withColumnRenamed("rows", "rows_after"), allowMissingColumns=True
+    )
+    fates = runs.groupBy("job", "campaign", "negotiator").agg(F.max("rows_before").alias("before"), F.max("rows_after").alias("after"))
+    state = F.when(F.col("before").isNull(), "new").when(F.col("after").isNull(), "withdrawn").otherwise("replaced")
+    return fates.select(
+        "job", "campaign", "negotiator", state.alias("state"),
+        F.coalesce("before", F.lit(0)).alias("rows_before"), F.coalesce("after", F.lit(0)).alias("rows_after"),
+    )

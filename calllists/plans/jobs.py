@@ -15,11 +15,12 @@ The run clock is ``calllists.as_of`` from the session, else the default in
 from __future__ import annotations
 
 import dataclasses
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calllists.functions.clock import at
 from calllists.operators import (
     approx,
     attempts,
@@ -251,8 +252,7 @@ def campaign_mailing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def negotiator_mailing(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """The negotiator mailing, after writing its files as ``write_by_negotiator`` does."""
-    rows, _, _, _ = _write_job(spark, base_dir, negotiator=True, folder=folder)
-    return rows
+    return _write_job(spark, base_dir, negotiator=True, folder=folder).rows
 
 
 def campaign_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -522,40 +522,67 @@ def mailing_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _write_job(spark: SparkSession, base_dir: str, negotiator: bool, folder: str | None = None):
-    """Write one job's files; return (rows, manifest, paths written, their folder)."""
-    t, rules = _ctx(spark, base_dir)
-    run = mailing.negotiator_mailing(t, rules) if negotiator else mailing.campaign_mailing(t, rules)
-    job = manifest.NEGOTIATOR_JOB if negotiator else manifest.CAMPAIGN_JOB
+@dataclasses.dataclass(frozen=True)
+class WrittenMailing:
+    """What one run of a mailing job wrote: its rows, its manifest and the paths of its files."""
+
+    rows: DataFrame
+    files: DataFrame
+    paths: list[str]
+
+
+def _publish(run: mailing.MailingRun, folder: mailing_csv.MailingFolder, job: str, run_date: str) -> WrittenMailing:
     # The rows are stored once so that the manifest and the files see the same
     # computation, and a lost executor does not recompute the whole mailing.
     rows = stored(run.rows, "mailing-rows")
-    files = manifest.mailing_manifest(rows, job, rules.run_date_text).cache()
+    files = stored(manifest.mailing_manifest(rows, job, run_date), "mailing-manifest")
+    return WrittenMailing(rows, files, folder.publish(rows, files, list(run.group_keys), run_date))
+
+
+def _write_job(spark: SparkSession, base_dir: str, negotiator: bool, folder: str | None = None) -> WrittenMailing:
+    t, rules = _ctx(spark, base_dir)
+    run = mailing.negotiator_mailing(t, rules) if negotiator else mailing.campaign_mailing(t, rules)
+    job = manifest.NEGOTIATOR_JOB if negotiator else manifest.CAMPAIGN_JOB
+    root = folder or f"{fresh_folder(spark, 'mailings')}/mailings"
+    return _publish(run, mailing_csv.MailingFolder(spark, f"{root}/{job}"), job, rules.run_date_text)
+
+
+def rerun_mailing_files(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Write both mailings as known at midnight, then again with all outcomes; tell each file's fate.
+
+    The rerun withdraws the files of groups whose debtors may no longer be called.
+    """
+    t, rules = _ctx(spark, base_dir)
+    early = Tables(spark, base_dir)
+    early.outcomes = t.outcomes.where(F.col("recorded_at") < at(datetime.combine(rules.run_date, time())))
     root = folder or f"{fresh_folder(spark, 'mailings')}/mailings"
-    target = f"{root}/{job}"
-    keys = ["negociador", "campanha"] if negotiator else ["campanha"]
-    paths = mailing_csv.write_mailing_files(rows, files, target, keys)
-    return rows, files, paths, target
+    first, second = [], []
+    for job, plan in ((manifest.CAMPAIGN_JOB, mailing.campaign_mailing), (manifest.NEGOTIATOR_JOB, mailing.negotiator_mailing)):
+        files = mailing_csv.MailingFolder(spark, f"{root}/{job}")
+        first.append(_publish(plan(early, rules), files, job, rules.run_date_text).files)
+        second.append(_publish(plan(t, rules), files, job, rules.run_date_text).files)
+    return manifest.file_fates(first[0].unionByName(first[1]), second[0].unionByName(second[1]))
 
 
 def write_by_campaign(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Write the campaign mailing files into ``{folder}/campanhas`` (by default a fresh
     ``mailings`` folder under the shared root); a same-day rerun replaces its files."""
-    _, files, paths, _ = _write_job(spark, base_dir, negotiator=False, folder=folder)
-    return mailing_csv.written_report(spark, files, paths).select("campaign", "file_name", "data_rows", "header")
+    written = _write_job(spark, base_dir, negotiator=False, folder=folder)
+    return mailing_csv.written_report(spark, written.files, written.paths).select("campaign", "file_name", "data_rows", "header")
 
 
 def write_by_negotiator(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Write the negotiator mailing files into ``{folder}/negociadores`` (by default a
     fresh ``mailings`` folder under the shared root); a same-day rerun replaces its files."""
-    _, files, paths, _ = _write_job(spark, base_dir, negotiator=True, folder=folder)
-    return mailing_csv.written_report(spark, files, paths).select("negotiator", "campaign", "file_name", "data_rows", "header")
+    written = _write_job(spark, base_dir, negotiator=True, folder=folder)
+    return mailing_csv.written_report(spark, written.files, written.paths).select("negotiator", "campaign", "file_name", "data_rows", "header")
 
 
 def read_mailing_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the campaign mailing files, then read them back as upload contacts."""
-    *_, folder = _write_job(spark, base_dir, negotiator=False)
-    return mailing_csv_source.read_mailing_csv(spark, folder)
+    folder = fresh_folder(spark, "mailings")
+    _write_job(spark, base_dir, negotiator=False, folder=folder)
+    return mailing_csv_source.read_mailing_csv(spark, f"{folder}/{manifest.CAMPAIGN_JOB}")
 
 
 def scan_tables(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -735,6 +735,21 @@ MAILING_MANIFEST = f"""SELECT * FROM {_manifest("campanhas")} c
 UNION ALL
 SELECT * FROM {_manifest("negociadores")} n"""
 
+RERUN_MAILING_FILES = f"""WITH early AS (
+  WITH outcomes AS (SELECT * FROM memory.main.outcomes WHERE recorded_at < TIMESTAMP '2025-01-31 00:00:00')
+  {MAILING_MANIFEST}),
+late AS ({MAILING_MANIFEST}),
+fates AS (
+  SELECT job, campaign, negotiator, MAX(before) AS before, MAX(after) AS after FROM (
+    SELECT job, campaign, negotiator, rows AS before, NULL AS after FROM early
+    UNION ALL
+    SELECT job, campaign, negotiator, NULL, rows FROM late) u
+  GROUP BY job, campaign, negotiator)
+SELECT job, campaign, negotiator,
+       CASE WHEN before IS NULL THEN 'new' WHEN after IS NULL THEN 'withdrawn' ELSE 'replaced' END AS state,
+       coalesce(before, 0) AS rows_before, coalesce(after, 0) AS rows_after
+FROM fates"""
+
 WRITE_BY_CAMPAIGN = f"""SELECT campaign, file_name, rows AS data_rows, '{HEADER}' AS header
 FROM {_manifest("campanhas")} m"""
 

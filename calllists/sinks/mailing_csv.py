@@ -5,23 +5,32 @@ quoting (a field holding ';', '"', CR or LF is quoted and inner quotes are
 doubled), and NULL or '' written as nothing.
 
 Spark's CSV writer produces that layout with the options below and the
-byte-order mark as the first character of the first column's name. Files are
-written in parallel: rows are repartitioned by file number so each file is
-produced by exactly one task, written under a staging folder partitioned by
-file number, then renamed to their final names with an atomic overwrite, which
-replaces a same-day rerun's file in place. Only the staging folder made by this
-call is removed afterwards.
+byte-order mark as the first character of the first column's name. The rows of
+all files are range-partitioned by file and content, so a large group is sorted and
+written by many tasks, and a small group shares a task with others. A group that
+spans several tasks lies in ordered part files, which tasks join into one. Files
+are written under a staging folder and then renamed to their final names with an
+atomic overwrite, which replaces a same-day rerun's file in place. Only the staging
+folder made by this call is removed afterwards.
+
+``MailingFolder`` keeps a folder in step with the latest of several runs.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections import defaultdict
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calllists.schemas import MAILING_COLUMNS, MAILING_LABELS
+from calllists.storage import file_system
 
 BOM = "\ufeff"
 
@@ -29,6 +38,13 @@ BOM = "\ufeff"
 # threads; both are one metadata-sized call per file.
 FILE_THREADS = 16
 
+#: Mailing rows that one task sorts and writes, about.
+TASK_ROWS = 1_000_000
+#: Bytes copied at a time when part files are joined.
+COPY_BYTES = 8_000_000
+#: Folder beside the mailing files with one record for each run that published there.
+RECORDS = "_published"
+
 CSV_OPTIONS = {
     "sep": ";",
     "header": "true",
@@ -64,15 +80,46 @@ class _Mover:
         self.overwrite = spark.sparkContext._gateway.new_array(rename, 1)
         self.overwrite[0] = rename.OVERWRITE
 
-    def move(self, src, dst: str) -> None:
-        dst_path = self.jvm.org.apache.hadoop.fs.Path(dst)
+    def move(self, src: str, dst: str) -> None:
+        src_path, dst_path = (self.jvm.org.apache.hadoop.fs.Path(p) for p in (src, dst))
         if self.fs.exists(dst_path):
-            self.context.rename(src, dst_path, self.overwrite)
-        elif not self.fs.rename(src, dst_path):
-            raise OSError(f"could not move {src.toString()} to {dst}")
+            self.context.rename(src_path, dst_path, self.overwrite)
+        elif not self.fs.rename(src_path, dst_path):
+            raise OSError(f"could not move {src} to {dst}")
+
 
+def _join_parts(spark: SparkSession, staging: str, parts: dict[int, list[str]]) -> dict[int, str]:
+    """Join the ordered part files of each file number in tasks; return the joined files.
 
-def write_mailing_files(rows: DataFrame, manifest: DataFrame, folder: str, keys: list[str]) -> list[str]:
+    Every part begins with the header line, which is copied once. Each attempt of a task
+    writes a file of its own, and the one returned is complete.
+    """
+    header = len(f"{header_line()}\n".encode())
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            joined = []
+            for sources in batch["parts"].to_pylist():
+                target = f"{staging}/joined-{uuid.uuid4().hex}.csv"
+                store, inner = file_system(target)
+                with store.open_output_stream(inner, compression=None) as out:
+                    for i, source in enumerate(sources):
+                        with store.open_input_stream(file_system(source)[1], compression=None) as part:
+                            part.read(header) if i else None
+                            while piece := part.read(COPY_BYTES):
+                                out.write(piece)
+                joined.append(target)
+            yield pa.RecordBatch.from_arrays([batch["file_no"], pa.array(joined, pa.string())], ["file_no", "path"])
+
+    if not parts:
+        return {}
+    work = spark.createDataFrame(list(parts.items()), "file_no int, parts array<string>").repartition(len(parts), "file_no")
+    return {r.file_no: r.path for r in work.mapInArrow(join, "file_no int, path string").collect()}
+
+
+def write_mailing_files(
+    rows: DataFrame, manifest: DataFrame, folder: str, keys: list[str], task_rows: int = TASK_ROWS
+) -> list[str]:
     """Write ``rows`` as one CSV file per manifest row into ``folder``; return the paths written.
 
     ``manifest`` maps each group (``keys`` of ``rows``, named as in the
@@ -81,7 +128,7 @@ def write_mailing_files(rows: DataFrame, manifest: DataFrame, folder: str, keys:
     """
     spark = rows.sparkSession
     names = {"campanha": "campaign", "negociador": "negotiator"}
-    files = manifest.select(*[F.col(names[k]).alias(k) for k in keys], "file_name").collect()
+    files = manifest.select(*[F.col(names[k]).alias(k) for k in keys], "file_name", "rows").collect()
     if not files:
         return []
     numbered = spark.createDataFrame(
@@ -92,13 +139,15 @@ def write_mailing_files(rows: DataFrame, manifest: DataFrame, folder: str, keys:
     layout = [rows[c].alias(label) for c, label in zip(MAILING_COLUMNS, MAILING_LABELS)]
     layout[0] = rows[MAILING_COLUMNS[0]].alias(BOM + MAILING_LABELS[0])
     out = labelled.select(*layout, F.col("_file_no"))
-    staging = f"{folder.rstrip('/')}/.staging-{uuid.uuid4().hex}"
+    folder = folder.rstrip("/")
+    staging = f"{folder}/.staging-{uuid.uuid4().hex}"
     # An explicit task count: left to itself, adaptive execution would merge the
     # small partitions of small mailings into one task writing every file.
-    tasks = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
+    tasks = max(min(len(files), spark.sparkContext.defaultParallelism * 4), -(-sum(r["rows"] for r in files) // task_rows))
+    order = ["_file_no", BOM + MAILING_LABELS[0], *MAILING_LABELS[1:]]
     (
-        out.repartition(tasks, F.col("_file_no"))
-        .sortWithinPartitions("_file_no", *[BOM + MAILING_LABELS[0]] + MAILING_LABELS[1:])
+        out.repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
         .write.partitionBy("_file_no")
         .options(**CSV_OPTIONS)
         .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
@@ -106,18 +155,62 @@ def write_mailing_files(rows: DataFrame, manifest: DataFrame, folder: str, keys:
         .csv(staging)
     )
     jvm, staging_path, fs = _fs(spark, staging)
-    mover = _Mover(spark, folder)
-    moves = []
+    found = defaultdict(list)
     for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/_file_no=*/part-*")):
-        src = status.getPath()
-        number = int(src.getParent().getName().split("=", 1)[1])
-        moves.append((src, f"{folder.rstrip('/')}/{files[number]['file_name']}"))
+        path = status.getPath()
+        found[int(path.getParent().getName().split("=", 1)[1])].append(path.toString())
+    # Part files are numbered by task, which is the order of their rows.
+    joined = _join_parts(spark, staging, {n: sorted(parts) for n, parts in found.items() if len(parts) > 1})
+    moves = [(joined.get(n, parts[0]), f"{folder}/{files[n]['file_name']}") for n, parts in sorted(found.items())]
+    mover = _Mover(spark, folder)
     with ThreadPoolExecutor(FILE_THREADS) as pool:
         list(pool.map(lambda m: mover.move(*m), moves))
     fs.delete(staging_path, True)
     return [dst for _, dst in moves]
 
 
+class MailingFolder:
+    """A folder of mailing files that follows the latest run.
+
+    Each run is recorded once all its files are in place. Then the files that earlier runs
+    of this object wrote, and the latest did not, are withdrawn, as their debtors may no
+    longer be called. Files of other days and of other processes are never removed;
+    ``left_over`` names those that an earlier process published and nobody has withdrawn.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._written: set[str] = set()
+
+    def publish(self, rows: DataFrame, manifest: DataFrame, keys: list[str], run_date: str) -> list[str]:
+        """Write the files of one run and withdraw what it replaces; return the paths written."""
+        paths = write_mailing_files(rows, manifest, self.path, keys)
+        self._record(run_date, sorted(p.rsplit("/", 1)[-1] for p in paths))
+        jvm, _, fs = _fs(self.spark, self.path)
+        for gone in sorted(self._written - set(paths)):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(gone), False)
+        self._written = set(paths)
+        return paths
+
+    def _record(self, run_date: str, names: list[str]) -> None:
+        moment = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+        jvm, path, fs = _fs(self.spark, f"{self.path}/{RECORDS}/{run_date}-{moment}-{uuid.uuid4().hex[:8]}.json")
+        stream = fs.create(path, False)
+        try:
+            stream.write(json.dumps(names, ensure_ascii=False).encode())
+        finally:
+            stream.close()
+
+    def left_over(self, run_date: str) -> list[str]:
+        """Files of earlier runs of ``run_date`` that its latest run did not write and that still exist."""
+        jvm, _, fs = _fs(self.spark, self.path)
+        hadoop_path = jvm.org.apache.hadoop.fs.Path
+        records = sorted(s.getPath().toString() for s in fs.globStatus(hadoop_path(f"{self.path}/{RECORDS}/{run_date}-*.json")) or [])
+        runs = [set(json.loads(first_line(self.spark, record))) for record in records]
+        stale = set().union(*runs[:-1]) - runs[-1] if runs else set()
+        return [f"{self.path}/{name}" for name in sorted(stale) if fs.exists(hadoop_path(f"{self.path}/{name}"))]
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a file, without its line end (reads a few hundred bytes)."""
     jvm, p, fs = _fs(spark, path)

@@ -12,7 +12,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from calllists import schemas
-from calllists.operators import contacts, sequence
+from calllists.operators import contacts, delivery, sequence
+from calllists.plans import publish
 from calllists.sources.tables import Tables
 
 
@@ -107,3 +108,17 @@ def test_ranks_of_one_person_with_most_phones_equal_a_window(spark):
     want = df.withColumn("w", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     joined = ranked.join(want.select("id", "w"), "id")
     assert joined.where(F.col("r") != F.col("w")).count() == 0 and joined.count() == 3000
+
+
+def test_a_strict_upload_sends_a_list_whole_or_not_at_all(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.01"))
+    lists = contacts.strict_upload_lists(t.upload_contacts)
+    refused = {r.mailing_id for r in lists.where("not accepted").collect()}
+    sent = t.upload_contacts.join(lists.where("accepted"), "mailing_id", "left_semi")
+    folder = tmp_path / "receipts"
+    with pytest.raises(contacts.RefusedListError, match=f"list {min(refused)}:"):
+        publish.upload_strictly(t.upload_contacts, delivery.recorded(t.delivery_replies), str(folder))
+    assert not folder.exists()
+    receipts = publish.upload_strictly(sent, delivery.recorded(t.delivery_replies), str(folder), 10)
+    assert {r.mailing_id for r in receipts.collect()} == {r.mailing_id for r in lists.where("accepted").collect()}
+    assert refused and sum(r.sent for r in lists.collect()) == sent.count()

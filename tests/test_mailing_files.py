@@ -125,3 +125,49 @@ def test_negotiator_mailing_writes_one_file_a_group(spark, tmp_path):
     rows = jobs.negotiator_mailing(spark, data_dir("sf0.001"), str(tmp_path))
     groups = rows.select("negociador", "campanha").distinct().count()
     assert len([n for n in os.listdir(tmp_path / "negociadores") if n.endswith(".csv") and not n.startswith(".")]) == groups > 0
+
+
+def test_many_tasks_write_the_same_bytes_as_one(spark, tmp_path):
+    rows = _rows(spark)
+    for _ in range(4):
+        rows = rows.union(rows)
+    files = manifest.mailing_manifest(rows, manifest.CAMPAIGN_JOB, "2025-01-31")
+    one, many = str(tmp_path / "one"), str(tmp_path / "many")
+    paths = mailing_csv.write_mailing_files(rows, files, one, ["campanha"])
+    again = mailing_csv.write_mailing_files(rows, files, many, ["campanha"], task_rows=10)
+    assert [os.path.basename(p) for p in paths] == [os.path.basename(p) for p in again] and len(paths) == 3
+    for a, b in zip(paths, again):
+        assert open(a, "rb").read() == open(b, "rb").read()
+    assert read_mailing_csv(spark, many).count() == rows.count()
+
+
+def test_a_rerun_withdraws_only_its_own_earlier_files(spark, tmp_path):
+    rows, day = _rows(spark), "2025-01-31"
+    folder = mailing_csv.MailingFolder(spark, str(tmp_path / "campanhas"))
+
+    def publish(part, target=folder):
+        target.publish(part, manifest.mailing_manifest(part, manifest.CAMPAIGN_JOB, day), ["campanha"], day)
+        return {n for n in os.listdir(tmp_path / "campanhas") if n.endswith(".csv")}
+
+    first = publish(rows)
+    (tmp_path / "campanhas" / "Mailing Varejo - 2025-01-30.csv").write_text("another day")
+    fewer = rows.where("campanha <> 'Varejo'")
+    second = publish(fewer)
+    assert first - second == {"Mailing Varejo - 2025-01-31.csv"}
+    assert second - first == {"Mailing Varejo - 2025-01-30.csv"}
+    assert publish(fewer) == second
+
+    # Another process removes nothing that it has not written, but names what is out of date.
+    other = mailing_csv.MailingFolder(spark, folder.path)
+    assert publish(rows.where("campanha = 'Varejo'"), other) == second | first
+    assert {os.path.basename(p) for p in other.left_over(day)} == first - {"Mailing Varejo - 2025-01-31.csv"}
+    assert other.left_over("2025-01-30") == []
+
+
+def test_a_rerun_leaves_no_file_of_a_group_that_has_gone(spark, tmp_path):
+    fates = jobs.rerun_mailing_files(spark, data_dir("sf0.01"), str(tmp_path)).collect()
+    assert {f.state for f in fates} == {"replaced", "withdrawn"}
+    for job in ("campanhas", "negociadores"):
+        now = [f for f in fates if f.job == job and f.state != "withdrawn"]
+        assert len([n for n in os.listdir(tmp_path / job) if n.endswith(".csv")]) == len(now)
+        assert read_mailing_csv(spark, str(tmp_path / job)).count() == sum(f.rows_after for f in now)
