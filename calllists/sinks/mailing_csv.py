@@ -4,14 +4,13 @@ Layout: ';' separator, a header row, UTF-8 with a byte-order mark, minimal
 quoting (a field holding ';', '"', CR or LF is quoted and inner quotes are
 doubled), and NULL or '' written as nothing.
 
-Spark's CSV writer produces that layout with the options below and the
-byte-order mark as the first character of the first column's name. The rows of
-all files are range-partitioned by file and content, so a large group is sorted and
-written by many tasks, and a small group shares a task with others. A group that
-spans several tasks lies in ordered part files, which tasks join into one. Files
-are written under a staging folder and then renamed to their final names with an
-atomic overwrite, which replaces a same-day rerun's file in place. Only the staging
-folder made by this call is removed afterwards.
+Spark formats each row as a line of that layout, with the options below. The rows
+of all files are range-partitioned by file and content, so a large group is sorted
+and written by many tasks, and a small group shares a task with others; tasks only
+append lines to files. A group that spans several tasks lies in ordered part files,
+which tasks then join into one. Files are written under a staging folder and then
+renamed to their final names with an atomic overwrite, which replaces a same-day
+rerun's file in place. Only the staging folder made by this call is removed afterwards.
 
 ``MailingFolder`` keeps a folder in step with the latest of several runs.
 """
@@ -25,6 +24,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,17 +45,14 @@ COPY_BYTES = 8_000_000
 #: Folder beside the mailing files with one record for each run that published there.
 RECORDS = "_published"
 
-CSV_OPTIONS = {
+LINE_OPTIONS = {
     "sep": ";",
-    "header": "true",
     "quote": '"',
     "escape": '"',
     "emptyValue": "",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-    "lineSep": "\n",
 }
 
 
@@ -88,6 +85,43 @@ class _Mover:
             raise OSError(f"could not move {src} to {dst}")
 
 
+def _write_parts(lines: DataFrame, staging: str) -> dict[int, list[str]]:
+    """Write the ordered ``lines`` (file_no, part, line) of each task; return the part files by file number.
+
+    Every part begins with the header line. Each attempt of a task writes files of its
+    own, and those returned are complete.
+    """
+    header = f"{header_line()}\n".encode()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = file_system(staging)
+        written, out = [], None
+        for batch in batches:
+            numbers = batch["file_no"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)] if len(numbers) else [0]
+            for first, last in zip(cuts, cuts[1:]):
+                number = int(numbers[first])
+                if not written or written[-1][0] != number:
+                    if out is not None:
+                        out.close()
+                    name = f"{uuid.uuid4().hex}.csv"
+                    written.append((number, batch["part"][first].as_py(), f"{staging}/{name}"))
+                    out = store.open_output_stream(f"{root}/{name}", compression=None)
+                    out.write(header)
+                out.write("".join(f"{line}\n" for line in batch["line"][first:last].to_pylist()).encode())
+        if out is not None:
+            out.close()
+        columns = zip(*written) if written else ([], [], [])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.string()))], ["file_no", "part", "path"]
+        )
+
+    found = defaultdict(list)
+    for row in sorted(lines.mapInArrow(write, "file_no int, part int, path string").collect()):
+        found[row.file_no].append(row.path)
+    return found
+
+
 def _join_parts(spark: SparkSession, staging: str, parts: dict[int, list[str]]) -> dict[int, str]:
     """Join the ordered part files of each file number in tasks; return the joined files.
 
@@ -136,31 +170,19 @@ def write_mailing_files(
         ", ".join(f"{k} string" for k in keys) + ", _file_no int",
     )
     labelled = rows.join(F.broadcast(numbered), [rows[k].eqNullSafe(numbered[k]) for k in keys], "inner")
-    layout = [rows[c].alias(label) for c, label in zip(MAILING_COLUMNS, MAILING_LABELS)]
-    layout[0] = rows[MAILING_COLUMNS[0]].alias(BOM + MAILING_LABELS[0])
-    out = labelled.select(*layout, F.col("_file_no"))
+    line = F.to_csv(F.struct(*[rows[c] for c in MAILING_COLUMNS]), LINE_OPTIONS)
     folder = folder.rstrip("/")
     staging = f"{folder}/.staging-{uuid.uuid4().hex}"
+    jvm, staging_path, fs = _fs(spark, staging)
+    fs.mkdirs(staging_path)
     # An explicit task count: left to itself, adaptive execution would merge the
     # small partitions of small mailings into one task writing every file.
     tasks = max(min(len(files), spark.sparkContext.defaultParallelism * 4), -(-sum(r["rows"] for r in files) // task_rows))
-    order = ["_file_no", BOM + MAILING_LABELS[0], *MAILING_LABELS[1:]]
-    (
-        out.repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .write.partitionBy("_file_no")
-        .options(**CSV_OPTIONS)
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        .mode("errorifexists")
-        .csv(staging)
-    )
-    jvm, staging_path, fs = _fs(spark, staging)
-    found = defaultdict(list)
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/_file_no=*/part-*")):
-        path = status.getPath()
-        found[int(path.getParent().getName().split("=", 1)[1])].append(path.toString())
-    # Part files are numbered by task, which is the order of their rows.
-    joined = _join_parts(spark, staging, {n: sorted(parts) for n, parts in found.items() if len(parts) > 1})
+    order = ["_file_no", *MAILING_COLUMNS]
+    ordered = labelled.select("_file_no", *[rows[c] for c in MAILING_COLUMNS], line.alias("line")).repartitionByRange(tasks, *order)
+    lines = ordered.sortWithinPartitions(*order).select(F.col("_file_no").alias("file_no"), F.spark_partition_id().alias("part"), "line")
+    found = _write_parts(lines, staging)
+    joined = _join_parts(spark, staging, {n: parts for n, parts in found.items() if len(parts) > 1})
     moves = [(joined.get(n, parts[0]), f"{folder}/{files[n]['file_name']}") for n, parts in sorted(found.items())]
     mover = _Mover(spark, folder)
     with ThreadPoolExecutor(FILE_THREADS) as pool:
