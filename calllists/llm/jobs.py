@@ -9,16 +9,20 @@ role, text).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from calllists.llm import (
     archives,
     decontamination,
+    divergence,
     language,
     licences,
     mixing,
     near_duplicates,
     personal_data,
     quality,
+    resampling,
+    sharding,
     token_counts,
 )
 from calllists.sources.tables import table_path
@@ -73,3 +77,20 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes all pages to archives and tells what can be read back from each record."""
     pages = archives.read_archives(archives.write_archives(_table(spark, base_dir, "pages")))
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard and place of every document, for eight shards of nearly equal size."""
+    law, unchanged = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    placed = sharding.sharded(_table(spark, base_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", unchanged)
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and in which terms."""
+    return divergence.source_divergence(_table(spark, base_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark, with the weights of all."""
+    return resampling.resampled(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
