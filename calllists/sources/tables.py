@@ -7,17 +7,24 @@ columns a plan uses are scanned and filters reach the Parquet reader.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from calllists import schemas
+from calllists.storage import file_system
 
-#: Files whose footers are read at the same time.
-FOOTER_THREADS = 16
+#: Footers that one task reads at least, and files that Spark's reader opens at the same time.
+FOOTERS_PER_TASK, FOOTER_THREADS = 50, 16
 
 
 class SchemaDriftError(ValueError):
@@ -49,18 +56,43 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
         raise SchemaDriftError(f"{name}: " + "; ".join(problems))
 
 
+def stored_schemas(spark: SparkSession, files: list[str]) -> dict[str, StructType]:
+    """The distinct schemas of Parquet ``files``, each under the name of one file that has it.
+
+    The tasks of one job read the files' footers. Stores that Arrow cannot open are left to
+    Spark's own reader, file by file.
+    """
+    try:
+        file_system(files[0])
+    except (pa.ArrowException, OSError):
+        with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+            return dict(zip(files, pool.map(lambda file: spark.read.parquet(file).schema, files)))
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file in batch["file"].to_pylist():
+                store, path = file_system(file)
+                with store.open_input_file(path) as stream:
+                    found.append(from_arrow_schema(pq.read_schema(stream), prefer_timestamp_ntz=True).json())
+            yield pa.RecordBatch.from_arrays([batch["file"], pa.array(found, pa.string())], ["file", "schema"])
+
+    listed = spark.createDataFrame([(file,) for file in files], "file string")
+    tasks = min(-(-len(files) // FOOTERS_PER_TASK), spark.sparkContext.defaultParallelism * 4)
+    footers = listed.repartition(tasks).mapInArrow(read_footers, "file string, schema string")
+    return {r.file: StructType.fromJson(json.loads(r.schema)) for r in footers.groupBy("schema").agg(F.min("file").alias("file")).collect()}
+
+
 def read_checked(spark: SparkSession, path: str, declared: StructType, name: str) -> DataFrame:
     """Read a Parquet dataset after checking the schema of each of its files against ``declared``.
 
-    Spark reads the schemas from the file footers, in one small job a file, so the
-    check costs no data scan; values are then read with the declared schema and
-    never cast.
+    Only footers are read for the check; values are then read with the declared schema
+    and never cast.
     """
     df = spark.read.schema(declared).parquet(path)
     files = [unquote(file) for file in df.inputFiles()]
-    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
-        for file, found in zip(files, pool.map(lambda file: spark.read.parquet(file).schema, files)):
-            check_schema(found, declared, f"{name} ({file.rsplit('/', 1)[-1]})")
+    for file, found in sorted(stored_schemas(spark, files).items()) if files else []:
+        check_schema(found, declared, f"{name} ({file.rsplit('/', 1)[-1]})")
     return df
 
 

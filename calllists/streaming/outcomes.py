@@ -1,7 +1,6 @@
 """Structured Streaming over the contact-outcome log.
 
-Three restartable streams read the log as files arrive (one file per
-micro-batch, in file order):
+Three restartable streams read the log as files arrive:
 
 * ``ingest_outcomes`` appends each event once to a table, however far apart
   its copies arrive: streaming de-duplication on event_id keeps the ids seen
@@ -12,6 +11,11 @@ micro-batch, in file order):
   counts only if it was recorded at most two hours after its hour ended;
   windows are emitted once, when the watermark closes them.
 
+The first two do not depend on the order of events. The third needs them in the
+order in which they were recorded, which the files of a table need not follow. So
+it first deals the log into arrivals by recording time, in one pass, and hands these
+to the stream one after the other, as a live log would have brought them.
+
 All three write to a file sink whose commit log, together with the
 checkpoint, makes a restart resume without losing or repeating output. With
 ``availableNow`` a run processes what has arrived and stops; the hourly
@@ -23,18 +27,23 @@ complete.
 from __future__ import annotations
 
 import dataclasses
+import uuid
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calllists import schemas
-from calllists.functions.clock import as_clock, as_instant, at, hour_start
+from calllists.functions.clock import EPOCH, as_clock, as_instant, at, hour_start
 from calllists.functions.documents import strip_key
 from calllists.operators.suppression import recent_outcomes
 from calllists.rules import Rules
+from calllists.workspace import path_exists
 
 ALLOWED_LATENESS_HOURS = 2
+#: Events dealt into one arrival, about.
+ARRIVAL_EVENTS = 50_000_000
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -52,6 +61,9 @@ def prefer_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER, DISK_STATE)
 
 
+COUNTS = "window_start timestamp_ntz, outcome_id bigint, events bigint"
+
+
 @dataclasses.dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its output and progress."""
@@ -60,13 +72,12 @@ class StreamRun:
     checkpoint: str
 
 
-def read_outcome_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The outcome log as a stream; ``source`` is a folder or a glob of Parquet files."""
-    return (
-        spark.readStream.schema(schemas.OUTCOMES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def read_outcome_stream(spark: SparkSession, source: str) -> DataFrame:
+    """The outcome log as a stream; ``source`` is a folder or a glob of Parquet files.
+
+    A batch takes all files that have arrived since the last one.
+    """
+    return spark.readStream.schema(schemas.OUTCOMES).parquet(source)
 
 
 def _run(df: DataFrame, run: StreamRun, mode: str = "append", available_now: bool = True, every: str = "1 minute"):
@@ -136,10 +147,49 @@ def hourly_count_stream(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def hourly_outcome_counts(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
-    """Closed hourly windows of the stream, plus the windows still open at the end of input."""
-    _run(hourly_count_stream(spark, source), run)
-    closed = spark.read.schema("window_start timestamp_ntz, outcome_id bigint, events bigint").parquet(run.output)
+def deal_arrivals(spark: SparkSession, source: str, arrivals: str, events: int = ARRIVAL_EVENTS) -> Iterator[str]:
+    """Move the events of ``source`` that can count into ``arrivals``, in the order they were recorded.
+
+    Yields each arrival's folder once it is in place, and goes on when asked for the next.
+    Events dealt by an earlier run are left out: an event recorded later arrives later.
+    """
+    columns = ["event_id", "outcome_id", "occurred_at", "recorded_at"]
+    log = counted_events(spark.read.schema(schemas.OUTCOMES).parquet(source)).select(*columns)
+    if path_exists(spark, arrivals):
+        dealt = spark.read.schema(log.schema).parquet(f"{arrivals}/*")
+        last = at(dealt.agg(F.max("recorded_at")).first()[0])
+        log = log.where(F.col("recorded_at") >= last).join(dealt.where(F.col("recorded_at") == last), "event_id", "left_anti")
+    moment = F.timestamp_diff("MICROSECOND", at(EPOCH), F.col("recorded_at"))
+    parts = -(-log.count() // events)
+    if not parts:
+        return
+    bounds = log.agg(F.percentile_approx(moment, [k / parts for k in range(1, parts)], 10_000)).first()[0] if parts > 1 else []
+    number = sum([(moment > bound).cast("int") for bound in sorted(set(bounds))], F.lit(0))
+    staging = f"{arrivals}-{uuid.uuid4().hex}"
+    log.withColumn("arrival", number).write.partitionBy("arrival").parquet(staging)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(arrivals).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path(arrivals))
+    for k in range(parts):
+        folder = f"{arrivals}/{uuid.uuid4().hex}"
+        if fs.exists(path(f"{staging}/arrival={k}")) and fs.rename(path(f"{staging}/arrival={k}"), path(folder)):
+            yield folder
+    fs.delete(path(staging), True)
+
+
+def hourly_outcome_counts(spark: SparkSession, source: str, run: StreamRun, arrival_events: int = ARRIVAL_EVENTS) -> DataFrame:
+    """Closed hourly windows of the stream, plus the windows still open at the end of input.
+
+    The same rows give the same counts in whatever order or files ``source`` stores them.
+    """
+    arrivals = f"{run.checkpoint.rstrip('/')}-arrivals"
+    if path_exists(spark, arrivals):
+        _run(hourly_count_stream(spark, f"{arrivals}/*"), run)  # what a stopped run had dealt and not counted
+    for _ in deal_arrivals(spark, source, arrivals, arrival_events):
+        _run(hourly_count_stream(spark, f"{arrivals}/*"), run)
+    closed = spark.createDataFrame([], COUNTS)
+    if path_exists(spark, run.output):
+        closed = spark.read.schema(COUNTS).parquet(run.output)
     last = closed.agg(F.max("window_start")).first()[0]
     return closed.unionByName(drain(spark, source, last))
 

@@ -106,6 +106,43 @@ def test_hourly_stream_counts_each_event_once_per_closed_rule(spark, tmp_path):
     assert sorted(restarted.collect()) == sorted(want.collect())
 
 
+def _hourly(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_hourly_counts_do_not_depend_on_the_order_of_rows_and_files(spark, tmp_path):
+    table = pq.read_table(table_path(data_dir("sf0.01"), "outcomes"))
+    events = spark.read.schema(schemas.OUTCOMES).parquet(table_path(data_dir("sf0.01"), "outcomes")).dropDuplicates(["event_id"])
+    want = _hourly(streams.counted_events(events).groupBy("window_start", "outcome_id").count())
+
+    # The newest rows lie in the file that is written first.
+    folder = tmp_path / "log"
+    folder.mkdir()
+    newest_first = table.sort_by([("recorded_at", "descending")])
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(newest_first.slice(i * step, step), folder / f"part-{i}.parquet")
+    run = streams.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert _hourly(streams.hourly_outcome_counts(spark, str(folder), run, arrival_events=table.num_rows // 3)) == want
+    closed = spark.read.parquet(run.output).count()
+    assert 0 < closed <= len(want)
+    assert _hourly(streams.hourly_outcome_counts(spark, str(folder), run)) == want
+    assert spark.read.parquet(run.output).count() == closed
+
+
+def test_hourly_counts_go_on_when_the_log_grows(spark, tmp_path):
+    table = pq.read_table(table_path(data_dir("sf0.01"), "outcomes")).sort_by("recorded_at")
+    folder = tmp_path / "log"
+    folder.mkdir()
+    run = streams.StreamRun(str(tmp_path / "out"), str(tmp_path / "ck"))
+    half = table.num_rows // 2
+    for name, part in (("z", table.slice(0, half)), ("a", table.slice(half))):
+        pq.write_table(part, folder / f"{name}.parquet")
+        got = streams.hourly_outcome_counts(spark, str(folder), run)
+    events = spark.read.schema(schemas.OUTCOMES).parquet(str(folder)).dropDuplicates(["event_id"])
+    assert _hourly(got) == _hourly(streams.counted_events(events).groupBy("window_start", "outcome_id").count())
+
+
 def test_continuous_stream_picks_up_new_files(spark, tmp_path):
     folder, table = _split_log(tmp_path, scale="sf0.01")
     arriving = tmp_path / "arriving"
@@ -125,6 +162,22 @@ def test_continuous_stream_picks_up_new_files(spark, tmp_path):
     assert out.count() == out.select("event_id").distinct().count() == len(set(table.column("event_id").to_pylist()))
 
 
+def test_many_files_are_checked_by_one_job(spark, tmp_path):
+    good = pq.read_table(table_path(data_dir("sf0.001"), "operators"))
+    for i in range(120):
+        pq.write_table(good, tmp_path / f"part-{i:03d}.parquet")
+    spark.sparkContext.setJobGroup("footers", "schema check")
+    try:
+        assert read_checked(spark, str(tmp_path), schemas.OPERATORS, "operators").count() == 120 * good.num_rows
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("footers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 12
+    pq.write_table(good.drop_columns(["team"]), tmp_path / "part-077.parquet")
+    with pytest.raises(SchemaDriftError, match="part-077.*missing column team"):
+        read_checked(spark, str(tmp_path), schemas.OPERATORS, "operators")
+
+
 @pytest.mark.parametrize("bad_file", [0, 2])
 @pytest.mark.parametrize("change", ["missing", "mistyped"])
 def test_one_drifted_file_among_several_is_an_error(spark, tmp_path, change, bad_file):
