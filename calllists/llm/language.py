@@ -7,6 +7,9 @@ languages, the longer the phrases: phrases times the logarithm of the sample
 size, per symbol, estimate the bits that the sample needs to describe the text,
 and the language with the fewest wins.
 
+Symbols are the UTF-8 bytes of letters. So any number of letters can be told
+apart, while the tables of an automaton stay as narrow as there are kinds of bytes.
+
 Texts are parsed whole, in stretches of ``LANE`` symbols that advance side by
 side, so one array operation moves thousands of parses on by a symbol.
 """
@@ -14,7 +17,6 @@ side, so one array operation moves thousands of parses on by a symbol.
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +28,11 @@ LANE = 1000
 BLOCK_SYMBOLS = 2_000_000
 #: Excerpts learned from for each language, and their length in characters.
 EXCERPTS, EXCERPT_CHARS = 60, 400
-#: Letters told apart; rarer ones count as one symbol.
-ALPHABET = 60
 #: Symbols of average evidence that the score stands for.
 SCORE_SYMBOLS = 32
 UNDETERMINED = "und"
-_BLANK, _RARE = 0, 1
+_BLANK, _UNSEEN = 0, 1
+_SPACE = 0x20
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -68,15 +69,18 @@ class LanguageModel:
 
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
-        letters = Counter(c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha())
-        kept = sorted(letters, key=lambda c: (-letters[c], c))[:ALPHABET]
-        self.symbol = np.zeros(sys.maxunicode + 1, np.uint8)
-        self.symbol[[c for c in range(sys.maxunicode + 1) if chr(c).isalpha()]] = _RARE
-        self.symbol[[ord(c) for c in kept]] = np.arange(len(kept)) + 2
-        self.width = len(kept) + 2
+        self.letter = np.zeros(sys.maxunicode + 1, bool)
+        self.letter[[c for c in range(sys.maxunicode + 1) if chr(c).isalpha()]] = True
+        learned = {k: np.concatenate([self._bytes(t + " ") for t in texts])[: EXCERPTS * EXCERPT_CHARS] for k, texts in samples.items()}
+        seen = np.unique(np.concatenate([*learned.values(), np.array([_SPACE], np.uint8)]))
+        seen = seen[seen != _SPACE]
+        self.symbol = np.full(256, _UNSEEN, np.uint8)
+        self.symbol[_SPACE] = _BLANK
+        self.symbol[seen] = np.arange(len(seen)) + 2
+        self.width = len(seen) + 2
         self.tables, self.bits = [], []
         for language in self.languages:
-            sample = np.concatenate([self.symbols(t + " ") for t in samples[language]])
+            sample = self.symbol[learned[language]]
             self.tables.append(self._table(suffix_automaton(sample.tolist())))
             self.bits.append(np.log2(len(sample) + 1))
 
@@ -90,11 +94,16 @@ class LanguageModel:
             table[state, list(row)] = np.fromiter(row.values(), np.int32, len(row)) * (2 * self.width)
         return table.ravel()
 
-    def symbols(self, text: str) -> np.ndarray:
-        """Letters as symbols; whatever lies between them is one blank."""
+    def _bytes(self, text: str) -> np.ndarray:
+        """The bytes of the lower-cased letters; whatever lies between them is one space."""
         points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-        found = self.symbol[points]
-        return found[(found != _BLANK) | np.concatenate([[False], found[:-1] != _BLANK])[: len(found)]]
+        points = np.where(self.letter[points], points, np.uint32(_SPACE))
+        kept = points[(points != _SPACE) | np.concatenate([[False], points[:-1] != _SPACE])[: len(points)]]
+        return np.frombuffer(kept.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass"), np.uint8)
+
+    def symbols(self, text: str) -> np.ndarray:
+        """``text`` as the automata take it; empty if it has no letters."""
+        return self.symbol[self._bytes(text)]
 
     def entropies(self, texts: list[np.ndarray]) -> np.ndarray:
         """Estimated bits a symbol of each text (rows) in each language (columns)."""

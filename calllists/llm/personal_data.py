@@ -122,7 +122,9 @@ BASE_KINDS = [
         "phone|call|tel|mobile",
     ),
 ]
-#: Found beyond the base kinds. Shorter card numbers need a context word, since one in ten numbers passes the check.
+#: What a secret is assigned to.
+SECRET_NAMES = "password|passwd|passwort|passphrase|contraseña|mot de passe|token|secret|api[ _-]?key|access[ _-]?key|private[ _-]?key"
+#: Found beyond the base kinds: account numbers, and secrets that give access to something. Shorter card numbers need a context word, since one in ten numbers passes the check.
 MORE_KINDS = [
     Kind(
         "iban",
@@ -139,6 +141,28 @@ MORE_KINDS = [
         "card|visa|amex|credit",
         REPORTED - CONTEXT,
     ),
+    Kind(
+        "secret",
+        rf"(?i)(?<![a-z])(?:{SECRET_NAMES})[\"']?\s*+[:=]\s*+(?:\"[^\"\n]{{6,}}\"|'[^'\n]{{6,}}'|[^\s\"',;]{{6,}})",
+        # An unquoted word without a digit is ordinary text more often than a secret.
+        lambda m: m.rlike("[0-9]|[\"'][^\"']+[\"']$"),
+        lambda t: t.rlike(f"(?i)(?:{SECRET_NAMES})"),
+        "login|user|auth",
+    ),
+    Kind(
+        "access_key",
+        r"(?<![A-Za-z0-9_-])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++)",
+        lambda m: m.isNotNull(),
+        lambda t: t.rlike("AKIA|gh[pousr]_|eyJ"),
+        "key|auth",
+    ),
+    Kind(
+        "private_key",
+        r"-----BEGIN [A-Z0-9 ]*KEY-----[\s\S]*?(?:-----END [A-Z0-9 ]*+-----|\z)",
+        lambda m: F.contains(m, F.lit("PRIVATE KEY-----")),
+        lambda t: F.contains(t, F.lit("PRIVATE KEY-----")),
+        "key|auth",
+    ),
 ]
 
 

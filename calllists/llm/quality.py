@@ -2,7 +2,7 @@
 
 The rules count words, symbols, repeated lines and repeated passages over whole
 texts. What passes them is scored by a logistic regression over hashed words
-and hashed 4-byte sequences, whose mean weights add up to the logit. A part of
+and hashed runs of 4 characters, whose mean weights add up to the logit. A part of
 the labelled rows is kept from the fit and calibrates the probability.
 """
 
@@ -26,6 +26,7 @@ LEAST_PROBABILITY = 0.5
 #: Labelled documents learned from, at most; every fifth of them calibrates.
 SAMPLE_ROWS = 3_000
 FEATURE_BITS = 18
+RUN_CHARACTERS = 4
 EPOCHS, BATCH_ROWS, RATE = 12, 50, 0.5
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -68,14 +69,18 @@ def rule_counts(block: Block) -> np.ndarray:
 
 
 def features(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Feature numbers of all words and of all 4-byte sequences, each with its texts' bounds."""
+    """Feature numbers of all words and of all runs of characters, each with its texts' bounds.
+
+    Runs end with their text, so a text has the same features alone and among others.
+    """
     starts, ends, counts = block.words()
     shift = np.uint64(64 - FEATURE_BITS)
     words = (block.hashes(starts, ends) >> shift).astype(np.int32)
-    data = np.concatenate([block.data, np.zeros(3, np.uint8)]).astype(np.uint32)
-    grams = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
-    grams = (grams * np.uint32(0x9E3779B1) >> np.uint32(32 - FEATURE_BITS)).astype(np.int32) + (1 << FEATURE_BITS)
-    return [(words, counts), (grams, block.bounds)]
+    characters = np.flatnonzero(block.data & 0xC0 != 0x80)
+    held = np.searchsorted(characters, block.bounds)
+    after = np.minimum(np.arange(len(characters)) + RUN_CHARACTERS, np.repeat(held[1:], np.diff(held)))
+    runs = block.hashes(characters, np.append(characters, len(block.data))[after])
+    return [(words, counts), ((runs >> shift).astype(np.int32) + (1 << FEATURE_BITS), held)]
 
 
 @dataclass
@@ -88,7 +93,9 @@ class QualityModel:
     def logits(self, block: Block) -> np.ndarray:
         total = np.full(len(block), self.bias)
         for numbers, bounds in features(block):
-            total += _per_text(self.weights[numbers], bounds) / np.maximum(np.diff(bounds), 1)
+            sizes = np.diff(bounds)
+            # Added up text by text, so that rounding does not depend on the texts around.
+            total += np.bincount(np.repeat(np.arange(len(block)), sizes), self.weights[numbers], len(block)) / np.maximum(sizes, 1)
         return total
 
     def probabilities(self, block: Block) -> np.ndarray:
