@@ -20,10 +20,10 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calllists.storage import file_system
 from calllists.workspace import fresh_folder, stored
 
 #: Payloads below this size are never replaced by a revisit record.
@@ -98,7 +98,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_system(folder)
         store.create_dir(root, recursive=True)
         out, at = None, 0
         for batch in batches:
@@ -162,7 +162,7 @@ def read_archives(index: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in _runs(list(zip(*(c.to_pylist() for c in batch.columns)))):
-                store, path = fs.FileSystem.from_uri(run[0][0])
+                store, path = file_system(run[0][0])
                 start = run[0][1]
                 with store.open_input_file(path) as file:
                     data = file.read_at(run[-1][1] + run[-1][2] - start, start)
