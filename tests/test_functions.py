@@ -15,6 +15,7 @@ from calllists.functions.aging import aging_bucket
 from calllists.functions.documents import digits_key, strip_key
 from calllists.functions.files import sanitize_file_name
 from calllists.functions.phones import clean_phone, compose_phone
+from calllists.storage import arrow_uri
 
 ALPHABET = list("0123456789.-/ ()+;:\\ab") + ["１", "٣", "ç", " ", "é"]
 
@@ -72,3 +73,9 @@ def test_aging_bucket_bounds(spark):
         return "5. Acima de 720 dias"
 
     assert got == {d: py_bucket(d) for d in days}
+
+
+def test_hadoop_paths_name_the_stores_that_arrow_knows():
+    assert arrow_uri("s3a://bucket/a b/c.csv") == ("s3://bucket/", "a b/c.csv")
+    assert arrow_uri("hdfs://host:8020/data/x") == ("hdfs://host:8020/", "data/x")
+    assert arrow_uri("file:///data/x") == arrow_uri("file:/data/x") == arrow_uri("/data/x") == ("", "/data/x")
