@@ -1,10 +1,10 @@
-"""Licences named or quoted in texts, by known sentences and ordered rules.
+"""Licences that texts name or quote, by known sentences and ordered rules.
 
-A text is normalised to lower-case words, so line breaks, comment marks and
-punctuation do not matter. Known sentences in it become identifiers; other words
-between them are gaps, list marks are not. Rules are sequences of identifiers,
-tried in order at each place, so a full licence text is recognised before
-a sentence that it shares with others.
+A text is cut into sentences, without comment marks, and each sentence is reduced
+to its lower-case words. Known phrases make a sentence one or more identifiers; a
+phrase that is denied ("must never be licensed under ...") makes none. Rules are
+sequences of identifiers, tried in order at each place, so a full licence text is
+recognised before a sentence that it shares with others.
 """
 
 from __future__ import annotations
@@ -15,20 +15,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Names of the GNU licences, and the versions of each with the date in its heading.
-GNU = {
-    "gnu general public license": ("gpl", {"2": "june 1991", "3": "29 june 2007"}),
-    "gnu library general public license": ("lgpl", {"2": "june 1991"}),
-    "gnu lesser general public license": ("lgpl", {"2 1": "february 1999", "3": "29 june 2007"}),
-    "gnu affero general public license": ("agpl", {"3": "19 november 2007"}),
-}
-#: Identifiers by normalised sentence, from the public texts and notices of common licences. A star stands for a name.
+#: Identifiers by normalised sentence, from the public texts of common licences. A star stands for a name.
 SENTENCES = {
     "all rights reserved": "reserved",
-    "released under the mit license": "mit-name",
-    "licensed under the mit license": "mit-name",
-    "licensed under the apache license version 2 0": "apache-name",
-    "licensed under the apache license version 2 0 the license": "apache-name",
     "you may not use this file except in compliance with the license": "apache-use",
     "you may obtain a copy of the license at": "apache-copy",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software"
@@ -43,86 +32,124 @@ SENTENCES = {
     "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this"
     " software without specific prior written permission": "bsd-names",
     "the name of * may not be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
-    "apache license version 2 0 january 2004": "apache-name",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above"
     " copyright notice and this permission notice appear in all copies": "isc-grant",
     "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above"
     " copyright notice and this permission notice appear in all copies": "isc-grant",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "mozilla public license version 2 0": "mpl-2",
     "cc0 1 0 universal": "zero",
     "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide": "zero",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "how to apply these terms to your new programs": "gnu-advice",
+    "how to apply these terms to your new libraries": "gnu-advice",
+}
+#: GNU licences: short name, long name, versions.
+GNU = [
+    ("GPL", "gnu general public license", ("2.0", "3.0")),
+    ("LGPL", "gnu (?:lesser|library) general public license", ("2.0", "2.1", "3.0")),
+    ("AGPL", "gnu affero general public license", ("3.0",)),
+]
+#: How texts call a licence, as patterns of normalised words.
+NAMES = {
+    "MIT": "(?:mit|expat|mit x11) license",
+    "Apache-2.0": "apache (?:software )?license (?:version |v ?)?2(?: 0)?|apache (?:version |v ?)?2(?: 0)? license",
+    "BSD-2-Clause": "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd) license",
+    "BSD-3-Clause": "(?:bsd (?:3|three) clause|(?:3|three) clause bsd|new bsd|modified bsd) license",
+    "ISC": "isc license",
+    "MPL-2.0": "mozilla public license (?:version |v ?)?2 0",
 } | {
-    sentence: f"{kind}-{version.replace(' ', '.')}-{extent}"
-    for name, (kind, versions) in GNU.items()
-    for version, date in versions.items()
-    for sentence, extent in (
-        (f"{name} version {version} {date}", "name"),
-        *((f"{start} the {name} version {version}{end}", extent) for start in ("licensed under", "under the terms of")
-          for end, extent in (("", "name"), (" or later", "or-later"), (" or any later version", "or-later"), (" or at your option any later version", "or-later"))),
-        (f"under the terms of the {name} as published by the free software foundation version {version}", "name"),
-        (f"under the terms of the {name} as published by the free software foundation either version {version} of the license or at your option any"
-         " later version", "or-later"),
-    )
+    f"{short}-{version}-{extent}": f"(?:{long}|(?:gnu )?{short.lower()})(?: {short.lower()})?(?: as published by the free software foundation)?(?: either)?"
+    f" ?(?:version |v ?)?{version.removesuffix('.0').replace('.', ' ')}(?: 0)?(?! [0-9] )(?: of the license)?{later}"
+    for short, long, versions in GNU
+    for version in versions
+    for extent, later in (("or-later", " or (?:at your option )?(?:any )?(?:later|newer)(?: version)?"), ("only", ""))
 } | {
-    f"{start} cc {kind.replace('-', ' ')} {version} 0": f"cc-{kind}-{version}"
-    for start in ("licensed under", "this work is licensed under")
-    for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+    f"CC-{kind.upper()}-{version}.0": f"(?:a )?(?:cc|creative commons) {words} {version} 0"
+    for kind, words in {
+        "by": "(?:by|attribution)",
+        "by-sa": "(?:by sa|attribution share ?alike)",
+        "by-nd": "(?:by nd|attribution no ?deriv[a-z]+)",
+        "by-nc": "(?:by nc|attribution non ?commercial)",
+        "by-nc-sa": "(?:by nc sa|attribution non ?commercial share ?alike)",
+        "by-nc-nd": "(?:by nc nd|attribution non ?commercial no ?deriv[a-z]+)",
+    }.items()
     for version in (3, 4)
 }
-#: Licence and the sentences it takes, in order; earlier rules go first.
+#: Licence and the identifiers it takes, in order, None for other sentences between them; earlier rules go first.
+#: A licence that is named is its own identifier.
 RULES = [
+    # The full text ends with advice on a notice, which grants nothing itself.
+    *((f"{short}-{version}-only", (f"{short}-{version}-only", None, "gnu-advice", None, f"{short}-{version}-or-later")) for short, _, versions in GNU for version in versions),
     ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("Apache-2.0", ("apache-name", "apache-use", "apache-copy")),
-    ("Apache-2.0", ("apache-name",)),
-    ("MIT", ("mit-name",)),
+    ("Apache-2.0", ("Apache-2.0", "apache-use", "apache-copy")),
     ("ISC", ("isc-grant",)),
-    ("MPL-2.0", ("mpl-2",)),
     ("CC0-1.0", ("zero",)),
     ("Unlicense", ("unlicense",)),
-    *(
-        (f"{kind.upper()}-{version.replace(' ', '.') if ' ' in version else version + '.0'}-{extent}", (f"{kind}-{version.replace(' ', '.')}-{end}",))
-        for kind, versions in GNU.values()
-        for version in versions
-        for end, extent in (("or-later", "or-later"), ("name", "only"))
-    ),
     ("all-rights-reserved", ("reserved",)),
-    *((f"CC-{k[3:-2].upper()}-{k[-1]}.0", (k,)) for k in dict.fromkeys(SENTENCES.values()) if k.startswith("cc-")),
+    *((name, (name,)) for name in NAMES),
 ]
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
+#: Every known phrase has one of these.
+_HINT = re.compile(r"licen[sc]e|reserved|redistribution|permission|advertising|domain|cc0|gpl|cc[ -]by|commons|these\s+terms", re.I)
+_COMMENT = re.compile(r"^[ \t]*(?:/?\*+/?|//+|#+|--+|;+|%+|<!--)(?=\s|$)", re.M)
+_SENTENCE_END = re.compile(r"(?<=[.!?])(?<!\bv\.)\s+|\n\s*\n")
 _BETWEEN_WORDS = re.compile(r"[^a-z0-9]+")
-_LIST_MARK = re.compile(r"(?: (?:[0-9]{1,2}|[a-z]|i{2,3}))? ?")
-_NAME = "(?:[^ ]+ ){1,15}?"
-_KNOWN = re.compile("(?<= )(?<! not )(?:" + "|".join(x.replace("* ", _NAME) for x in sorted(SENTENCES, key=len, reverse=True)) + ")(?= )")
-_NAMED = [(re.compile(x.replace("* ", _NAME)), k) for x, k in SENTENCES.items() if "*" in x]
-#: Every known sentence has one of these.
-HINTS = ("licen", "reserved", "redistribution", "permission", "advertising", "domain", "cc0")
+_LIST_MARK = re.compile(" *(?:[0-9]{1,2}|[a-z]|i{2,3})? *")
+_DENIED = re.compile(" (?:not|never|cannot|nor|no longer|[a-z]+n t) (?:[^ ]+ ){0,5}$")
+_TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\s*]+(?:[ \t]+(?:and|or|with)[ \t]+[^\s*]+)*)", re.I)
+_EXCEPTION = re.compile(r"\s+with\s+\S+", re.I)
+_TAG_NAME = re.compile(r"[a-z0-9](?:[a-z0-9.+-]*[a-z0-9+])?", re.I)
+
+_MONTH = "(?:[0-9]+ )?(?:january|february|march|april|may|june|july|august|september|october|november|december) [0-9]{4}"
+_GRANTED = "(?:under|subject to|or|and) (?:the |an? )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+_PHRASES = [(words.replace("* ", "(?:[^ ]+ ){1,15}?"), name) for words, name in SENTENCES.items()]
+_PHRASES += [(f"{_GRANTED}(?:{words})", name) for name, words in NAMES.items()]
+_PHRASES += [(f"(?:(?<=^ )|(?<=^ the )|(?<=^ license ))(?:{words})(?= $| copyright | {_MONTH} )", name) for name, words in NAMES.items()]
+_KNOWN = re.compile("(?<= )(?:" + "|".join(f"({words})" for words, _ in _PHRASES) + ")(?= )")
+#: Identifiers that mean nothing alone; other tags are kept as written.
+_PARTS = {None, *SENTENCES.values()}
+_TAGGED = {name.lower(): name for name, _ in RULES} | {
+    f"{short}-{version}{mark}".lower(): f"{short}-{version}-{extent}" for short, _, versions in GNU for version in versions for mark, extent in (("", "only"), ("+", "or-later"))
+}
+
+
+def _identifiers(sentence: str, words: str) -> list[str]:
+    """What a sentence, also given as its words, stands for. A licence tag names its licences itself."""
+    tags = [x for tag in _TAG.findall(sentence) for x in _TAG_NAME.findall(_EXCEPTION.sub("", tag)) if x.lower() not in ("and", "or")]
+    known, end = [], 0
+    for match in _KNOWN.finditer(words):
+        start = match.start()
+        if words.startswith(("or ", "and "), start):  # a further licence, which only follows on another
+            counts = end > 0 and start == end + 1
+        else:
+            counts = not _DENIED.search(words[max(0, start - 100) : start])
+        if counts:
+            known.append(_PHRASES[match.lastindex - 1][1])
+            end = match.end()
+    return [_TAGGED.get(x.lower(), x) for x in tags] + known
 
 
 def sentence_identifiers(text: str) -> tuple[int, list[str | None]]:
-    """The number of sentences, and the identifiers in order with None for each gap between them."""
-    text = text.lower()
-    size = sum(1 for s in _SENTENCE_END.split(text) if s and not s.isspace())
+    """The number of sentences, and the identifiers in order with None for other sentences between them."""
+    sentences = [x for x in _SENTENCE_END.split(_COMMENT.sub("", text)) if x and not x.isspace()]
     found: list[str | None] = []
-    if any(x in text for x in HINTS):
-        words, end = f" {_BETWEEN_WORDS.sub(' ', text)} ".replace("  ", " "), 0
-        for match in _KNOWN.finditer(words):
-            if found and not _LIST_MARK.fullmatch(words, end, match.start()):
+    if _HINT.search(text):
+        for sentence in sentences:
+            words = _BETWEEN_WORDS.sub(" ", f" {sentence.lower().replace('licence', 'license')} ")
+            if names := _identifiers(sentence, words) if _HINT.search(sentence) else []:
+                found += names
+            elif found and found[-1] and not _LIST_MARK.fullmatch(words):
                 found.append(None)
-            found.append(SENTENCES.get(match[0]) or next(k for x, k in _NAMED if x.fullmatch(match[0])))
-            end = match.end()
-    return size, found
+    return len(sentences), found
 
 
 def licences(identifiers: list[str | None]) -> list[str]:
     """Licences that the rules find, in order of first appearance."""
     found, at = [], 0
     while at < len(identifiers):
-        name, size = next(((n, len(r)) for n, r in RULES if tuple(identifiers[at : at + len(r)]) == r), (None, 1))
+        unnamed = None if identifiers[at] in _PARTS else identifiers[at]
+        name, size = next(((n, len(r)) for n, r in RULES if tuple(identifiers[at : at + len(r)]) == r), (unnamed, 1))
         if name:
             found.append(name)
         at += size
