@@ -1,13 +1,11 @@
 """Benchmark passages inside training documents, found with suffix arrays.
 
-Documents are searched in shards of a few million words. A shard's suffix
-array orders its word suffixes together with those of the benchmark, built by
-prefix doubling. Every benchmark window is then searched by bisection, which
-gives all its locations, and the neighbours of a location in the order give
-its longest verbatim match.
-
-Only stretches of benchmark vocabulary long enough for some window can hold a
-match, so other words are left out of the array; this changes no result.
+The suffixes of the benchmark are ranked once, by their first 1, 2, 4 and 8 words and
+in full. Documents are searched in shards of a few million words: stretches of a shard take
+their ranks from the benchmark's, so only the shard's own suffixes are sorted. Every
+benchmark window is then searched in them by bisection, which gives all its locations,
+and from each location the match is followed through the benchmark's order to its
+full length.
 
 The benchmark is taken in blocks of bounded size. Each block is sent to all
 tasks and searched in one pass over the documents.
@@ -17,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +25,7 @@ from pyspark.sql import functions as F
 from calllists.workspace import stored
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 64_000_000
+BLOCK_BYTES = 16_000_000
 SHARD_BYTES = 4_000_000
 #: Lower-cases A-Z and turns every other ASCII byte but a-z and 0-9 into a blank.
 FOLD = bytes(c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else c + 32 if 0x41 <= c <= 0x5A else 32 for c in range(256))
@@ -37,35 +35,21 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(FOLD).split()
 
 
-class Suffixes:
-    """Word suffixes of a sequence, ranked by their first 1, 2, 4, ... words."""
+def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers from each ``low`` up to its ``high``, end to end."""
+    size = high - low
+    return np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
 
-    def __init__(self, sequence: np.ndarray, depth: int):
-        rank = np.unique(sequence, return_inverse=True)[1].astype(np.int64)
-        self.levels, step = [rank], 1
-        while step < depth:
-            after = np.full(len(rank), -1, np.int64)
-            after[:-step] = rank[step:]
-            rank = np.unique(rank * (len(rank) + 1) + after + 1, return_inverse=True)[1].astype(np.int64)
-            self.levels.append(rank)
-            step *= 2
 
-    def prefix(self, at: np.ndarray, length: int) -> np.ndarray:
-        """Keys that order the suffixes by their first ``length`` words alone."""
-        level = length.bit_length() - 1
-        rank = self.levels[level]
-        return rank[at] * len(rank) + rank[at + length - (1 << level)]
-
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many words the suffixes at ``a`` and ``b`` begin with in common."""
-        total = np.zeros(len(a), np.int64)
-        for level in range(len(self.levels) - 1, -1, -1):
-            total += (self.levels[level][a + total] == self.levels[level][b + total]) << level
-        return total
+class Benchmark:
+    """A block of benchmark items, with its suffixes and windows in order.
 
+    ``ranks[k]`` orders the stretches of ``2**k`` words that begin at each place, and ``pairs[k]``
+    holds the two halves that each rank of the next level stands for. Ranks start at 1; the end of
+    an item counts as the first word of all.
+    """
 
-class Benchmark:
-    """A block of benchmark items: vocabulary, word sequence and windows."""
+    LEVELS = WINDOW_WORDS.bit_length()
 
     def __init__(self, items: list[tuple[str, str | None]]):
         self.names, texts = [], []
@@ -73,82 +57,104 @@ class Benchmark:
             if found := words(text):
                 self.names.append(name)
                 texts.append(found)
-        self.vocabulary = {w: k for k, w in enumerate(dict.fromkeys(w for t in texts for w in t), 1)}
-        self.depth = max(map(len, texts), default=0)
-        self.need = np.full(len(self.vocabulary) + 1, np.iinfo(np.int32).max, np.int64)
-        sequence, starts, lengths, owners = [], [], [], []
-        for k, found in enumerate(texts):
-            ids, first = [self.vocabulary[w] for w in found], len(sequence)
-            length = min(WINDOW_WORDS, len(ids))
-            at = range(len(ids) - length + 1)
-            np.minimum.at(self.need, ids[: len(at)], length)
-            starts += [first + i for i in at]
-            lengths += [length] * len(at)
-            owners += [k] * len(at)
-            sequence += [*ids, 0]
-        self.sequence, self.starts, self.lengths, self.owners = (np.array(x, np.int64) for x in (sequence, starts, lengths, owners))
+        self.vocabulary = {w: k for k, w in enumerate(dict.fromkeys(w for t in texts for w in t), 2)}
+        sizes = np.array([len(x) for x in texts], np.int64)
+        sequence = np.fromiter((k for t in texts for k in (*map(self.vocabulary.get, t), 1)), np.int64)
+        self.ranks, self.pairs, self.bases = [sequence.astype(np.int32)], [], [len(self.vocabulary) + 2]
+        rank, step, longest = sequence, 1, int(sizes.max(initial=0)) + WINDOW_WORDS
+        while texts and step < longest:
+            after = np.zeros(len(rank), np.int64)
+            after[:-step] = rank[step:]
+            pairs, rank = np.unique(rank * (int(rank.max()) + 1) + after, return_inverse=True)
+            rank = rank + 1
+            step *= 2
+            if len(self.ranks) < self.LEVELS:
+                self.ranks.append(rank.astype(np.int32))
+                self.pairs.append(pairs)
+                self.bases.append(len(pairs) + 1)
+        self.order = np.argsort(rank, kind="stable").astype(np.int32)
+
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        lengths = np.minimum(sizes, WINDOW_WORDS)
+        #: By length: the windows in order, where the items of each begin, and these items.
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for length in np.unique(lengths).tolist():
+            own = np.flatnonzero(lengths == length)
+            many = sizes[own] - length + 1
+            keys, group = np.unique(self._keys(self.ranks, _ranges(starts[own], starts[own] + many), length), return_inverse=True)
+            owners = np.unique(np.stack([group, np.repeat(own, many)]), axis=1)
+            self.windows[length] = keys, np.searchsorted(owners[0], np.arange(len(keys) + 1)), owners[1]
+
+    def _keys(self, ranks: list[np.ndarray], at: np.ndarray, length: int) -> np.ndarray:
+        """Numbers that order the stretches of ``length`` words: the ranks of two that cover each."""
+        level = length.bit_length() - 1
+        return ranks[level][at].astype(np.int64) * self.bases[level] + ranks[level][at + length - (1 << level)]
+
+    def _ranked(self, ids: np.ndarray) -> list[np.ndarray]:
+        """The ranks of a shard's stretches among those of the benchmark, 0 for stretches that it lacks."""
+        ranks = [ids]
+        for level, pairs in enumerate(self.pairs):
+            last, step = ranks[-1], 1 << level
+            at = np.flatnonzero((last[:-step] > 0) & (last[step:] > 0))
+            keys = last[at] * self.bases[level] + last[at + step]
+            found = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
+            same = pairs[found] == keys
+            ranks.append(np.zeros(len(ids), np.int64))
+            ranks[-1][at[same]] = found[same] + 1
+        return ranks
 
     def search(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Matches of windows in documents that lie end to end between ``bounds``.
+        """Matches of windows in documents that begin at ``bounds`` and each end with a 0.
 
         ``ids`` has each word's number in the vocabulary, 0 for others. Returns
         which words lie in a window, the longest match that begins at each
         word, and (document, item) pairs without repeats.
         """
-        n = len(ids)
-        hit, longest = np.zeros(n, bool), np.zeros(n, np.int64)
-        none = np.zeros(0, np.int64)
-        if not n or not len(self.starts):
-            return hit, longest, none, none
-        breaks = np.unique(np.concatenate([np.flatnonzero(ids == 0), bounds]))
-        stop = breaks[np.searchsorted(breaks, np.arange(n), "left")]
-        inner = np.isin(np.arange(n), bounds)
-        stop[inner] = breaks[np.minimum(np.searchsorted(breaks, np.flatnonzero(inner), "right"), len(breaks) - 1)]
-        stop[ids == 0] = np.flatnonzero(ids == 0)
-        able = stop - np.arange(n) >= self.need[ids]
-        if not able.any():
-            return hit, longest, none, none
-        last_able = np.maximum.accumulate(np.where(able, np.arange(n), -1))
-        kept = np.flatnonzero((last_able >= 0) & (stop[last_able] == stop) & (ids > 0) & (stop > np.arange(n)))
-        gaps = np.flatnonzero(np.concatenate([stop[kept][1:] != stop[kept][:-1], [True]])) + 1
-        text = np.insert(ids[kept], gaps, 0)
-        place = np.insert(kept, gaps, -1)
-        joined = np.concatenate([text, self.sequence, np.zeros(self.depth + WINDOW_WORDS, np.int64)])
-        blank = joined == 0
-        joined[blank] = -np.arange(1, blank.sum() + 1)  # no two are equal, so no match runs over an end
-        suffixes = Suffixes(joined, max(self.depth, WINDOW_WORDS))
-
-        order = np.flatnonzero(place >= 0)
-        order = order[np.argsort(suffixes.levels[-1][order])]
-        tests = len(text) + self.starts
-        documents, items = [], []
-        for length in np.unique(self.lengths):
-            own = self.lengths == length
-            keys = suffixes.prefix(order, int(length))
-            wanted, group = np.unique(suffixes.prefix(tests[own], int(length)), return_inverse=True)
-            low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
-            size = high - low
-            found = order[np.repeat(low - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())]
-            where = place[found]
-            for k in range(int(length)):
+        hit, longest = np.zeros(len(ids), bool), np.zeros(len(ids), np.int64)
+        both = [np.zeros((2, 0), np.int64)]
+        ranks = self._ranked(ids) if self.names else []
+        for length, (windows, first, owners) in self.windows.items():
+            level = length.bit_length() - 1
+            known, shift = ranks[level] > 0, length - (1 << level)
+            suffixes = np.flatnonzero(known[: len(ids) - shift] & known[shift:])
+            keys = self._keys(ranks, suffixes, length)
+            order = np.argsort(keys, kind="stable")
+            suffixes, keys = suffixes[order], keys[order]
+            low, high = np.searchsorted(keys, windows, "left"), np.searchsorted(keys, windows, "right")
+            where = suffixes[_ranges(low, high)]
+            for k in range(length):
                 hit[where + k] = True
-            pairs = np.unique(np.stack([np.repeat(np.arange(len(wanted)), size), np.searchsorted(bounds, where, "right") - 1]), axis=1)
-            owners = np.unique(np.stack([group, self.owners[own]]), axis=1)
-            first, after = np.searchsorted(owners[0], pairs[0], "left"), np.searchsorted(owners[0], pairs[0], "right")
-            size = after - first
-            items.append(owners[1][np.repeat(first - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())])
-            documents.append(np.repeat(pairs[1], size))
-            longest[where] = np.maximum(longest[where], self._longest(suffixes, found, len(text)))
-        both = np.unique(np.stack([np.concatenate(documents), np.concatenate(items)]), axis=1)
-        return hit, longest, both[0], both[1]
-
-    def _longest(self, suffixes: Suffixes, found: np.ndarray, first: int) -> np.ndarray:
-        """The longest match of each suffix with any in the benchmark: one of its two neighbours."""
-        rank = suffixes.levels[-1]
-        tests = first + np.flatnonzero(self.sequence)
-        tests = tests[np.argsort(rank[tests])]
-        near = np.searchsorted(rank[tests], rank[found])
-        return np.maximum(*(suffixes.common(found, tests[np.clip(near + k, 0, len(tests) - 1)]) for k in (-1, 0)))
+            longest[where] = self._longest(ranks, where)
+            window, document = np.unique(np.stack([np.repeat(np.arange(len(windows)), high - low), np.searchsorted(bounds, where, "right") - 1]), axis=1)
+            both.append(np.stack([np.repeat(document, first[window + 1] - first[window]), owners[_ranges(first[window], first[window + 1])]]))
+        documents, items = np.unique(np.concatenate(both, axis=1), axis=1)
+        return hit, longest, documents, items
+
+    def _longest(self, ranks: list[np.ndarray], at: np.ndarray) -> np.ndarray:
+        """How many words from each place on stand in the benchmark in one piece."""
+        total, low, high = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64), np.full(len(at), len(self.order))
+        for level in range(len(ranks) - 1, -1, -1):
+            going = np.arange(len(at))
+            while len(going):
+                wanted = ranks[level][at[going] + total[going]]
+                first, last = (self._bisect(level, low[going], high[going], total[going], wanted + k) for k in (0, 1))
+                same = (wanted > 0) & (first < last)
+                going = going[same]
+                low[going], high[going] = first[same], last[same]
+                total[going] += 1 << level
+                if level < len(ranks) - 1:
+                    break
+        return total
+
+    def _bisect(self, level: int, low: np.ndarray, high: np.ndarray, skipped: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Where in ``order``, from ``low`` to ``high``, suffixes reach a rank after their ``skipped`` first words."""
+        low, high = low.copy(), high.copy()
+        while len(still := np.flatnonzero(low < high)):
+            middle = (low[still] + high[still]) // 2
+            less = self.ranks[level][self.order[middle] + skipped[still]] < wanted[still]
+            low[still[less]] = middle[less] + 1
+            high[still[~less]] = middle[~less]
+        return low
 
 
 def _shards(texts: list[str | None]) -> Iterator[list[list[bytes]]]:
@@ -167,11 +173,11 @@ def _searched(benchmark: Benchmark, batch: pa.RecordBatch) -> pa.RecordBatch:
     number = benchmark.vocabulary.get
     counts, hits, longest, items = [], [], [], []
     for shard in _shards(batch["text"].to_pylist()):
-        bounds = np.concatenate([[0], np.cumsum([len(x) for x in shard], dtype=np.int64)]).astype(np.int64)
-        ids = np.fromiter((k for found in shard for k in map(number, found, repeat(0))), np.int64, int(bounds[-1]))
+        bounds = np.concatenate([[0], np.cumsum([len(x) + 1 for x in shard], dtype=np.int64)]).astype(np.int64)
+        ids = np.fromiter((k for found in shard for k in chain(map(number, found, repeat(0)), (0,))), np.int64, int(bounds[-1]))
         hit, match, documents, owners = benchmark.search(ids, bounds)
         own = np.searchsorted(documents, np.arange(len(shard) + 1))
-        for k, (first, last) in enumerate(zip(bounds[:-1], bounds[1:])):
+        for k, (first, last) in enumerate(zip(bounds[:-1], bounds[1:] - 1)):
             counts.append(last - first)
             hits.append(np.packbits(hit[first:last]))
             longest.append(match[first:last].max(initial=0))
