@@ -90,7 +90,8 @@ RULES = [
     ("all-rights-reserved", ("reserved",)),
     *((name, (name,)) for name in NAMES),
 ]
-#: Every known phrase has one of these.
+#: Every text that names a licence has one of these, and so does every sentence but that of the advice.
+HINTS = ("licen", "reserved", "redistribution", "permission", "advertising", "domain", "cc0", "gpl", "cc by", "cc-by", "commons")
 _HINT = re.compile(r"licen[sc]e|reserved|redistribution|permission|advertising|domain|cc0|gpl|cc[ -]by|commons|these\s+terms", re.I)
 _COMMENT = re.compile(r"^[ \t]*(?:/?\*+/?|//+|#+|--+|;+|%+|<!--)(?=\s|$)", re.M)
 _SENTENCE_END = re.compile(r"(?<=[.!?])(?<!\bv\.)\s+|\n\s*\n")
@@ -132,16 +133,17 @@ def _identifiers(sentence: str, words: str) -> list[str]:
 
 def sentence_identifiers(text: str) -> tuple[int, list[str | None]]:
     """The number of sentences, and the identifiers in order with None for other sentences between them."""
-    sentences = [x for x in _SENTENCE_END.split(_COMMENT.sub("", text)) if x and not x.isspace()]
+    size = sum(1 for x in _SENTENCE_END.split(text) if x and not x.isspace())
     found: list[str | None] = []
-    if _HINT.search(text):
-        for sentence in sentences:
+    lowered = text.lower()
+    if any(x in lowered for x in HINTS):
+        for sentence in _SENTENCE_END.split(_COMMENT.sub("", text)):
             words = _BETWEEN_WORDS.sub(" ", f" {sentence.lower().replace('licence', 'license')} ")
             if names := _identifiers(sentence, words) if _HINT.search(sentence) else []:
                 found += names
             elif found and found[-1] and not _LIST_MARK.fullmatch(words):
                 found.append(None)
-    return len(sentences), found
+    return size, found
 
 
 def licences(identifiers: list[str | None]) -> list[str]:
