@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calllists.operators.dialer import reply_outcome
-from calllists.workspace import path_exists
+from calllists.workspace import path_exists, stored
 
 Send = Callable[[str, str, str], tuple[int | None, str | None]]
 Transport = Callable[[DataFrame], DataFrame]
@@ -32,6 +32,8 @@ Transport = Callable[[DataFrame], DataFrame]
 ATTEMPTS = 4
 #: Requests sent between two commits of receipts.
 STEP_REQUESTS = 20_000
+#: Files that hold the requests of a step.
+STEP_FILES = 8
 
 REQUEST_COLUMNS = {"batch_key": "string", "body": "string", "mailing_id": "bigint", "campaign_id": "bigint", "batch_no": "int"}
 RECEIPT_SCHEMA = (
@@ -108,6 +110,16 @@ def _unfinished(requests: DataFrame, kind: str, receipts_dir: str) -> DataFrame:
     return joined.drop("finished").withColumn("attempt", F.coalesce(F.col("attempt") + 1, F.lit(1)))
 
 
+def _in_steps(waiting: DataFrame, step_requests: int) -> tuple[DataFrame, int]:
+    """``waiting`` stored by ``step``, so that a step reads its own requests only, and the number of steps."""
+    steps = -(-waiting.count() // step_requests)
+    if not steps:
+        return waiting, 0
+    dealt = waiting.withColumn("step", F.pmod(F.xxhash64("batch_key"), F.lit(steps)).cast("int"))
+    spread = dealt.repartition("step", F.pmod(F.hash("batch_key"), F.lit(STEP_FILES)))
+    return stored(spread, "delivery-steps", ["step"]), steps
+
+
 def deliver(
     requests: DataFrame,
     kind: str,
@@ -119,17 +131,17 @@ def deliver(
     """Send every request of ``kind`` until it is finished; return all its receipts.
 
     ``requests`` has ``batch_key`` and ``body`` and optionally ``mailing_id``,
-    ``campaign_id`` and ``batch_no``; equal keys are one request. It is read several
-    times, so it should be a stored table.
+    ``campaign_id`` and ``batch_no``; equal keys are one request. Requests and receipts
+    are read once for each round of sendings, however many steps it takes; ``requests``
+    should be a stored table.
     """
     shaped = requests.select(
         *[(F.col(c) if c in requests.columns else F.lit(None)).cast(t).alias(c) for c, t in REQUEST_COLUMNS.items()]
     ).dropDuplicates(["batch_key"]).withColumn("kind", F.lit(kind))
     for _ in range(attempts):
-        steps = -(-_unfinished(shaped, kind, receipts_dir).count() // step_requests)
+        waiting, steps = _in_steps(_unfinished(shaped, kind, receipts_dir), step_requests)
         for step in range(steps):
-            part = shaped.where(F.pmod(F.xxhash64("batch_key"), F.lit(steps)) == step)
-            transport(_unfinished(part, kind, receipts_dir)).select(
+            transport(waiting.where(F.col("step") == step).drop("step")).select(
                 "batch_key", "kind", "mailing_id", "campaign_id", "batch_no", "attempt", "status",
                 F.col("reply").alias("body"), F.localtimestamp().alias("received_at"),
             ).write.mode("append").parquet(receipts_dir)

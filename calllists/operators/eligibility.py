@@ -74,15 +74,24 @@ def agreement_debtors(installments: DataFrame, rules: Rules) -> DataFrame:
     return installments.where(is_open_agreement(rules)).select("debtor_id").distinct()
 
 
-def without_open_agreement(rows: DataFrame, installments: DataFrame, rules: Rules) -> DataFrame:
-    """Drop every row of a debtor with an open agreement anywhere in ``installments``."""
-    return rows.join(agreement_debtors(installments, rules), "debtor_id", "left_anti").select(*rows.columns)
+def callable_debtors(installments: DataFrame, persons: DataFrame, rules: Rules) -> DataFrame:
+    """Known debtors with a claim in a called campaign and no open agreement anywhere; one row each."""
+    claim, agreement = is_claim(rules) & in_called_campaign(rules), is_open_agreement(rules)
+    debtors = installments.where(claim | agreement).groupBy("debtor_id").agg(
+        F.count_if(claim).alias("claims"), F.count_if(agreement).alias("agreements")
+    )
+    return known_debtors(debtors.where("claims > 0 and agreements = 0").select("debtor_id"), persons)
 
 
 def eligible_installments(installments: DataFrame, persons: DataFrame, rules: Rules) -> DataFrame:
-    """Installment rows that may produce a position, exact repeats kept."""
+    """Installment rows that may produce a position, exact repeats kept.
+
+    The debtors are settled first, on one row each, so the installments meet a single
+    join. It has one row a debtor on its other side, so the runtime planner can split a
+    debtor who holds many installments over several tasks.
+    """
     rows = exclude_campaigns(overdue_installments(installments, rules), rules)
-    return without_open_agreement(known_debtors(rows, persons), installments, rules)
+    return rows.join(callable_debtors(installments, persons, rules), "debtor_id", "left_semi").select(*rows.columns)
 
 
 def open_agreement_debtors(installments: DataFrame, rules: Rules) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,15 +41,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/calllists/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared root and return it read back.
+def stored(df: DataFrame, purpose: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root, in a folder for each value of ``by``,
+    and return it read back.
 
     Cuts the lineage (a lost executor re-reads the stored copy instead of
     recomputing the plan) and computes the plan exactly once, unlike an RDD
     checkpoint of an unpersisted frame.
     """
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(by) or None)
     return df.sparkSession.read.parquet(path)
 
 

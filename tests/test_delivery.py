@@ -6,6 +6,7 @@ The senders and the small tables of requests and replies are made up for the tes
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 from pyspark import cloudpickle
@@ -50,6 +51,23 @@ def test_only_unfinished_requests_are_sent_again(spark, tmp_path):
     assert second["key4"].outcome == "ok"
 
 
+def test_steps_read_their_own_requests_and_share_them_out(spark, tmp_path):
+    sent = []
+    answer = delivery.recorded(_answers(spark, {i: [503, 200] if i % 3 == 0 else [200] for i in range(1, 31)}))
+
+    def counting(requests):
+        scan = requests._jdf.queryExecution().executedPlan().toString()
+        sent.append((re.search(r"PartitionFilters: \[[^\]]*\(step#\d+ = \d+\)", scan), [r.batch_key for r in requests.collect()]))
+        return answer(requests)
+
+    receipts = delivery.deliver(_requests(spark, 30), "upload_contacts", counting, str(tmp_path / "r"), step_requests=6)
+    assert {r.batch_key: r.attempt for r in delivery.delivered(receipts).collect()} == {
+        f"key{i}": 2 if i % 3 == 0 else 1 for i in range(1, 31)
+    }
+    assert len(sent) == 5 + 2 and all(pruned for pruned, _ in sent)
+    assert sorted(k for _, keys in sent[:5] for k in keys) == sorted(f"key{i}" for i in range(1, 31))
+
+
 def test_a_stop_keeps_the_receipts_of_finished_steps(spark, tmp_path):
     folder, calls = str(tmp_path / "receipts"), []
     send = delivery.recorded(_answers(spark, {i: [200] for i in range(1, 21)}))

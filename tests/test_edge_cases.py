@@ -54,6 +54,28 @@ def _positions(spark, installments, persons=None, campaigns=None):
     )
 
 
+def test_eligible_installments_keep_repeats_and_drop_unknown_or_agreed_debtors(spark):
+    late, later = datetime(2025, 1, 1), datetime(2026, 1, 1)
+    rows = [
+        (1, 10, 1, 5, 0, "C", late),
+        (1, 10, 1, 5, 0, "C", late),  # exact repeat
+        (2, 10, 1, 5, 1, "C", late),  # paid
+        (3, 11, 1, 5, 0, "C", late),
+        (4, 11, 1, None, 0, "A", later),  # agreement outside every campaign, not yet due
+        (5, 12, 1, 5, 0, "C", late),
+        (6, 12, 1, 5, 1, "A", late),  # closed agreement
+        (7, 99, 1, 5, 0, "C", late),  # nobody's
+        (8, None, 1, 5, 0, "C", late),
+        (9, 13, 1, None, 0, "C", late),
+        (10, 12, 1, 5, None, "A", late),
+    ]
+    installments = frame(spark, schemas.INSTALLMENTS, rows)
+    persons = spark.createDataFrame([(i,) for i in (10, 10, 11, 12, 13, None)], "person_id long")
+    got = eligibility.eligible_installments(installments, persons, RULES)
+    assert sorted(r.installment_id for r in got.collect()) == [1, 1, 5]
+    assert got.columns == eligibility.INSTALLMENT_COLUMNS
+
+
 def test_agreements_block_everywhere_but_closed_ones_do_not(spark):
     debt = (1, 10, 1, 5, 0, "C", datetime(2024, 1, 1))
     open_future_agreement = (2, 10, 1, 12, 0, "A", datetime(2026, 1, 1))
