@@ -57,6 +57,28 @@ def test_pivot_compacted_equals_the_ranked_lists(spark):
     assert got == {k: (p.get(k, []), s.get(k, [])) for k in set(p) | set(s)}
 
 
+def test_wide_phones_are_gathered_once_for_all_columns(spark):
+    rows = [
+        (1, 7, "11", "30", 0, 1),
+        (2, 7, "11", "20", 0, 1),
+        (3, 7, None, "10", None, 1),
+        (4, 7, "11", "40", 0, None),
+        (5, 8, "11", "50", 0, 0),
+        (6, 8, "11", "60", 1, 1),
+    ]
+    contacts = spark.createDataFrame(
+        rows, "contact_id long, person_id long, area_code string, number string, is_inactive int, is_primary int"
+    )
+    wide = phones.pivot_phones(contacts)
+    assert wide.columns == ["person_id", *[f"telefone_principal{i}" for i in (1, 2, 3)], "telefone_nao_principal1"]
+    assert sorted(map(tuple, wide.collect())) == [(7, "10", "1120", "1130", "1140"), (8, None, None, None, "1150")]
+
+    def aggregates(width):
+        return plan_text(phones.pivot_phones(contacts, {"primary": width, "secondary": 1})).count("partial_")
+
+    assert aggregates(2) == aggregates(12)
+
+
 def test_propensity_tells_debtors_it_has_not_seen_apart(spark):
     t = Tables(spark, data_dir("sf0.01"))
     scores, model = propensity.blocking_outcome_propensity(t.call_history, t.installments, Rules())
